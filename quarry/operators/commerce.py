@@ -101,7 +101,7 @@ def cohort_ltv(purchases: DataFrame, user: str, ts: str, amount: str,
     out = out.withColumn("arpu", arpu)
     w = (Window.partitionBy("cohort_month").orderBy("purchase_month")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return out.withColumn("cumulative_ltv", F.sum(F.coalesce("arpu", F.lit(0.0))).over(w))
+    return out.withColumn("cumulative_ltv", F.sum("arpu").over(w))
 
 
 def cohort_ltv_dense(items: DataFrame,
