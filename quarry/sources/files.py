@@ -83,13 +83,14 @@ def flatten_struct(df: DataFrame, sep: str = "_") -> DataFrame:
 
 
 def json_codelist_scan(spark: SparkSession, path: str, array_field: str,
-                       sep: str = "_") -> DataFrame:
+                       sep: str = "_", multiline: bool = True) -> DataFrame:
     """Turn the array under ``array_field`` of JSON documents into flat rows.
 
-    Each file may hold one multi-line document; the array's elements become
-    rows (``inline``) and nested objects become ``a_b`` columns.
+    With ``multiline`` each file holds one (pretty-printed) document;
+    otherwise each line is a document.  The array's elements become rows
+    (``inline``) and nested objects become ``a_b`` columns.
     """
-    doc = spark.read.option("multiLine", "true").json(path)
+    doc = spark.read.option("multiLine", str(multiline).lower()).json(path)
     rows = doc.select(F.inline(F.col(array_field)))
     return flatten_struct(rows, sep=sep)
 
