@@ -65,9 +65,12 @@ def cohort_ltv(purchases: DataFrame, user: str, ts: str, amount: str,
     """Cohort revenue, ARPU and running LTV per (cohort month, purchase month).
 
     ``purchases`` holds the rows that count; the cohort of a user is the month
-    of the user's earliest row.  Rows are summed per (user, month) before the
-    join to the user's cohort, so the join input grows with active user-months
-    rather than with rows, whatever one user's volume.
+    of the user's earliest row.  The source is read once: rows are summed per
+    (user, month) first, so everything after that grows with active
+    user-months rather than with rows, whatever one user's volume.  A user's
+    cohort is the smallest of the user's months (a window over a handful of
+    month rows per user), and since every user has a row in the cohort month,
+    the cohort size is the number of users in that first month.
 
     With ``dense`` every calendar month from the cohort month to the cohort's
     last purchase month is present (0 revenue when none); without it only
@@ -75,26 +78,30 @@ def cohort_ltv(purchases: DataFrame, user: str, ts: str, amount: str,
     """
     per_user_month = (purchases
                       .groupBy(F.col(user).alias("_u"), month_start(ts).alias("purchase_month"))
-                      .agg(F.sum(amount).alias("_rev"), F.min(ts).alias("_first")))
-    user_cohort = (per_user_month.groupBy("_u")
-                   .agg(F.min("purchase_month").alias("cohort_month")))
-    sizes = user_cohort.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    revenue = (per_user_month.join(user_cohort, "_u")
-               .groupBy("cohort_month", "purchase_month")
-               .agg(F.sum("_rev").alias("total_revenue")))
+                      .agg(F.sum(amount).alias("_rev")))
+    with_cohort = per_user_month.withColumn(
+        "cohort_month", F.min("purchase_month").over(Window.partitionBy("_u")))
+    cells = (with_cohort.groupBy("cohort_month", "purchase_month")
+             .agg(F.sum("_rev").alias("total_revenue"), F.count(F.lit(1)).alias("_users")))
+    # One row per (cohort, active month) from here on: small windows only.
+    per_cohort = Window.partitionBy("cohort_month")
+    cells = cells.withColumn("cohort_size", F.max(
+        F.when(F.col("purchase_month") == F.col("cohort_month"), F.col("_users"))).over(per_cohort))
     if dense:
-        spans = revenue.groupBy("cohort_month").agg(F.max("purchase_month").alias("_last"))
+        cells = cells.withColumn("_last", F.max("purchase_month").over(per_cohort))
+        spans = cells.where(F.col("purchase_month") == F.col("cohort_month")) \
+            .select("cohort_month", "cohort_size", "_last")
         months = _cohort_months(spans, "cohort_month", "_last", "purchase_month",
                                 "month_index").drop("_last")
-        revenue = (months.join(revenue, ["cohort_month", "purchase_month"], "left")
-                   .withColumn("total_revenue", F.coalesce(
-                       "total_revenue", F.lit(0).cast(revenue.schema["total_revenue"].dataType))))
+        zero = F.lit(0).cast(cells.schema["total_revenue"].dataType)
+        out = (months.join(cells.select("cohort_month", "purchase_month", "total_revenue"),
+                           ["cohort_month", "purchase_month"], "left")
+               .withColumn("total_revenue", F.coalesce("total_revenue", zero)))
     else:
-        revenue = revenue.withColumn(
+        out = cells.withColumn(
             "month_index",
             ((F.year("purchase_month") - F.year("cohort_month")) * 12
              + F.month("purchase_month") - F.month("cohort_month") + 1).cast("int"))
-    out = revenue.join(F.broadcast(sizes), "cohort_month")
     arpu = F.try_divide(F.col("total_revenue").cast("double"), F.col("cohort_size").cast("double"))
     if dense:
         arpu = F.coalesce(arpu, F.lit(0.0))

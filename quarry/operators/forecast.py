@@ -13,12 +13,22 @@ three fitted points.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 Z80 = 1.2815515655446004  # two-sided 80% standard normal quantile
 
 
+def _future_rows(fit: DataFrame, params: list[str], horizon: int) -> DataFrame:
+    """``horizon`` month ends per cohort, from the end of its last observed month."""
+    months = fit.select("_k", "_t0", "_last_ds", *params,
+                        F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))).alias("_i"))
+    ds = F.last_day(F.add_months(F.col("_last_ds"), F.col("_i")))
+    return months.select("_k", ds.alias("ds"), F.lit(None).cast("double").alias("y"),
+                         F.lit(True).alias("is_forecast"),
+                         F.datediff(ds, F.col("_t0")).cast("double").alias("_t"), *params)
+
+
 def ltv_forecast(curve: DataFrame, key: str = "cohort_date", ds: str = "event_date",
                  y: str = "cumulative_ltv", horizon: int = 6,
                  cap_factor: float = 1.03, z: float = Z80) -> DataFrame:
@@ -28,17 +38,21 @@ def ltv_forecast(curve: DataFrame, key: str = "cohort_date", ds: str = "event_da
     ``yhat``, ``yhat_lower``, ``yhat_upper``.  Future rows are the end of the
     last observed month and the following month ends.
     """
+    # Per-cohort bounds come from a window over the cohort's few rows, so the
+    # curve is read once; every later step works on one row per cohort or
+    # per cohort month.
+    per = Window.partitionBy("_k")
     hist = curve.select(F.col(key).alias("_k"), F.col(ds).cast("date").alias("ds"),
                         F.col(y).cast("double").alias("y"))
-    bounds = hist.groupBy("_k").agg(
-        F.min("ds").alias("_t0"),
-        F.max_by("y", "ds").alias("_last_y"),
-        F.max("ds").alias("_last_ds"))
-    bounds = bounds.withColumn("_cap", F.lit(cap_factor) * F.col("_last_y"))
-    pts = hist.join(bounds, "_k").withColumn("_t", F.datediff("ds", "_t0").cast("double"))
+    pts = hist.select(
+        "*", F.min("ds").over(per).alias("_t0"), F.max("ds").over(per).alias("_last_ds"),
+        (F.lit(cap_factor) * F.max_by("y", "ds").over(per)).alias("_cap"))
+    pts = pts.withColumn("_t", F.datediff("ds", "_t0").cast("double"))
     usable = (F.col("y") > 0) & (F.col("y") < F.col("_cap"))
     pts = pts.withColumn("_z", F.when(usable, F.log(F.col("y") / (F.col("_cap") - F.col("y")))))
     fit = pts.groupBy("_k").agg(
+        F.first("_t0").alias("_t0"), F.first("_cap").alias("_cap"),
+        F.first("_last_ds").alias("_last_ds"),
         F.count("_z").alias("_n"),
         F.regr_slope("_z", "_t").alias("_b0"),
         F.regr_intercept("_z", "_t").alias("_a0"),
@@ -50,26 +64,19 @@ def ltv_forecast(curve: DataFrame, key: str = "cohort_date", ds: str = "event_da
     # Floor the slope at 0; with a flat slope the intercept is the mean logit.
     b = F.greatest(F.coalesce(F.col("_b0"), F.lit(0.0)), F.lit(0.0))
     a = F.when(F.coalesce(F.col("_b0"), F.lit(0.0)) > 0, F.col("_a0")).otherwise(F.col("_zbar"))
-    fit = fit.select("_k", "_n", "_tbar", "_sxx", b.alias("_b"), a.alias("_a"),
-                     "_syy", "_sxy", "_zbar")
+    fit = fit.select("_k", "_t0", "_cap", "_last_ds", "_n", "_tbar", "_sxx", b.alias("_b"),
+                     a.alias("_a"), "_syy", "_sxy", "_zbar")
     # Residual sum of squares of the fitted (possibly floored) line.
     sse = (F.col("_syy") - F.lit(2.0) * F.col("_b") * F.col("_sxy")
            + F.col("_b") * F.col("_b") * F.col("_sxx")
            + F.col("_n") * F.pow(F.col("_zbar") - F.col("_a") - F.col("_b") * F.col("_tbar"), 2))
     fit = fit.withColumn("_s", F.when(F.col("_n") >= 3, F.sqrt(F.greatest(
         sse / (F.col("_n") - F.lit(2.0)), F.lit(0.0)))))
-
-    future = bounds.select(
-        "_k", "_t0", "_cap", "_last_ds",
-        F.posexplode(F.sequence(F.lit(0), F.lit(horizon - 1))).alias("_i", "_x"))
-    future = future.select(
-        "_k", "_t0", "_cap",
-        F.last_day(F.add_months("_last_ds", F.col("_i"))).alias("ds"),
-        F.lit(None).cast("double").alias("y"),
-        F.lit(True).alias("is_forecast"))
-    future = future.withColumn("_t", F.datediff("ds", "_t0").cast("double"))
-    history = pts.select("_k", "_t0", "_cap", "ds", "y", F.lit(False).alias("is_forecast"), "_t")
-    rows = history.unionByName(future).join(fit, "_k", "left")
+    params = ["_n", "_tbar", "_sxx", "_b", "_a", "_s", "_cap"]
+    future = _future_rows(fit, params, horizon)
+    history = pts.select("_k", "ds", "y", F.lit(False).alias("is_forecast"), "_t") \
+        .join(fit.select("_k", *params), "_k")
+    rows = history.unionByName(future)
 
     zhat = F.col("_a") + F.col("_b") * F.col("_t")
     se = F.col("_s") * F.sqrt(F.lit(1.0) + F.lit(1.0) / F.col("_n")
@@ -82,7 +89,7 @@ def ltv_forecast(curve: DataFrame, key: str = "cohort_date", ds: str = "event_da
         return F.when(cap > 0, cap / (F.lit(1.0) + F.exp(-zc)))
 
     # A cohort with no usable point (every y at or below 0) stays flat at 0.
-    yhat = F.when(F.col("_n") > 0, curve_at(zhat)).otherwise(F.greatest(F.least(F.lit(0.0), cap), F.lit(0.0)))
+    yhat = F.when(F.col("_n") > 0, curve_at(zhat)).otherwise(F.lit(0.0))
     return rows.select(
         F.col("_k").alias(key), "ds", "is_forecast", "y",
         yhat.alias("yhat"),

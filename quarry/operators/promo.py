@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.columns import safe_ratio
 from quarry.operators.relational import dense_rank_desc
-from quarry.operators.stats import beta_prob_greater, two_proportion_ztest
+from quarry.operators.stats import beta_prob_sums, clip_probability, two_proportion_ztest
 
 ARMS = {1: "test", 2: "ctrl"}
 RECEIPT_KEY = ["promoid", "cg", "memberid", "created", "chequeid", "sumcheq", "sumreg"]
@@ -132,12 +132,14 @@ def conversion_bayes(metrics: DataFrame) -> DataFrame:
         F.when(ok, F.col("customers_test") - F.col("buyers_test") + 1).alias("b_t"),
         F.when(ok, F.col("buyers_ctrl") + 1).alias("a_c"),
         F.when(ok, F.col("customers_ctrl") - F.col("buyers_ctrl") + 1).alias("b_c"))
-    prob = beta_prob_greater(params, "promoid", "a_t", "b_t", "a_c", "b_c", out="bayes_prob_CR")
+
     def mean(a, b):
         return F.col(a).cast("double") / (F.col(a) + F.col(b)).cast("double")
 
-    uplift = params.select("promoid", (mean("a_t", "b_t") - mean("a_c", "b_c")).alias("bayes_uplift_CR"))
-    return prob.join(uplift, "promoid")
+    sums = beta_prob_sums(params, "promoid", "a_t", "b_t", "a_c", "b_c", out="bayes_prob_CR")
+    return params.join(sums, "promoid", "left").select(
+        "promoid", clip_probability("bayes_prob_CR").alias("bayes_prob_CR"),
+        (mean("a_t", "b_t") - mean("a_c", "b_c")).alias("bayes_uplift_CR"))
 
 
 def promo_evidence_tiers(bayes: DataFrame, ztest: DataFrame) -> DataFrame:
@@ -160,20 +162,25 @@ def promo_rank(bayes: DataFrame) -> DataFrame:
 
 
 def promo_significance_report(metrics: DataFrame) -> DataFrame:
-    """Metrics, uplift, z-test, Bayesian comparison, tier and rank per promotion."""
+    """Metrics, uplift, z-test, Bayesian comparison, tier and rank per promotion.
+
+    The Bayesian sums are computed once and joined to the metrics; uplift,
+    z-test and tier are column expressions on that one row per promotion, and
+    the rank is a window over those rows.
+    """
     bayes = conversion_bayes(metrics)
-    z = conversion_ztest(metrics)
-    tiers = promo_evidence_tiers(bayes, z).select("promoid", "tier")
-    rank = promo_rank(bayes).select("promoid", "CR_Rank")
-    out = (metrics.select("promoid", "customers_test", "buyers_test", "customers_ctrl",
-                          "buyers_ctrl", "CR_test", "CR_ctrl", "AOV_test", "AOV_ctrl")
-           .join(promo_uplift(metrics), "promoid")
-           .join(z, "promoid").join(bayes, "promoid", "left")
-           .join(tiers, "promoid", "left").join(rank, "promoid", "left"))
-    return out.select("promoid", "customers_test", "buyers_test", "customers_ctrl", "buyers_ctrl",
-                      "CR_test", "CR_ctrl", "AOV_test", "AOV_ctrl", "delta_CR", "delta_AOV",
-                      "delta_revenue", "z_score_CR", "p_value_CR", "bayes_prob_CR",
-                      "bayes_uplift_CR", "tier", "CR_Rank")
+    z, p = two_proportion_ztest("buyers_test", "customers_test", "buyers_ctrl", "customers_ctrl")
+    d_aov = F.col("AOV_test") - F.col("AOV_ctrl")
+    prob = F.col("bayes_prob_CR")
+    tier = F.when(prob > 0.95, "significant").when((prob > 0.90) & (prob < 0.95), "promising")
+    out = metrics.join(bayes, "promoid", "left").select(
+        "promoid", "customers_test", "buyers_test", "customers_ctrl", "buyers_ctrl",
+        "CR_test", "CR_ctrl", "AOV_test", "AOV_ctrl",
+        (F.col("CR_test") - F.col("CR_ctrl")).alias("delta_CR"), d_aov.alias("delta_AOV"),
+        (d_aov * F.col("buyers_test").cast("double")).alias("delta_revenue"),
+        z.alias("z_score_CR"), p.alias("p_value_CR"), "bayes_prob_CR", "bayes_uplift_CR",
+        tier.alias("tier"))
+    return dense_rank_desc(out, "bayes_uplift_CR", "CR_Rank", eligible=prob.isNotNull())
 
 
 def overlap_impact(metrics: DataFrame) -> DataFrame:

@@ -58,6 +58,12 @@ def two_proportion_ztest(xt, nt, xc, nc) -> tuple[Column, Column]:
     return z, F.when(ok, normal_two_sided_p(z))
 
 
+def clip_probability(c) -> Column:
+    """Clamp a summed probability into [0, 1] (rounding can overshoot slightly)."""
+    v = col_of(c)
+    return F.when(v.isNotNull(), F.least(F.greatest(v, F.lit(0.0)), F.lit(1.0)))
+
+
 def beta_prob_greater(df: DataFrame, key: str, at: str, bt: str, ac: str, bc: str,
                       out: str = "prob", chunk: int = 4096) -> DataFrame:
     """Per ``key``: exact P(Beta(at, bt) > Beta(ac, bc)) for integer parameters.
@@ -65,6 +71,13 @@ def beta_prob_greater(df: DataFrame, key: str, at: str, bt: str, ac: str, bc: st
     Rows with any NULL parameter get a NULL probability.  ``df`` has one row
     per key (e.g. one per promotion); the result has the same keys.
     """
+    sums = beta_prob_sums(df, key, at, bt, ac, bc, out, chunk)
+    return df.select(key).join(sums.select(key, clip_probability(out).alias(out)), key, "left")
+
+
+def beta_prob_sums(df: DataFrame, key: str, at: str, bt: str, ac: str, bc: str,
+                   out: str = "prob", chunk: int = 4096) -> DataFrame:
+    """The unclipped term sums of :func:`beta_prob_greater`, for keys with valid parameters."""
     params = df.select(key, *[col_of(c).cast("long").alias(c) for c in (at, bt, ac, bc)])
     valid = params.where(F.col(at).isNotNull() & F.col(bt).isNotNull()
                          & F.col(ac).isNotNull() & F.col(bc).isNotNull() & (F.col(at) > 0))
@@ -79,6 +92,4 @@ def beta_prob_greater(df: DataFrame, key: str, at: str, bt: str, ac: str, bc: st
     a_t, b_t, a_c, b_c = (F.col(c).cast("double") for c in (at, bt, ac, bc))
     log_term = (log_beta(a_c + i, b_c + b_t) - F.log(b_t + i)
                 - log_beta(F.lit(1.0) + i, b_t) - log_beta(a_c, b_c))
-    sums = terms.groupBy(key).agg(F.sum(F.exp(log_term)).alias(out))
-    clipped = F.least(F.greatest(F.col(out), F.lit(0.0)), F.lit(1.0))
-    return params.select(key).join(sums.select(key, clipped.alias(out)), key, "left")
+    return terms.groupBy(key).agg(F.sum(F.exp(log_term)).alias(out))
