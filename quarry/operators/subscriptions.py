@@ -36,6 +36,29 @@ CHAIN_OPENERS = ("trial", "cancellation")
 CHAIN_MEMBERS = ("trial", "purchase")
 
 
+def _running_count(df: DataFrame, keys: list[str], order: list[str], flag, bucket,
+                   out: str) -> DataFrame:
+    """Running count of ``flag`` rows per ``keys`` in ``order``, current row included.
+
+    A very active key would make one huge window partition, so rows are cut
+    into ``bucket`` slices (days) that follow the order: the flag count of
+    every (key, slice) is a partial aggregate, the slices' offsets come from a
+    window over the slice totals (one row per key and day), and rows are
+    ordered only within their own slice.
+    """
+    rows = df.withColumn("_slice", bucket).withColumn("_flag", flag.cast("long"))
+    totals = rows.groupBy(*keys, "_slice").agg(F.sum("_flag").alias("_cnt"))
+    before = (Window.partitionBy(*keys).orderBy("_slice")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = totals.select(*keys, "_slice",
+                            F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
+    within = (Window.partitionBy(*keys, "_slice").orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (rows.join(offsets, [*keys, "_slice"])
+            .withColumn(out, F.col("_off") + F.sum("_flag").over(within))
+            .drop("_slice", "_flag", "_off"))
+
+
 def renewal_chains(events: DataFrame) -> DataFrame:
     """Chain of each trial and purchase, and its renewal number.
 
@@ -44,21 +67,24 @@ def renewal_chains(events: DataFrame) -> DataFrame:
     cancellation opens a new chain (the count includes the current row and is
     taken before cancellations are dropped).  Kept rows (trials and purchases)
     get the chain's first transaction id and a renewal number from 1.
+
+    Both running counts are computed per day slice plus day offsets
+    (:func:`_running_count`), and the chain's first transaction is a partial
+    aggregate (``min_by``), so one subscriber with a huge history never lands
+    in a single task.
     """
+    user = ["uuid", "product_id"]
     order = [F.col("event_timestamp"), F.col("event_id")]
-    w_user = (Window.partitionBy("uuid", "product_id").orderBy(*order)
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    chained = events.withColumn(
-        "chain", F.sum(F.when(F.col("event_name").isin(*CHAIN_OPENERS), 1).otherwise(0)).over(w_user))
+    day = F.to_date("event_timestamp")
+    opens = F.col("event_name").isin(*CHAIN_OPENERS)
+    chained = _running_count(events, user, order, opens, day, "chain")
     kept = chained.where(F.col("event_name").isin(*CHAIN_MEMBERS))
-    w_chain = Window.partitionBy("uuid", "product_id", "chain").orderBy(*order)
-    return kept.select(
-        "uuid", "product_id", "event_timestamp", "transaction_id",
-        F.first("transaction_id").over(w_chain.rowsBetween(Window.unboundedPreceding,
-                                                           Window.currentRow))
-        .alias("original_transaction_id"),
-        "revenue_usd",
-        F.row_number().over(w_chain).cast("int").alias("renewal_number"))
+    numbered = _running_count(kept, user + ["chain"], order, F.lit(True), day, "renewal_number")
+    first = (kept.groupBy(*user, "chain")
+             .agg(F.min_by("transaction_id", F.struct(*order)).alias("original_transaction_id")))
+    return numbered.join(first, [*user, "chain"]).select(
+        "uuid", "product_id", "event_timestamp", "transaction_id", "original_transaction_id",
+        "revenue_usd", F.col("renewal_number").cast("int").alias("renewal_number"))
 
 
 def subscriber_state(events: DataFrame) -> DataFrame:
