@@ -15,7 +15,7 @@ __all__ = [
     "col_of", "safe_ratio", "parse_decimal_comma", "month_start",
     "months_whole", "months_crossed", "erfc", "normal_cdf", "normal_two_sided_p",
     "valid_status", "EXCLUDED_ORDER_STATUSES", "zero_pad", "first_token",
-    "parse_percent",
+    "parse_percent", "format_amount", "int_range",
 ]
 
 # Order statuses that do not count as a valid (paid, kept) order.
@@ -115,3 +115,14 @@ def first_token(c, sep: str = " ") -> Column:
 def parse_percent(c) -> Column:
     """``'90.57%'`` to 90.57; unreadable text to NULL."""
     return F.regexp_replace(F.trim(col_of(c)), "%+$", "").try_cast("double")
+
+
+def format_amount(c, places: int = 2) -> Column:
+    """Number as text with thousands separators: 1234.5 -> '1,234.50'."""
+    return F.format_number(col_of(c).cast("double"), places)
+
+
+def int_range(lo, hi) -> Column:
+    """Inclusive integer array from lo to hi; empty when hi < lo (never counts down)."""
+    return F.when(col_of(hi) >= col_of(lo), F.sequence(col_of(lo), col_of(hi))) \
+        .otherwise(F.array().cast("array<int>"))

@@ -83,3 +83,68 @@ def dense_rank_desc(df: DataFrame, by: str, out: str, eligible: Column | None =
     cond = eligible if eligible is not None else F.col(by).isNotNull()
     w = Window.partitionBy(cond).orderBy(F.col(by).desc_nulls_last(), *tie)
     return df.withColumn(out, F.when(cond, F.dense_rank().over(w)).cast("int"))
+
+
+def normalize_missing(df: DataFrame, cols: Sequence[str], sentinels: Sequence = ()) -> DataFrame:
+    """NULL for NaN, infinities and the given sentinel values (e.g. '-')."""
+    out = df
+    types = dict(df.dtypes)
+    for c in cols:
+        v = F.col(c)
+        bad = F.lit(False)
+        if types[c] in ("double", "float"):
+            bad = F.isnan(v) | v.isin(float("inf"), float("-inf"))
+        text = types[c] == "string"
+        same_kind = [x for x in sentinels if isinstance(x, str) == text]
+        if same_kind:
+            bad = bad | v.isin(*same_kind)
+        out = out.withColumn(c, F.when(bad, None).otherwise(v))
+    return out
+
+
+def case_label(col, mapping: dict, default=None) -> Column:
+    """CASE from code to label; codes not in ``mapping`` give ``default`` (NULL)."""
+    expr = None
+    for code, label in mapping.items():
+        expr = (F.when(col_of(col) == F.lit(code), F.lit(label)) if expr is None
+                else expr.when(col_of(col) == F.lit(code), F.lit(label)))
+    if expr is None:
+        return F.lit(default)
+    return expr.otherwise(F.lit(default))
+
+
+def filter_between(df: DataFrame, col: str, start: str, end: str) -> DataFrame:
+    """Rows whose timestamp falls on a date from ``start`` to ``end`` inclusive.
+
+    Written as a half-open timestamp range so the bounds reach the Parquet
+    scan as pushed filters.
+    """
+    return df.where((F.col(col) >= F.to_timestamp(F.lit(start)))
+                    & (F.col(col) < F.to_timestamp(F.date_add(F.to_date(F.lit(end)), 1))))
+
+
+def join_left_default(left: DataFrame, right: DataFrame, on, defaults: dict) -> DataFrame:
+    """Left join whose unmatched right-side values read as the given defaults."""
+    out = left.join(right, on, "left")
+    for c, v in defaults.items():
+        out = out.withColumn(c, F.coalesce(F.col(c), F.lit(v)))
+    return out
+
+
+def except_rows(df: DataFrame, subset: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose key is not in ``subset`` (complement by row identity)."""
+    return df.join(subset.select(*keys).distinct(), list(keys), "left_anti")
+
+
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    """Stack frames by column name (missing columns are NULL)."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def sql_view(df: DataFrame, name: str, query: str | None = None) -> DataFrame:
+    """Register ``df`` as a temporary view; optionally run ``query`` over it."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.sql(query) if query else df

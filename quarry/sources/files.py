@@ -95,6 +95,29 @@ def json_codelist_scan(spark: SparkSession, path: str, array_field: str,
     return flatten_struct(rows, sep=sep)
 
 
+def records_scan(spark: SparkSession, records, schema: T.StructType | str | None = None) -> DataFrame:
+    """Load records: a path of landed JSON files, or a small in-memory list or pandas frame.
+
+    Files are read by the executors; in-memory records are for small inputs
+    only.  NaN in numeric columns becomes NULL so comparisons never see NaN.
+    """
+    if isinstance(records, str):
+        reader = spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.json(records)
+    df = spark.createDataFrame(records, schema)
+    for name, dtype in df.dtypes:
+        if dtype in ("double", "float"):
+            df = df.withColumn(name, F.when(F.isnan(name), None).otherwise(F.col(name)))
+    return df
+
+
+def table_scan(spark: SparkSession, name: str) -> DataFrame:
+    """Read a qualified catalog table."""
+    return spark.table(name)
+
+
 def write_report(df: DataFrame, target: str, fmt: str = "parquet",
                  header: bool = True) -> str:
     """Write ``df`` to ``target``, replacing earlier output; returns ``target``."""
