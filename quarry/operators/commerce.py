@@ -148,3 +148,37 @@ def time_to_first_purchase(users: DataFrame, orders: DataFrame,
             .select("traffic_source", "cohort_month",
                     F.col("sample_size").cast("bigint").alias("sample_size"),
                     "days_to_first_purchase"))
+
+
+def cohort_retention(items: DataFrame,
+                     exclude_status: Sequence[str] = EXCLUDED_ORDER_STATUSES) -> DataFrame:
+    """Share of each first-purchase cohort that buys in each later calendar month.
+
+    Cohorts are formed as in :func:`cohort_ltv_dense` (month of a user's first
+    valid item).  One row per cohort and month from the cohort month to the
+    cohort's last purchase month: active_users (distinct buyers that month),
+    retention = active_users / cohort_size (1.0 in the cohort month).  Rows
+    are first reduced to one per (user, month), so a very active buyer adds
+    one row per month to everything after the first aggregate.
+    """
+    valid = items.where(valid_status("status", exclude_status))
+    user_months = (valid.select(F.col("user_id").alias("_u"), month_start("created_at").alias("purchase_month"))
+                   .distinct())
+    with_cohort = user_months.withColumn(
+        "cohort_month", F.min("purchase_month").over(Window.partitionBy("_u")))
+    cells = (with_cohort.groupBy("cohort_month", "purchase_month")
+             .agg(F.count(F.lit(1)).alias("active_users")))
+    per_cohort = Window.partitionBy("cohort_month")
+    cells = cells.withColumns({
+        "cohort_size": F.max(F.when(F.col("purchase_month") == F.col("cohort_month"),
+                                    F.col("active_users"))).over(per_cohort),
+        "_last": F.max("purchase_month").over(per_cohort)})
+    spans = cells.where(F.col("purchase_month") == F.col("cohort_month")) \
+        .select("cohort_month", "cohort_size", "_last")
+    months = _cohort_months(spans, "cohort_month", "_last", "purchase_month", "month_index").drop("_last")
+    out = (months.join(cells.select("cohort_month", "purchase_month", "active_users"),
+                       ["cohort_month", "purchase_month"], "left")
+           .withColumn("active_users", F.coalesce("active_users", F.lit(0)).cast("bigint")))
+    return out.select("cohort_month", "purchase_month", "month_index",
+                      F.col("cohort_size").cast("bigint").alias("cohort_size"), "active_users",
+                      safe_ratio("active_users", "cohort_size").alias("retention"))

@@ -23,6 +23,10 @@ def time_to_first_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
                                            read_table(spark, tables_dir, "shop_orders"))
 
 
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return commerce.cohort_retention(read_table(spark, tables_dir, "order_items"))
+
+
 def orders_table_export(spark: SparkSession, tables_dir: str,
                         target: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Export the whole orders table as report files and return its rows.
@@ -99,4 +103,22 @@ FROM shop_users u JOIN first_order f ON u.id = f.user_id
 GROUP BY 1, 2
 """
 
+COHORT_RETENTION_SQL = """
+WITH um AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('month', created_at) AS DATE) AS m FROM order_items
+  WHERE status IS NOT NULL AND status NOT IN ('Cancelled', 'Returned')
+), u AS (SELECT user_id, MIN(m) AS cohort_month FROM um GROUP BY user_id),
+c AS (SELECT u.cohort_month, COUNT(*) AS cohort_size,
+             (SELECT MAX(um.m) FROM um JOIN u u2 USING (user_id) WHERE u2.cohort_month = u.cohort_month) AS last_m
+      FROM u GROUP BY u.cohort_month),
+months AS (
+  SELECT cohort_month, cohort_size, CAST(cohort_month + INTERVAL (i) MONTH AS DATE) AS purchase_month,
+         CAST(i + 1 AS INTEGER) AS month_index
+  FROM c, range(0, 1 + date_diff('month', cohort_month, last_m)) t(i)),
+act AS (SELECT u.cohort_month, um.m AS purchase_month, COUNT(*) AS n FROM um JOIN u USING (user_id) GROUP BY 1, 2)
+SELECT m.cohort_month, m.purchase_month, m.month_index, CAST(m.cohort_size AS BIGINT) AS cohort_size,
+       CAST(COALESCE(a.n, 0) AS BIGINT) AS active_users, COALESCE(a.n, 0) / m.cohort_size::DOUBLE AS retention
+FROM months m LEFT JOIN act a USING (cohort_month, purchase_month)
+"""
+
 ORDERS_TABLE_EXPORT_SQL = "SELECT order_id, user_id, status, created_at, num_of_item FROM shop_orders"

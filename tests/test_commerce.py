@@ -56,3 +56,13 @@ def test_cohort_ltv_dense_fills_gaps(spark):
     assert [r.month_index for r in out] == [1, 2, 3]
     assert [float(r.total_revenue) for r in out] == [10.0, 0.0, 20.0]
     assert out[-1].cumulative_ltv * out[-1].cohort_size == 30.0
+
+
+def test_cohort_retention_matches_sql(spark, tables_dir):
+    assert_matches_sql(plans.cohort_retention(spark, tables_dir), plans.COHORT_RETENTION_SQL,
+                       tables_dir, ["order_items"])
+
+
+def test_cohort_retention_first_month_is_full(spark, tables_dir):
+    rows = plans.cohort_retention(spark, tables_dir).where("month_index = 1").collect()
+    assert rows and all(r.retention == 1.0 and r.active_users == r.cohort_size for r in rows)
