@@ -52,7 +52,9 @@ def campaign_outcomes(campaigns: DataFrame, clicks: DataFrame, conversions: Data
     arm_campaigns = F.broadcast(
         campaigns.where(F.col("group_id").isin(*arms.keys()))
         .select(F.col("id").alias("campaign_id"), label[F.col("group_id")].alias("campaign_group")))
-    current = latest_click_versions(clicks)
+    # Only the columns used below travel through the latest-version shuffle.
+    current = latest_version(clicks.select("sub_id", "version", "campaign_id", "date_key",
+                                           "is_lead", "is_sale"), ["sub_id"], "version")
     test_clicks = (current.where((F.col("date_key") >= F.to_date(F.lit(start)))
                                  & (F.col("date_key") <= F.to_date(F.lit(end))))
                    .join(arm_campaigns, "campaign_id")
@@ -77,7 +79,8 @@ def campaign_arm_summary(outcomes: DataFrame) -> DataFrame:
 
 def eligible_devices(devices: DataFrame) -> DataFrame:
     """Current devices that are tagged, of type 1 and active."""
-    return latest_device_versions(devices).where(
+    cols = ["id", "version", "gadid", "tag", "country_name", "type", "active"]
+    return latest_version(devices.select(*cols), ["id"], "version").where(
         F.col("tag").isNotNull() & (F.col("type") == 1) & (F.col("active") == F.lit(True)))
 
 
