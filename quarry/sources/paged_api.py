@@ -24,11 +24,13 @@ from __future__ import annotations
 
 import json
 import os
+import sys
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -133,6 +135,9 @@ class PagedApiDataSource(DataSource):
 
 
 def register(spark: SparkSession) -> None:
+    """Register the source; its code ships to the workers by value, so they
+    need not have this package installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(PagedApiDataSource)
 
 
