@@ -36,27 +36,30 @@ CHAIN_OPENERS = ("trial", "cancellation")
 CHAIN_MEMBERS = ("trial", "purchase")
 
 
-def _running_count(df: DataFrame, keys: list[str], order: list[str], flag, bucket,
-                   out: str) -> DataFrame:
-    """Running count of ``flag`` rows per ``keys`` in ``order``, current row included.
+def _running_counts(df: DataFrame, keys: list[str], order: list, flags: dict, bucket) -> DataFrame:
+    """Running counts of several flags per ``keys`` in ``order``, current row included.
 
     A very active key would make one huge window partition, so rows are cut
-    into ``bucket`` slices (days) that follow the order: the flag count of
-    every (key, slice) is a partial aggregate, the slices' offsets come from a
-    window over the slice totals (one row per key and day), and rows are
-    ordered only within their own slice.
+    into ``bucket`` slices (days) that follow the order: the flag counts of
+    every (key, slice) are a partial aggregate, the slices' offsets come from
+    a window over the slice totals (one row per key and day), and rows are
+    ordered only within their own slice.  Keys must not be NULL.
     """
-    rows = df.withColumn("_slice", bucket).withColumn("_flag", flag.cast("long"))
-    totals = rows.groupBy(*keys, "_slice").agg(F.sum("_flag").alias("_cnt"))
+    rows = df.withColumn("_slice", bucket)
+    for name, flag in flags.items():
+        rows = rows.withColumn(f"_f_{name}", flag.cast("long"))
+    totals = rows.groupBy(*keys, "_slice").agg(
+        *[F.sum(f"_f_{name}").alias(f"_t_{name}") for name in flags])
     before = (Window.partitionBy(*keys).orderBy("_slice")
               .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select(*keys, "_slice",
-                            F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
+    offsets = totals.select(*keys, "_slice", *[
+        F.coalesce(F.sum(f"_t_{name}").over(before), F.lit(0)).alias(f"_o_{name}") for name in flags])
     within = (Window.partitionBy(*keys, "_slice").orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (rows.join(offsets, [*keys, "_slice"])
-            .withColumn(out, F.col("_off") + F.sum("_flag").over(within))
-            .drop("_slice", "_flag", "_off"))
+    out = rows.join(offsets, [*keys, "_slice"])
+    for name in flags:
+        out = out.withColumn(name, F.col(f"_o_{name}") + F.sum(f"_f_{name}").over(within))
+    return out.drop("_slice", *[f"_f_{n}" for n in flags], *[f"_o_{n}" for n in flags])
 
 
 def renewal_chains(events: DataFrame) -> DataFrame:
@@ -68,23 +71,25 @@ def renewal_chains(events: DataFrame) -> DataFrame:
     taken before cancellations are dropped).  Kept rows (trials and purchases)
     get the chain's first transaction id and a renewal number from 1.
 
-    Both running counts are computed per day slice plus day offsets
-    (:func:`_running_count`), and the chain's first transaction is a partial
-    aggregate (``min_by``), so one subscriber with a huge history never lands
-    in a single task.
+    One pass of running counts (:func:`_running_counts`, split by day so one
+    subscriber with a huge history never lands in a single task) gives each
+    row its chain number and the number of kept rows so far; a partial
+    aggregate per chain gives the chain's first transaction and the count
+    before it, and the renewal number is the difference.
     """
     user = ["uuid", "product_id"]
     order = [F.col("event_timestamp"), F.col("event_id")]
-    day = F.to_date("event_timestamp")
-    opens = F.col("event_name").isin(*CHAIN_OPENERS)
-    chained = _running_count(events, user, order, opens, day, "chain")
-    kept = chained.where(F.col("event_name").isin(*CHAIN_MEMBERS))
-    numbered = _running_count(kept, user + ["chain"], order, F.lit(True), day, "renewal_number")
-    first = (kept.groupBy(*user, "chain")
-             .agg(F.min_by("transaction_id", F.struct(*order)).alias("original_transaction_id")))
-    return numbered.join(first, [*user, "chain"]).select(
+    member = F.col("event_name").isin(*CHAIN_MEMBERS)
+    counted = _running_counts(events, user, order,
+                              {"chain": F.col("event_name").isin(*CHAIN_OPENERS), "_kept": member},
+                              F.to_date("event_timestamp"))
+    kept = counted.where(member)
+    chains = (kept.groupBy(*user, "chain")
+              .agg(F.min_by("transaction_id", F.struct(*order)).alias("original_transaction_id"),
+                   F.min("_kept").alias("_first")))
+    return kept.join(chains, [*user, "chain"]).select(
         "uuid", "product_id", "event_timestamp", "transaction_id", "original_transaction_id",
-        "revenue_usd", F.col("renewal_number").cast("int").alias("renewal_number"))
+        "revenue_usd", (F.col("_kept") - F.col("_first") + 1).cast("int").alias("renewal_number"))
 
 
 def subscriber_state(events: DataFrame) -> DataFrame:
