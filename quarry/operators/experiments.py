@@ -46,12 +46,13 @@ def campaign_outcomes(campaigns: DataFrame, clicks: DataFrame, conversions: Data
     Clicks are current versions of clicks on arm campaigns in the date range;
     they are linked by click id to the distinct (click id, advertising id)
     pairs of the arms' conversions (any date).  Clicks without such a pair
-    drop out.  The arm campaign list is a few dozen rows and is broadcast.
+    drop out.  The arm campaign list is a small dimension; the planner
+    broadcasts it when its measured size is under the broadcast threshold.
     """
     label = F.create_map(*[x for g, lab in arms.items() for x in (F.lit(g), F.lit(lab))])
-    arm_campaigns = F.broadcast(
-        campaigns.where(F.col("group_id").isin(*arms.keys()))
-        .select(F.col("id").alias("campaign_id"), label[F.col("group_id")].alias("campaign_group")))
+    arm_campaigns = (campaigns.where(F.col("group_id").isin(*arms.keys()))
+                     .select(F.col("id").alias("campaign_id"),
+                             label[F.col("group_id")].alias("campaign_group")))
     # Only the columns used below travel through the latest-version shuffle.
     current = latest_version(clicks.select("sub_id", "version", "campaign_id", "date_key",
                                            "is_lead", "is_sale"), ["sub_id"], "version")
