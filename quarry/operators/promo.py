@@ -34,53 +34,79 @@ def shared_receipts(clean: DataFrame) -> DataFrame:
             .where(F.col("promo_count") > 1))
 
 
-def arm_metrics(clean: DataFrame, suffix: str = "") -> DataFrame:
-    """Customers, buyers, checks, gross, revenue, CR and AOV per promo and arm.
-
-    The distinct counts are computed as two-level aggregates rather than
-    several ``count(DISTINCT ...)`` in one grouping (which would copy every
-    row once per distinct expression): members are first reduced to one row
-    per (promo, arm, member) with a bought-anything flag, and receipts to one
-    row per (promo, arm, receipt).  Sums run over rows, so a receipt listed
-    with two amounts adds both while counting as one check.
+def flag_shared(clean: DataFrame) -> DataFrame:
+    """Add ``shared``: the row's receipt is listed under more than one promotion.
+
+    Rows without a receipt (members who bought nothing, often the bulk of
+    the table) never take part in the receipt join, so their NULL key cannot
+    pile up in one join partition.
+    """
+    shared = shared_receipts(clean).select("chequeid", F.lit(True).alias("shared"))
+    with_receipt = (clean.where(F.col("chequeid").isNotNull())
+                    .join(shared, "chequeid", "left")
+                    .withColumn("shared", F.coalesce("shared", F.lit(False))))
+    without = clean.where(F.col("chequeid").isNull()).withColumn("shared", F.lit(False))
+    return with_receipt.unionByName(without)
+
+
+def _both_metric_sets(clean: DataFrame) -> DataFrame:
+    """Per promotion, the arm metrics with and without shared receipts, in one pass.
+
+    Distinct counts are two-level aggregates instead of several
+    ``count(DISTINCT ...)`` in one grouping (which would copy every row once
+    per distinct expression): members are reduced to one row per
+    (promo, arm, member) and receipts to one row per (promo, arm, receipt),
+    each carrying what both metric sets need.  Sums run over rows, so a
+    receipt listed with two amounts adds both while counting as one check.
     """
-    rows = clean.select("promoid", "cg", "memberid", "chequeid", "sumcheq", "sumreg")
+    rows = flag_shared(clean).select("promoid", "cg", "memberid", "chequeid", "sumcheq", "sumreg",
+                                     "shared")
+    bought = F.col("chequeid").isNotNull()
+    keep = ~F.col("shared")
     members = (rows.groupBy("promoid", "cg", "memberid")
-               .agg(F.max(F.col("chequeid").isNotNull()).alias("_bought"),
-                    F.sum("sumcheq").alias("_gross"), F.sum("sumreg").alias("_rev"))
+               .agg(F.max(bought).alias("_b"), F.max(keep).alias("_k"), F.max(bought & keep).alias("_bk"),
+                    F.sum("sumcheq").alias("_g"), F.sum("sumreg").alias("_r"),
+                    F.sum(F.when(keep, F.col("sumcheq"))).alias("_gk"),
+                    F.sum(F.when(keep, F.col("sumreg"))).alias("_rk"))
                .groupBy("promoid", "cg")
-               .agg(F.count(F.lit(1)).alias("customers"),
-                    F.count(F.when(F.col("_bought"), 1)).alias("buyers"),
-                    F.sum("_gross").alias("gross"), F.sum("_rev").alias("revenue")))
-    checks = (rows.where(F.col("chequeid").isNotNull()).select("promoid", "cg", "chequeid")
-              .distinct().groupBy("promoid", "cg").agg(F.count(F.lit(1)).alias("checks")))
+               .agg(F.count(F.lit(1)).alias("customers"), F.count_if("_b").alias("buyers"),
+                    F.count_if("_k").alias("customers_x"), F.count_if("_bk").alias("buyers_x"),
+                    F.sum("_g").alias("gross"), F.sum("_r").alias("revenue"),
+                    F.sum("_gk").alias("gross_x"), F.sum("_rk").alias("revenue_x")))
+    checks = (rows.where(bought).select("promoid", "cg", "chequeid", "shared").distinct()
+              .groupBy("promoid", "cg")
+              .agg(F.count(F.lit(1)).alias("checks"), F.count_if(~F.col("shared")).alias("checks_x")))
     per_arm = members.join(checks, ["promoid", "cg"], "left")
-    aggs = []
+    aggs = [F.max("customers_x").alias("_any_x")]
     for cg, arm in ARMS.items():
         sel = F.col("cg") == cg
         for m in COUNTS:
-            aggs.append(F.coalesce(F.max(F.when(sel, F.col(m))), F.lit(0)).cast("bigint")
-                        .alias(f"{m}_{arm}{suffix}"))
+            for sfx in ("", "_x"):
+                aggs.append(F.coalesce(F.max(F.when(sel, F.col(m + sfx))), F.lit(0)).cast("bigint")
+                            .alias(f"{m}_{arm}{sfx}"))
         for m in SUMS:
-            aggs.append(F.coalesce(F.max(F.when(sel, F.col(m))), F.lit(0))
-                        .cast("decimal(28,4)").alias(f"{m}_{arm}{suffix}"))
-    wide = per_arm.groupBy("promoid").agg(*aggs)
-    cols = ["promoid"]
+            for sfx in ("", "_x"):
+                aggs.append(F.coalesce(F.max(F.when(sel, F.col(m + sfx))), F.lit(0))
+                            .cast("decimal(28,4)").alias(f"{m}_{arm}{sfx}"))
+    return per_arm.groupBy("promoid").agg(*aggs)
+
+
+def _metric_columns(src: str, suffix: str) -> list:
+    """The 14 metric columns from the ``src``-suffixed sums, renamed with ``suffix``."""
+    cols = []
     for m in COUNTS + SUMS:
-        cols += [f"{m}_test{suffix}", f"{m}_ctrl{suffix}"]
-    out = wide.select(*cols)
+        for arm in ("test", "ctrl"):
+            cols.append(F.col(f"{m}_{arm}{src}").alias(f"{m}_{arm}{suffix}"))
     for arm in ("test", "ctrl"):
-        out = out.withColumn(f"CR_{arm}{suffix}",
-                             safe_ratio(f"buyers_{arm}{suffix}", f"customers_{arm}{suffix}", 0.0))
+        cols.append(safe_ratio(f"buyers_{arm}{src}", f"customers_{arm}{src}", 0.0).alias(f"CR_{arm}{suffix}"))
     for arm in ("test", "ctrl"):
-        out = out.withColumn(f"AOV_{arm}{suffix}",
-                             safe_ratio(f"revenue_{arm}{suffix}", f"checks_{arm}{suffix}", 0.0))
-    return out
+        cols.append(safe_ratio(f"revenue_{arm}{src}", f"checks_{arm}{src}", 0.0).alias(f"AOV_{arm}{suffix}"))
+    return cols
 
 
 def promo_arm_metrics(clean: DataFrame) -> DataFrame:
     """The 14 per-arm metrics of every promotion in ``clean``."""
-    return arm_metrics(clean)
+    return _both_metric_sets(clean).select("promoid", *_metric_columns("", ""))
 
 
 def promo_exclusive_metrics(clean: DataFrame) -> DataFrame:
@@ -89,21 +115,27 @@ def promo_exclusive_metrics(clean: DataFrame) -> DataFrame:
     Whole rows go, so a member whose only receipts were shared also leaves the
     customer count; promotions that lose every row are absent.
     """
-    shared = shared_receipts(clean).select("chequeid")
-    exclusive = clean.join(shared, "chequeid", "left_anti")
-    return arm_metrics(exclusive, suffix="_no_dup")
+    wide = _both_metric_sets(clean).where(F.col("_any_x") > 0)
+    return wide.select("promoid", *_metric_columns("_x", "_no_dup"))
 
 
 def promo_metrics(clean: DataFrame) -> DataFrame:
-    """Per-promotion test table: both metric sets and the share of shared checks."""
-    base = promo_arm_metrics(clean)
-    excl = promo_exclusive_metrics(clean)
-    out = base.join(excl, "promoid", "left")
-    for c in ("CR_test_no_dup", "CR_ctrl_no_dup", "AOV_test_no_dup", "AOV_ctrl_no_dup"):
-        out = out.withColumn(c, F.coalesce(c, F.lit(0.0)))
+    """Per-promotion test table: both metric sets and the share of shared checks.
+
+    For a promotion that lost every row to shared receipts, the ``_no_dup``
+    counts and sums are NULL while its rates are 0.
+    """
+    wide = _both_metric_sets(clean)
+    lost = ~(F.col("_any_x") > 0)
+    out = wide.select("promoid", *_metric_columns("", ""), *_metric_columns("_x", "_no_dup"),
+                      lost.alias("_lost"))
+    for m in COUNTS + SUMS:
+        for arm in ("test", "ctrl"):
+            name = f"{m}_{arm}_no_dup"
+            out = out.withColumn(name, F.when(~F.col("_lost"), F.col(name)))
     all_checks = F.col("checks_test") + F.col("checks_ctrl")
     kept_checks = F.col("checks_test_no_dup") + F.col("checks_ctrl_no_dup")
-    return out.withColumn("dup_check_share", safe_ratio(all_checks - kept_checks, all_checks))
+    return out.drop("_lost").withColumn("dup_check_share", safe_ratio(all_checks - kept_checks, all_checks))
 
 
 def promo_uplift(metrics: DataFrame) -> DataFrame:
