@@ -41,11 +41,14 @@ def anti_join_not_null(df: DataFrame, other: DataFrame, key: str,
     """Rows of ``df`` whose key is not among the non-null keys of ``other``.
 
     A NOT IN over a subquery that contains NULL returns nothing in SQL; this
-    drops the NULLs first and then anti-joins, which is what is meant.
+    drops the NULLs first and then anti-joins, which is what is meant.  Rows
+    of ``df`` with a NULL key can never match, so they skip the join: a NULL
+    key shared by many rows would otherwise land in one join partition.
     """
     other_key = other_key or key
-    keys = other.select(F.col(other_key).alias("_k")).where(F.col("_k").isNotNull())
-    return df.join(keys, df[key] == keys["_k"], "left_anti")
+    keys = other.select(F.col(other_key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    matched = df.where(F.col(key).isNotNull()).join(keys, F.col(key) == keys["_k"], "left_anti")
+    return matched.unionByName(df.where(F.col(key).isNull()))
 
 
 def unpivot_long(df: DataFrame, id_cols: Sequence[str], value_cols: Sequence[str],

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.columns import months_crossed
 from quarry.operators.commerce import cohort_ltv
+from quarry.operators.relational import anti_join_not_null
 
 
 def refunded_transactions(events: DataFrame) -> DataFrame:
@@ -26,9 +27,10 @@ def exclude_refunded(events: DataFrame) -> DataFrame:
     """Drop rows whose transaction was refunded by a refund with revenue.
 
     A refund with NULL revenue removes nothing; a NULL ``transaction_id``
-    never matches.  The anti join never duplicates the kept rows.
+    (every cancellation) never matches, so those rows skip the join instead
+    of all hashing to one partition.  The anti join never duplicates rows.
     """
-    return events.join(refunded_transactions(events), "transaction_id", "left_anti") \
+    return anti_join_not_null(events, refunded_transactions(events), "transaction_id") \
         .select(*events.columns)
 
 
