@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import promo
@@ -34,8 +35,17 @@ def _metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def promo_metrics(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Compute the per-promotion table and replace the stored copy with it."""
-    return export_report(spark, _metrics(spark, tables_dir), target, name="promo_metrics")
+    """Compute the per-promotion table and replace the stored copy with it.
+
+    The deduplicated receipts feed several aggregates (shared receipts,
+    members, receipts), so they are kept (memory, spilling to disk) while the
+    table is written; the export is read once.
+    """
+    clean = _clean(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return export_report(spark, promo.promo_metrics(clean), target, name="promo_metrics")
+    finally:
+        clean.unpersist()
 
 
 def promo_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
