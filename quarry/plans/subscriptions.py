@@ -159,3 +159,9 @@ SELECT cohort_date, event_date,
        cumulative_ltv
 FROM ltv
 """
+
+SUBSCRIPTION_REPORTS_JOB_SQL = f"""
+SELECT 'renewal_chains' AS report, CAST(COUNT(*) AS BIGINT) AS row_count FROM ({RENEWAL_CHAINS_SQL})
+UNION ALL SELECT 'subscriber_state', CAST(COUNT(*) AS BIGINT) FROM ({SUBSCRIBER_STATE_SQL})
+UNION ALL SELECT 'cohort_ltv_net', CAST(COUNT(*) AS BIGINT) FROM ({COHORT_LTV_NET_SQL})
+"""

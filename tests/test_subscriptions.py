@@ -106,3 +106,8 @@ def test_reports_job_counts(spark, tables_dir, out_dir):
              plans.subscription_reports_job(spark, tables_dir, target=out_dir).collect()}
     assert got == again
     assert got["subscriber_state"] == plans.subscriber_state(spark, tables_dir, target=out_dir + "/s").count()
+
+
+def test_reports_job_matches_sql(spark, tables_dir, out_dir):
+    assert_matches_sql(plans.subscription_reports_job(spark, tables_dir, target=out_dir),
+                       plans.SUBSCRIPTION_REPORTS_JOB_SQL, tables_dir, ["subscription_events"])
