@@ -7,7 +7,6 @@ Current state is resolved before any filter on a changeable column.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
