@@ -94,3 +94,22 @@ def test_device_upsert_is_order_free_and_idempotent(spark, tables_dir):
     # Replaying the first batch into a fresh checkpoint changes nothing.
     again = jobs.device_versions_upsert(spark, landing, f"{out}/t", f"{out}/ck2")
     assert_rows_equal(spark_rows(again), want)
+
+
+def test_keyed_table_replay_and_compaction(spark):
+    from pyspark.sql import types as T
+
+    from quarry.streaming.keyed_table import KeyedTable
+
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="keyed-") + "/t", ["k"], schema)
+    assert table.read().count() == 0
+    table.merge(spark.createDataFrame([(1, 10), (2, 20)], schema), 0)
+    table.merge(spark.createDataFrame([(1, 11)], schema), 1)
+    table.merge(spark.createDataFrame([(1, 11)], schema), 1)   # a replayed batch
+    want = {1: 11, 2: 20}
+    assert {r.k: r.v for r in table.read().collect()} == want
+    table.compact(2)
+    assert {r.k: r.v for r in table.read().collect()} == want
+    table.merge(spark.createDataFrame([(2, 21)], schema), 3)
+    assert {r.k: r.v for r in table.read().collect()} == {1: 11, 2: 21}
