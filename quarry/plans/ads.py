@@ -10,34 +10,42 @@ from quarry.sources.tables import read_table
 
 
 def ad_spend_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed ad spend rows: decimal-comma amounts to ``decimal(18,2)``."""
     return ads.ad_spend_parse(read_table(spark, tables_dir, "ad_spend"))
 
 
 def channel_economics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (country_code, media_source): sums, ROI, CPI and ARPU (0 on a zero divisor)."""
     return ads.channel_economics(ad_spend_parse(spark, tables_dir))
 
 
 def channel_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per country: ``<metric>_<source>`` for the six metrics, plus total_spend."""
     return ads.channel_matrix(channel_economics(spark, tables_dir))
 
 
 def unprofitable_markets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The k biggest-spending countries below break-even in every source."""
     return ads.unprofitable_markets(channel_matrix(spark, tables_dir))
 
 
 def viable_market_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend, revenue and subscribers over viable countries, against break-even."""
     return ads.viable_market_totals(channel_matrix(spark, tables_dir))
 
 
 def top_spend_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend per source for the k countries with the largest total spend."""
     return ads.top_spend_breakdown(channel_matrix(spark, tables_dir))
 
 
 def channel_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unweighted mean per (source, metric) over viable countries, zeros skipped."""
     return ads.channel_averages(channel_matrix(spark, tables_dir))
 
 
 def high_value_markets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top k countries spending above ``min_spend`` by mean ARPU across sources."""
     return ads.high_value_markets(channel_matrix(spark, tables_dir))
 
 

@@ -13,39 +13,48 @@ def _customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def churn_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts per (feature, value, label) for every categorical feature."""
     return churn.churn_profile(_customers(spark, tables_dir))
 
 
 def churn_by_tenure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer counts by contract type, tenure in months and churn label."""
     return churn.churn_by_tenure(_customers(spark, tables_dir))
 
 
 def encode_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """customer_id, label (1.0 Yes / 0.0 No / NULL) and a feature array."""
     return churn.encode_features(_customers(spark, tables_dir))
 
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seeded split keeping the class shares: per class, round-half-up(test x n) rows to test."""
     return churn.stratified_split(_customers(spark, tables_dir)).select("customer_id", "churn", "split")
 
 
 def balanced_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weight n / (classes x n_class) per row; classes weigh the same in total."""
     rows = _customers(spark, tables_dir).where("churn IN ('Yes', 'No')")
     return churn.balanced_weights(rows).select("customer_id", "churn", "weight")
 
 
 def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classification report of the rule-based churn score (see ``standin_scores``)."""
     return churn.classification_report(churn.standin_scores(_customers(spark, tables_dir)))
 
 
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confusion matrix of the rule-based churn score, with shares of each actual class."""
     return churn.confusion_matrix(churn.standin_scores(_customers(spark, tables_dir)))
 
 
 def roc_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ROC points (fpr, tpr) of the rule-based churn score at every distinct threshold."""
     return churn.roc_curve(churn.standin_scores(_customers(spark, tables_dir)))
 
 
 def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Area under the ROC curve of the rule-based churn score."""
     return churn.roc_auc(churn.standin_scores(_customers(spark, tables_dir)))
 
 

@@ -11,19 +11,23 @@ from quarry.sources.tables import read_table
 
 
 def first_repeat_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per order date: all valid orders, first orders and repeat orders."""
     return commerce.first_repeat_orders(read_table(spark, tables_dir, "shop_orders"))
 
 
 def cohort_ltv_dense(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item revenue per first-purchase cohort with every calendar month filled."""
     return commerce.cohort_ltv_dense(read_table(spark, tables_dir, "order_items"))
 
 
 def time_to_first_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buyers and mean days from sign-up to first valid order."""
     return commerce.time_to_first_purchase(read_table(spark, tables_dir, "shop_users"),
                                            read_table(spark, tables_dir, "shop_orders"))
 
 
 def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each first-purchase cohort that buys in each later calendar month."""
     return commerce.cohort_retention(read_table(spark, tables_dir, "order_items"))
 
 

@@ -9,32 +9,39 @@ from quarry.sources.tables import read_table
 
 
 def latest_click_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current state of every click id (highest version per ``sub_id``)."""
     return exp.latest_click_versions(read_table(spark, tables_dir, "tracker_clicks"))
 
 
 def campaign_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per advertising id and arm: did its test-week clicks lead to a lead / a sale."""
     return exp.campaign_outcomes(read_table(spark, tables_dir, "tracker_campaigns"),
                                  read_table(spark, tables_dir, "tracker_clicks"),
                                  read_table(spark, tables_dir, "tracker_conversions"))
 
 
 def campaign_arm_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People, leads, sales and their rates per experiment arm."""
     return exp.campaign_arm_summary(campaign_outcomes(spark, tables_dir))
 
 
 def latest_device_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current state of every device (highest version per ``id``)."""
     return exp.latest_device_versions(read_table(spark, tables_dir, "devices"))
 
 
 def contaminated_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Advertising ids whose eligible devices carry more than one tag."""
     return exp.contaminated_units(read_table(spark, tables_dir, "devices"))
 
 
 def exposure_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Experiment pushes per device in the date range."""
     return exp.exposure_counts(read_table(spark, tables_dir, "push_events"))
 
 
 def exposed_population(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Push experiment dataset: distinct (gadid, tag, country, push count)."""
     return exp.exposed_population(read_table(spark, tables_dir, "devices"),
                                   read_table(spark, tables_dir, "push_events"))
 

@@ -15,18 +15,22 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collapse rows equal on the seven receipt columns, keeping the largest flag."""
     return _clean(spark, tables_dir)
 
 
 def shared_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-null receipts listed under more than one promotion."""
     return promo.shared_receipts(_clean(spark, tables_dir))
 
 
 def promo_arm_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per promotion and arm: customers, buyers, checks, gross, revenue, CR and AOV."""
     return promo.promo_arm_metrics(_clean(spark, tables_dir))
 
 
 def promo_exclusive_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same metrics, suffixed ``_no_dup``, without rows of shared receipts."""
     return promo.promo_exclusive_metrics(_clean(spark, tables_dir))
 
 
@@ -49,23 +53,28 @@ def promo_metrics(spark: SparkSession, tables_dir: str, target: str | None = Non
 
 
 def promo_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test-minus-control CR and AOV, and AOV difference times test buyers."""
     return promo.promo_uplift(_metrics(spark, tables_dir))
 
 
 def conversion_ztest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pooled two-sided z-test of test against control conversion per promotion."""
     return promo.conversion_ztest(_metrics(spark, tables_dir))
 
 
 def conversion_bayes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact P(test rate > control rate) under uniform priors, and expected uplift."""
     return promo.conversion_bayes(_metrics(spark, tables_dir))
 
 
 def promo_evidence_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """'significant' above 0.95, 'promising' strictly between 0.90 and 0.95."""
     m = _metrics(spark, tables_dir)
     return promo.promo_evidence_tiers(promo.conversion_bayes(m), promo.conversion_ztest(m))
 
 
 def promo_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dense rank by expected uplift, descending; unscored promotions unranked."""
     return promo.promo_rank(promo.conversion_bayes(_metrics(spark, tables_dir)))
 
 
@@ -83,11 +92,13 @@ def promo_significance_report(spark: SparkSession, tables_dir: str,
 
 
 def overlap_impact(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """How much shared receipts distort the test-minus-control differences."""
     return export_report(spark, promo.overlap_impact(_metrics(spark, tables_dir)), target,
                          name="overlap_impact")
 
 
 def overlap_impact_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean absolute distortion from shared receipts over promotions, per effect."""
     return promo.overlap_impact_summary(promo.overlap_impact(_metrics(spark, tables_dir)))
 
 

@@ -18,6 +18,7 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def exclude_refunded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop rows whose transaction was refunded by a refund with revenue."""
     return subs.exclude_refunded(_events(spark, tables_dir))
 
 
@@ -28,6 +29,7 @@ def renewal_chains(spark: SparkSession, tables_dir: str, target: str | None = No
 
 
 def subscriber_state(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """One current-state row per subscriber, from all events (refunded included)."""
     state = subs.subscriber_state(_events(spark, tables_dir))
     return export_report(spark, state, target, name="subscriber_state")
 
@@ -39,10 +41,12 @@ def cohort_ltv_net(spark: SparkSession, tables_dir: str, target: str | None = No
 
 
 def cohort_age_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add ``age``: whole calendar months from the cohort month (0 at start)."""
     return subs.cohort_age_curve(subs.cohort_ltv_net(_events(spark, tables_dir)))
 
 
 def ltv_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saturating-curve fit of each cohort's net LTV and six month-end forecasts."""
     return forecast.ltv_forecast(cohort_age_curve(spark, tables_dir))
 
 
