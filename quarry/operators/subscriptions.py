@@ -150,3 +150,25 @@ def cohort_age_curve(ltv: DataFrame) -> DataFrame:
     return ltv.select("cohort_date", "event_date",
                       months_crossed("cohort_date", "event_date").cast("int").alias("age"),
                       "cumulative_ltv")
+
+
+def renewal_rates(chains: DataFrame) -> DataFrame:
+    """Per product and renewal number n: lines reaching n, lines renewing to n+1, and the rate.
+
+    A subscription line is a (uuid, product_id, original_transaction_id)
+    from :func:`renewal_chains`; its length is its largest renewal number.
+    ``reached`` counts lines of length >= n, ``renewed`` lines of length
+    >= n + 1, ``renewal_rate`` = renewed / reached.  Lines are reduced to one
+    row each before anything else, and the per-product window runs over one
+    row per renewal number.
+    """
+    lines = (chains.groupBy("uuid", "product_id", "original_transaction_id")
+             .agg(F.max("renewal_number").alias("_len")))
+    steps = lines.select("product_id", F.explode(F.sequence(F.lit(1), F.col("_len"))).alias("renewal_number"))
+    reached = steps.groupBy("product_id", "renewal_number").agg(F.count(F.lit(1)).alias("reached"))
+    nxt = F.lead("reached").over(Window.partitionBy("product_id").orderBy("renewal_number"))
+    return reached.select(
+        "product_id", F.col("renewal_number").cast("int").alias("renewal_number"),
+        F.col("reached").cast("bigint").alias("reached"),
+        F.coalesce(nxt, F.lit(0)).cast("bigint").alias("renewed"),
+        (F.coalesce(nxt, F.lit(0)) / F.col("reached")).alias("renewal_rate"))

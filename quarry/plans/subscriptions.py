@@ -28,6 +28,11 @@ def renewal_chains(spark: SparkSession, tables_dir: str, target: str | None = No
     return export_report(spark, chains, target, name="renewal_chains")
 
 
+def renewal_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of subscription lines that renew from each renewal number to the next, per product."""
+    return subs.renewal_rates(subs.renewal_chains(subs.exclude_refunded(_events(spark, tables_dir))))
+
+
 def subscriber_state(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """One current-state row per subscriber, from all events (refunded included)."""
     state = subs.subscriber_state(_events(spark, tables_dir))
@@ -169,3 +174,15 @@ SELECT 'renewal_chains' AS report, CAST(COUNT(*) AS BIGINT) AS row_count FROM ({
 UNION ALL SELECT 'subscriber_state', CAST(COUNT(*) AS BIGINT) FROM ({SUBSCRIBER_STATE_SQL})
 UNION ALL SELECT 'cohort_ltv_net', CAST(COUNT(*) AS BIGINT) FROM ({COHORT_LTV_NET_SQL})
 """
+
+RENEWAL_RATES_SQL = f"""
+WITH c AS ({RENEWAL_CHAINS_SQL}),
+l AS (SELECT product_id, MAX(renewal_number) AS len FROM c
+      GROUP BY uuid, product_id, original_transaction_id),
+r AS (SELECT l.product_id, n.n AS renewal_number, COUNT(*) AS reached
+      FROM l, generate_series(1, l.len) n(n) GROUP BY 1, 2)
+SELECT a.product_id, CAST(a.renewal_number AS INTEGER) AS renewal_number,
+       CAST(a.reached AS BIGINT) AS reached, CAST(COALESCE(b.reached, 0) AS BIGINT) AS renewed,
+       COALESCE(b.reached, 0) / a.reached::DOUBLE AS renewal_rate
+FROM r a LEFT JOIN r b ON a.product_id = b.product_id AND b.renewal_number = a.renewal_number + 1
+"""

@@ -111,3 +111,16 @@ def test_reports_job_counts(spark, tables_dir, out_dir):
 def test_reports_job_matches_sql(spark, tables_dir, out_dir):
     assert_matches_sql(plans.subscription_reports_job(spark, tables_dir, target=out_dir),
                        plans.SUBSCRIPTION_REPORTS_JOB_SQL, tables_dir, ["subscription_events"])
+
+
+def test_renewal_rates_match_sql(spark, tables_dir):
+    assert_matches_sql(plans.renewal_rates(spark, tables_dir), plans.RENEWAL_RATES_SQL, tables_dir,
+                       ["subscription_events"])
+
+
+def test_renewal_rates_small_case(spark):
+    chains = spark.createDataFrame(
+        [("u", "p", "a", 1), ("u", "p", "a", 2), ("u", "p", "a", 3), ("v", "p", "b", 1)],
+        "uuid string, product_id string, original_transaction_id string, renewal_number int")
+    got = {r.renewal_number: (r.reached, r.renewed) for r in subs.renewal_rates(chains).collect()}
+    assert got == {1: (2, 1), 2: (1, 1), 3: (1, 0)}
