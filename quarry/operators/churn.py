@@ -160,18 +160,6 @@ def balanced_weights(df: DataFrame, label: str = "churn") -> DataFrame:
 
 # --------------------------------------------------------------------------- evaluation
 
-def standin_scores(df: DataFrame) -> DataFrame:
-    """Rule-based churn score used to exercise the evaluation reports.
-
-    label 1/0 from the churn text; score = monthly_charges / (tenure + 1);
-    predicted 1 when the score is at least 10.
-    """
-    score = F.col("monthly_charges") / (F.col("tenure") + F.lit(1)).cast("double")
-    return (df.where(F.col("churn").isin(*LABEL_VALUES))
-            .select(label_column().alias("label"), score.alias("score"))
-            .withColumn("prediction", F.when(F.col("score") >= 10, 1.0).otherwise(0.0)))
-
-
 def _confusion_counts(scored: DataFrame, label: str, prediction: str) -> DataFrame:
     cells = (scored.groupBy(F.col(label).cast("int").alias("actual"),
                             F.col(prediction).cast("int").alias("predicted"))

@@ -4,8 +4,7 @@ from quarry.operators import churn
 from quarry.plans import churn as plans
 from tests.helpers import assert_matches_sql
 
-NAMES = ["churn_profile", "churn_by_tenure", "balanced_weights", "confusion_matrix",
-         "classification_report", "roc_curve", "roc_auc"]
+NAMES = ["churn_profile", "churn_by_tenure", "balanced_weights"]
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -14,6 +13,17 @@ def test_churn_stats_match_sql(spark, tables_dir, name):
                        tables_dir, ["churn_customers"], rel=1e-9, abs_tol=1e-12)
 
 
+def test_reports_on_hand_made_predictions(spark):
+    rows = [(1.0, 1.0), (1.0, 0.0), (0.0, 0.0), (0.0, 0.0), (0.0, 1.0)]
+    df = spark.createDataFrame(rows, "label double, prediction double")
+    rep = {r.class_label: r for r in churn.classification_report(df).collect()}
+    assert rep["1"].precision == pytest.approx(0.5) and rep["1"].recall == pytest.approx(0.5)
+    assert rep["0"].recall == pytest.approx(2 / 3) and rep["accuracy"].f1_score == pytest.approx(0.6)
+    assert rep["weighted avg"].support == 5
+    cm = {(r.actual, r.predicted): (r["count"], r.share_of_actual) for r in churn.confusion_matrix(df).collect()}
+    assert cm[(1, 1)] == (1, 0.5) and cm[(0, 0)][0] == 2 and len(cm) == 4
+
+
 def test_roc_auc_example(spark):
     df = spark.createDataFrame([(0.0, 0.1), (0.0, 0.4), (1.0, 0.35), (1.0, 0.8)], "label double, score double")
     assert churn.roc_auc(df).collect()[0].auc == pytest.approx(0.75)
