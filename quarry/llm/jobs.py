@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import byte_bpe, host_rules
+from quarry.llm import byte_bpe, chat_trees, decontamination, host_rules, sharding
 from quarry.session import scratch_path
 from quarry.sources.tables import read_table
 
@@ -43,3 +43,33 @@ def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     measured = _stored(host_rules.measure(docs).select("doc_id", "source", "measures"), "measures")
     judged = host_rules.judge(measured, host_rules.host_verdicts(measured))
     return judged.select("doc_id", "measures.*", "base_failed", "kept")
+
+
+def format_conversations(conversations: DataFrame) -> DataFrame:
+    """Format conversations for training and read turns and loss mask back from the formatted text."""
+    formatted = chat_trees.format_trees(chat_trees.turns_as_replies(conversations))
+    read = formatted.select(
+        F.col("tree").alias("conv_id"), "formatted", chat_trees.read_turns(F.col("formatted")).alias("turns"),
+        chat_trees.read_loss(F.col("formatted"), F.col("loss_spans")).alias("loss"))
+    spoken = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
+    return read.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(spoken, 256).alias("turns_sha256"),
+        F.char_length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
+        F.char_length("formatted").cast("long").alias("formatted_chars"))
+
+
+def shard_documents(spark: SparkSession, tables_dir: str, shards: int = 16) -> DataFrame:
+    """Deal all documents to shards of nearly equal bytes, tokens and rows."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    assigned = sharding.assign(_stored(sharding.measure(docs).drop("text"), "sizes"), shards)
+    return assigned.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                           F.lit(None).cast("int").alias("grown_shard"), "n_tokens")
+
+
+def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count the words of every document that lie inside a passage of ten words of a benchmark item."""
+    found = decontamination.contamination(read_table(spark, tables_dir, "documents"),
+                                          read_table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
