@@ -10,10 +10,12 @@ parts to train on are known by position.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.session import scratch_path
+from quarry.llm.components import stored
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 
@@ -40,10 +42,8 @@ def read_loss(formatted: Column, spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: unescape(F.substr(formatted, s.start + 1, s.length))), "")
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def _together(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
 
 
 def turns_as_replies(conversations: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def format_trees(messages: DataFrame, branches: int = 1, trained_role: str = "as
     the start and length of each text to train on in characters of
     ``formatted``.
     """
-    rows = _stored(
+    rows = stored(
         messages.groupBy("tree", "message")
         .agg(F.min(F.struct("parent", F.coalesce("role", F.lit("")).alias("role"),
                             F.coalesce("text", F.lit("")).alias("text"),
@@ -81,35 +81,38 @@ def format_trees(messages: DataFrame, branches: int = 1, trained_role: str = "as
         .select("tree", "message", "m.*"), "messages")
     m, p = rows.alias("m"), rows.select("tree", "message").alias("p")
     step = m.join(p, F.col("m.tree").eqNullSafe(F.col("p.tree")) & (F.col("m.parent") == F.col("p.message")), "left")
-    step = _stored(step.select("m.tree", "m.message", F.col("p.message").alias("up"), "m.score",
+    step = stored(step.select("m.tree", "m.message", F.col("p.message").alias("up"), "m.score",
                                F.lit(1).cast("long").alias("length")), "steps")
-    steps, size = [step], None
-    while not step.where(F.col("up").isNotNull()).isEmpty():
+    # Messages whose branch has reached its root are done; only the others are joined on.
+    climbing, done, size = [step.where(F.col("up").isNotNull())], [step.where(F.col("up").isNull())], None
+    while not climbing[-1].isEmpty():
         size = size or rows.count()
-        if 1 << len(steps) > 2 * size:
+        if 1 << len(climbing) > 2 * size:
             raise ValueError("messages answer each other in a circle")
-        a, b = step.alias("a"), step.alias("b")
-        step = a.join(b, F.col("a.tree").eqNullSafe(F.col("b.tree")) & (F.col("a.up") == F.col("b.message")), "left")
-        step = _stored(step.select(
-            "a.tree", "a.message", F.col("b.up").alias("up"),
-            (F.col("a.score") + F.coalesce("b.score", F.lit(0.0))).alias("score"),
-            (F.col("a.length") + F.coalesce("b.length", F.lit(0))).alias("length")), "steps")
-        steps.append(step)
-
-    answered = steps[0].where(F.col("up").isNotNull()).select("tree", F.col("up").alias("message")).distinct()
-    leaves = step.alias("a").join(answered.alias("b"), F.col("a.tree").eqNullSafe(F.col("b.tree"))
-                                  & F.col("a.message").eqNullSafe(F.col("b.message")), "left_anti")
+        a, b = climbing[-1].alias("a"), _together([climbing[-1], *done]).alias("b")
+        further = a.join(b, F.col("a.tree").eqNullSafe(F.col("b.tree")) & (F.col("a.up") == F.col("b.message")))
+        step = stored(further.select(
+            "a.tree", "a.message", F.col("b.up").alias("up"), (F.col("a.score") + F.col("b.score")).alias("score"),
+            (F.col("a.length") + F.col("b.length")).alias("length")), "steps")
+        climbing.append(step.where(F.col("up").isNotNull()))
+        done.append(step.where(F.col("up").isNull()))
+
+    answered = climbing[0].select("tree", F.col("up").alias("message")).distinct()
+    leaves = _together(done).alias("a").join(answered.alias("b"), F.col("a.tree").eqNullSafe(F.col("b.tree"))
+                                             & F.col("a.message").eqNullSafe(F.col("b.message")), "left_anti")
     best = Window.partitionBy("tree").orderBy((F.col("score") / F.col("length")).desc(), "message")
     chosen = leaves.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= branches)
 
-    # Every distance from the leaf is a sum of powers of two, one known step each.
-    path = chosen.select("tree", F.col("message").alias("leaf"), "rank", "message", "length",
-                         F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1)).alias("back"))
-    for k, known in enumerate(steps[:-1]):
-        known = known.select(F.col("tree").alias("_tree"), F.col("message").alias("_message"), "up")
-        path = (path.join(known, F.col("tree").eqNullSafe(F.col("_tree")) & F.col("message").eqNullSafe(F.col("_message")))
-                .withColumn("message", F.when(F.col("back").bitwiseAND(1 << k) != 0, F.col("up")).otherwise(F.col("message")))
-                .drop("_tree", "_message", "up"))
+    # Knowing a path's first 2^k messages, their ancestors at 2^k steps are the next ones.
+    parts = [stored(chosen.select("tree", F.col("message").alias("leaf"), "rank", "message", "length",
+                                   F.lit(0).cast("long").alias("back")), "paths")]
+    for k, known in enumerate(climbing[:-1]):
+        p, up = _together(parts).alias("p"), known.alias("up")
+        parts.append(stored(
+            p.join(up, F.col("p.tree").eqNullSafe(F.col("up.tree")) & F.col("p.message").eqNullSafe(F.col("up.message")))
+            .select("p.tree", "leaf", "rank", F.col("up.up").alias("message"), "p.length",
+                    (F.col("back") + (1 << k)).alias("back")), "paths"))
+    path = _together(parts)
 
     said = rows.select(F.col("tree").alias("_tree"), F.col("message").alias("_message"), "role", "text")
     turns = path.join(said, F.col("tree").eqNullSafe(F.col("_tree")) & F.col("message").eqNullSafe(F.col("_message")))

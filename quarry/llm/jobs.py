@@ -11,18 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import byte_bpe, chat_trees, decontamination, host_rules, sharding
-from quarry.session import scratch_path
+from quarry.llm import (bloom_lm, byte_bpe, chat_trees, decontamination, host_rules, line_crf, line_dedup, lsh_forest,
+                        recompression, sharding)
+from quarry.llm.components import stored
 from quarry.sources.tables import read_table
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a frame to the shared scratch folder and read it back, to compute it once."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def encode_documents(spark: SparkSession, tables_dir: str, ranks_file: str | None = None) -> DataFrame:
     """Encode every text with a byte-level BPE vocabulary, decode it again, and give digests of both.
 
@@ -40,7 +34,7 @@ def encode_documents(spark: SparkSession, tables_dir: str, ranks_file: str | Non
 def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the quality rules to every document, with its source as host."""
     docs = read_table(spark, tables_dir, "documents")
-    measured = _stored(host_rules.measure(docs).select("doc_id", "source", "measures"), "measures")
+    measured = stored(host_rules.measure(docs).select("doc_id", "source", "measures"), "measures")
     judged = host_rules.judge(measured, host_rules.host_verdicts(measured))
     return judged.select("doc_id", "measures.*", "base_failed", "kept")
 
@@ -61,7 +55,7 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
 def shard_documents(spark: SparkSession, tables_dir: str, shards: int = 16) -> DataFrame:
     """Deal all documents to shards of nearly equal bytes, tokens and rows."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    assigned = sharding.assign(_stored(sharding.measure(docs).drop("text"), "sizes"), shards)
+    assigned = sharding.assign(stored(sharding.measure(docs).drop("text"), "sizes"), shards)
     return assigned.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                            F.lit(None).cast("int").alias("grown_shard"), "n_tokens")
 
@@ -73,3 +67,36 @@ def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language-model score of every text, learned from the six sevenths that are not held out."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return bloom_lm.score_texts(docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 7 == 2))
+
+
+def rate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every text by a model of labelled texts; a fifth of the documents is never learned from."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = line_crf.learn(docs.where(~held_out), read_table(spark, tables_dir, "labels").where(~held_out))
+    return line_crf.score(docs, model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove passages of 20 words and more that an earlier place of the corpus already has."""
+    kept = recompression.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents whose sets of two-word shingles agree in at least 80 percent."""
+    return lsh_forest.near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=2)
+
+
+def remove_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delete lines that repeat a run of lines of the corpus with 50 words or more."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return line_dedup.remove_lines(docs).select("doc_id", "n_lines", "n_removed", "text")
