@@ -149,12 +149,12 @@ def stratified_folds(df: DataFrame, label: str = "label", folds: int = 5, seed:
 
 
 def balanced_weights(df: DataFrame, label: str = "churn") -> DataFrame:
-    """Weight n / (classes x n_class) per row; classes weigh the same in total."""
+    """Weight n / (2 x n_class) per row; the two classes weigh the same in total."""
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("_nc"))
     # One row per class: the global window and the broadcast are bounded.
     everything = Window.partitionBy()
     w = counts.select(label, (F.sum("_nc").over(everything)
-                              / (F.count(F.lit(1)).over(everything) * F.col("_nc"))).alias("weight"))
+                              / (2 * F.col("_nc"))).alias("weight"))
     return df.join(F.broadcast(w), label)
 
 

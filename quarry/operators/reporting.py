@@ -9,11 +9,13 @@ class.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import zero_pad
+from quarry.session import checkpoint_root
 
 
 def observations_long(wide: DataFrame, id_cols: Sequence[str]) -> DataFrame:
@@ -100,24 +102,22 @@ def attach_codelist(obs: DataFrame, codes: DataFrame, width: int = 4,
     return padded.join(cl, "hazard_code", "left").select(*cols, "name", "parent")
 
 
-def ancestor_closure(codes: DataFrame, max_depth: int = 32) -> DataFrame:
-    """(code, ancestor, distance) for every strict ancestor in a parent list.
+def ancestor_closure(codes: DataFrame) -> DataFrame:
+    """(code, ancestor, distance) for every strict ancestor in a parent list of any depth.
 
-    Built by repeated self-joins, one per hierarchy level; a code list has
-    few levels and rows, and the loop stops when a level adds nothing.
+    Built by one self-join per hierarchy level until a level adds nothing.
+    Codes that are their own ancestors raise an error.
     """
-    edges = codes.where(F.col("parent").isNotNull()).select("code", F.col("parent").alias("ancestor"))
-    closure = edges.withColumn("distance", F.lit(1))
-    frontier = closure
-    for d in range(2, max_depth + 1):
-        nxt = (frontier.join(edges.select(F.col("code").alias("ancestor"),
-                                          F.col("ancestor").alias("_up")), "ancestor")
-               .select("code", F.col("_up").alias("ancestor"), F.lit(d).alias("distance")))
-        if nxt.isEmpty():
-            break
-        closure = closure.unionByName(nxt)
-        frontier = nxt
-    return closure
+    checkpoint_root(codes.sparkSession)
+    edges = codes.where(F.col("parent").isNotNull()).select("code", F.col("parent").alias("ancestor")).checkpoint()
+    up = edges.select(F.col("code").alias("ancestor"), F.col("ancestor").alias("_up"))
+    levels, most = [edges.withColumn("distance", F.lit(1))], edges.count()
+    while not levels[-1].isEmpty():
+        if len(levels) > most:
+            raise ValueError("the code list has a cycle")
+        levels.append(levels[-1].join(up, "ancestor").select(
+            "code", F.col("_up").alias("ancestor"), F.lit(len(levels) + 1).alias("distance")).checkpoint())
+    return reduce(DataFrame.unionByName, levels)
 
 
 def hierarchy_rollup(coded: DataFrame, codes: DataFrame) -> DataFrame:
