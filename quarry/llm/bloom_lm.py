@@ -68,16 +68,12 @@ class _Filter:
     def segment(keys: np.ndarray) -> np.ndarray:
         return (keys >> _U(55)).astype(np.int64)
 
-    def _places(self, keys: np.ndarray, level: int) -> Iterator[np.ndarray]:
+    def places(self, keys: np.ndarray, level: int) -> Iterator[np.ndarray]:
         h = wa.mix(keys + _U(level * 0x9E3779B97F4A7C15 % 2**64))
         step = (h >> _U(32)) | _U(1)
         for k in range(PROBES):
             yield ((h & _U(0xFFFFFFFF)) + _U(k) * step) % _U(self.size)
 
-    def add(self, keys: np.ndarray, level: int, first_word: np.ndarray) -> None:
-        for place in self._places(keys, level):
-            np.bitwise_or.at(self.bits, first_word + (place >> _U(6)).astype(np.int64), _U(1) << (place & _U(63)))
-
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """The stored level of each key, 0 for those that are not held."""
         out = np.zeros(len(keys), np.int64)
@@ -87,7 +83,7 @@ class _Filter:
             own = keys[left]
             base = self.segment(own) * (self.size // 64)
             held = np.ones(len(left), bool)
-            for place in self._places(own, level):
+            for place in self.places(own, level):
                 held &= (self.bits[base + (place >> _U(6)).astype(np.int64)] >> (place & _U(63))) & _U(1) == 1
             left = left[held]
             out[left] = level
@@ -108,17 +104,18 @@ def _build(counts: DataFrame, least: float) -> tuple[bytes, int]:
     words = int(entries * BITS_PER_ENTRY / SEGMENTS / 64) + 2
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segments: dict[int, _Filter] = {}
+        shape, size = _Filter(np.empty(0), words), words * 64
+        table, touched = np.zeros((SEGMENTS, size), bool), np.zeros(SEGMENTS, bool)  # only touched rows take up memory
         for batch in batches:
             keys, levels = batch.column(1).to_numpy().view(np.uint64), batch.column(2).to_numpy()
-            owner = _Filter.segment(keys)
-            for k in np.unique(owner).tolist():
-                part = segments.setdefault(k, _Filter(np.zeros(words, np.uint64), words))
-                own, top = keys[owner == k], levels[owner == k]
-                for level in range(1, int(top.max()) + 1):
-                    part.add(own[top >= level], level, np.zeros(int((top >= level).sum()), np.int64))
-        for k, part in segments.items():
-            yield pa.record_batch({"segment": pa.array([k], pa.int32()), "bits": pa.array([part.bits.tobytes()])})
+            touched[shape.segment(keys)] = True
+            for level in range(1, int(levels.max(initial=0)) + 1):
+                keys, levels = keys[levels >= level], levels[levels >= level]
+                for place in shape.places(keys, level):
+                    table[shape.segment(keys), place.astype(np.int64)] = True
+        for k in np.flatnonzero(touched).tolist():
+            packed = np.packbits(table[k], bitorder="little").tobytes()
+            yield pa.record_batch({"segment": pa.array([k], pa.int32()), "bits": pa.array([packed])})
 
     bits = np.zeros(SEGMENTS * words, np.uint64)
     for row in held.repartition("segment").mapInArrow(fill, "segment int, bits binary").toLocalIterator():
