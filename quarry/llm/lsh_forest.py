@@ -9,7 +9,7 @@ Links count only after both full sets of shingles have been compared.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm import wordarrays as wa
+from quarry.llm.bit_tables import bit_table, marked, segment
 from quarry.llm.components import components, stored
 
 TREES, DEPTH = 24, 8
@@ -25,6 +26,7 @@ LEAST_PREFIX = 4
 #: The first trees link most copies by their next neighbours, so that then only pairs
 #: of different groups are left to compare, in all trees and over a longer reach.
 FIRST_TREES, REACH = 4, 16
+MEMBER_BITS = 27
 
 _U = np.uint64
 _FACTORS = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, TREES * DEPTH, dtype=np.uint64) * _U(2) + _U(1)
@@ -102,6 +104,20 @@ def _neighbours(texts: DataFrame, trees: int, reach: int) -> DataFrame:
     return ordered.mapInArrow(pairs, "a long, b long").distinct()
 
 
+def _members(pairs: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps the rows of documents in any of the pairs, and few others, before they are shuffled."""
+    slot = F.shiftrightunsigned(F.xxhash64("doc"), 64 - MEMBER_BITS).cast("int")
+    docs = pairs.select(F.col("a").alias("doc")).union(pairs.select("b"))
+    table = pairs.sparkSession.sparkContext.broadcast(
+        bit_table(docs.select(slot.alias("slot")).distinct().repartition(segment("slot")), MEMBER_BITS))
+
+    @F.arrow_udf("boolean")
+    def listed(slots: pa.Array) -> pa.Array:
+        return pa.array(marked(table.value, slots.to_numpy()))
+
+    return lambda df: df.where(listed(slot))
+
+
 def _likely(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Pairs whose signatures agree about as often as those of similar sets, at five deviations less."""
     least = similarity - 5 * (similarity * (1 - similarity) / (TREES * DEPTH)) ** 0.5
@@ -159,10 +175,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
                     [hashes[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())})
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        pairs = stored(_likely(pairs, texts, similarity), "likely")
-        needed = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-        sets = stored(docs.join(needed, "doc", "left_semi").mapInArrow(sets_of, "doc long, set binary")
-                      .dropDuplicates(["doc"]), "sets")
+        pairs = stored(pairs, "neighbours")
+        pairs = stored(_likely(pairs, _members(pairs)(texts), similarity), "likely")
+        sets = stored(_members(pairs)(docs).mapInArrow(sets_of, "doc long, set binary").dropDuplicates(["doc"]), "sets")
         return stored(_confirmed(pairs, sets, similarity), "links")
 
     links = confirmed(_neighbours(texts.withColumn("component", F.col("doc")), FIRST_TREES, 1))
