@@ -17,16 +17,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm import wordarrays as wa
+from quarry.llm.bit_tables import bit_table, marked, segment
 
 #: Rounds after which an inner symbol of a 20-word passage still lies well within it.
 ROUNDS = 3
-#: Symbols are counted in 2**SLOT_BITS places, split into segments of 2**SEGMENT_BITS.  Where two
-#: symbols share a place they look frequent, which costs a comparison and changes no result.
-SLOT_BITS, SEGMENT_BITS = 29, 20
+#: Symbols are counted in 2**SLOT_BITS places.  Where two symbols share a place they look
+#: frequent, which costs a comparison and changes no result.
+SLOT_BITS = 29
 
 _U = np.uint64
 _FAR = 1 << 60
@@ -102,34 +103,17 @@ def _shared_slots(docs: DataFrame, size: int) -> bytes:
                                      return_counts=True)
                 yield pa.record_batch({"slot": slots.astype(np.int32), "n": np.minimum(n, 2).astype(np.int32)})
 
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segments: dict[int, np.ndarray] = {}
-        for batch in batches:
-            slots = batch.column(0).to_numpy()
-            for k in np.unique(slots >> SEGMENT_BITS).tolist():
-                part = segments.setdefault(k, np.zeros(1 << SEGMENT_BITS, bool))
-                part[slots[slots >> SEGMENT_BITS == k] & ((1 << SEGMENT_BITS) - 1)] = True
-        for k, part in segments.items():
-            yield pa.record_batch({"segment": pa.array([k], pa.int32()), "bits": pa.array([np.packbits(part).tobytes()])})
-
-    segment = F.shiftright("slot", SEGMENT_BITS)
-    shared = (docs.select("text").mapInArrow(count, "slot int, n int")
-              .repartition(segment.alias("segment")).groupBy(segment.alias("segment"), "slot")
-              .agg(F.sum("n").alias("n")).where(F.col("n") > 1).select("slot"))
-    bits = np.zeros(1 << SLOT_BITS >> 3, np.uint8)
-    width = 1 << SEGMENT_BITS >> 3
-    for row in shared.mapInArrow(fill, "segment int, bits binary").toLocalIterator():
-        bits[row.segment * width:(row.segment + 1) * width] |= np.frombuffer(row.bits, np.uint8)
-    return bits.tobytes()
-
-
-def _open_windows(words: wa.Words, shared: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    shared = (docs.select("text").mapInArrow(count, "slot int, n int").repartition(segment("slot"))
+              .groupBy(segment("slot"), "slot").agg(F.sum("n").alias("n")).where(F.col("n") > 1))
+    return bit_table(shared, SLOT_BITS)
+
+
+def _open_windows(words: wa.Words, shared: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash and first word of each window that no unique symbol proves to be new."""
     hashes, at = wa.window_hashes(words, size)
     found = symbols_of(words)
     useful = (found.size > 1) & (found.hi - found.lo <= size)
-    slots = _slots(found.names[useful])
-    once = (shared[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8)) & 1 == 0
+    once = ~marked(shared, _slots(found.names[useful]))
     lo, hi = found.lo[useful][once], found.hi[useful][once]
     change = np.zeros(len(words.hashes) + 2, np.int64)
     np.add.at(change, np.maximum(hi - size, 0), 1)
@@ -160,22 +144,33 @@ def remove_repeats(docs: DataFrame, size: int = 20, out: str = "kept_text") -> D
     docs = docs.select("doc_id", F.coalesce("doc_id", F.lit(-2**63)).alias("place"), "text")
     shared = spark.sparkContext.broadcast(_shared_slots(docs, size))
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.frombuffer(shared.value, np.uint8)
-        for batch in batches:
-            places = batch.column(0).to_numpy()
-            for texts in wa.chunks(batch.column(1)):
-                words = wa.words(texts)
-                hashes, at = _open_windows(words, bits, size)
-                text = words.text[at]
-                first = _first_in_text(hashes, text)
-                yield pa.record_batch({"hash": hashes[first].view(np.int64), "place": places[texts.lo:][text[first]],
-                                       "start": (at - words.first[text])[first].astype(np.int32)})
-
-    found = docs.select("place", "text").mapInArrow(windows, "hash long, place long, start int")
-    earliest = (found.groupBy("hash").agg(F.min("place").alias("earliest"), F.max("place").alias("latest"))
-                .where(F.col("earliest") < F.col("latest")).drop("latest"))
-    again = (found.join(earliest, "hash").where(F.col("place") > F.col("earliest"))
+    def windows(first_places: bool) -> DataFrame:
+        """Open windows of each batch of texts: where a hash is met first, or else all later places."""
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                places, parts = batch.column(0).to_numpy(), []
+                for texts in wa.chunks(batch.column(1)):
+                    words = wa.words(texts)
+                    hashes, at = _open_windows(words, shared.value, size)
+                    text = words.text[at]
+                    first = _first_in_text(hashes, text)
+                    parts.append((hashes[first], places[texts.lo:][text[first]],
+                                  (at - words.first[text])[first].astype(np.int32)))
+                hashes, place, start = (np.concatenate(x) for x in zip(*parts))
+                order = np.lexsort((place, hashes))
+                hashes, place, start = hashes[order], place[order], start[order]
+                heads = np.ones(len(hashes), bool)
+                heads[1:] = hashes[1:] != hashes[:-1]
+                later = place > place[np.flatnonzero(heads)[np.cumsum(heads) - 1]]
+                keep = ~later if first_places else later
+                yield pa.record_batch({"hash": hashes[keep].view(np.int64), "place": place[keep], "start": start[keep]})
+
+        return docs.select("place", "text").mapInArrow(find, "hash long, place long, start int")
+
+    # A passage that very many texts share has one row per batch here, not one per text.
+    so_far = Window.partitionBy("hash").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    later = windows(True).withColumn("earliest", F.min("place").over(so_far)).where(F.col("place") > F.col("earliest"))
+    again = (later.select("place", "start").unionByName(windows(False).select("place", "start"))
              .groupBy(F.col("place").alias("_place")).agg(F.collect_set("start").alias("starts")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
