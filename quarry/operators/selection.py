@@ -74,10 +74,28 @@ def shortlist_candidates(cands: DataFrame, quotas: dict[str, int] = QUOTAS) -> D
     return step.select(*cands.columns)
 
 
+def _all_placed(wanted: list[set]) -> bool:
+    """Whether every place can get a value of its own from its set (augmenting paths)."""
+    holder: dict = {}
+
+    def place(i: int, tried: set) -> bool:
+        for value in wanted[i] - tried:
+            if value in tried:
+                continue
+            tried.add(value)
+            if value not in holder or place(holder[value], tried):
+                holder[value] = i
+                return True
+        return False
+
+    return all(place(i, set()) for i in range(len(wanted)))
+
+
 def solve_lineup(rows: list[tuple], quotas: dict[str, int] = QUOTAS):
     """Exact branch and bound over candidate tuples (player_id, role, rating, nation, club).
 
-    Returns (total, picks) or (None, []) when no team exists.
+    Returns (total, picks) or (None, []) when no team exists.  A branch ends as
+    soon as its open places cannot all get different players, nations or clubs.
     """
     by_role = {r: sorted((x for x in rows if x[1] == r), key=lambda x: (-x[2], x[0]))
                for r in quotas}
@@ -103,6 +121,15 @@ def solve_lineup(rows: list[tuple], quotas: dict[str, int] = QUOTAS):
 
     best = [None, []]
     used_p, used_n, used_c = set(), set(), set()
+    # A missing nation or club is the player's own.
+    own = lambda value, row: ("player", row[0]) if value is None else value
+    options = {role: ({x[0] for x in c}, {own(x[3], x) for x in c}, {own(x[4], x) for x in c})
+               for role, c in by_role.items()}
+
+    def possible(i: int) -> bool:
+        return all(_all_placed([options[role][k] - used for role in slots[i:]])
+                   for k, used in enumerate((used_p, used_n, used_c)))
+
     chosen: list[tuple] = []
     start_at = {}
 
@@ -112,6 +139,8 @@ def solve_lineup(rows: list[tuple], quotas: dict[str, int] = QUOTAS):
         if i == len(slots):
             best[0], best[1] = total, list(chosen)
             return
+        if not possible(i):
+            return
         role = slots[i]
         lo = start_at.get((role, i), 0)
         cands = by_role[role]

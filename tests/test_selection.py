@@ -44,6 +44,14 @@ def test_random_instances_match_brute_force():
             assert sum(p[2] for p in picks) == got
 
 
+def test_too_few_nations_or_clubs_are_noticed_at_once():
+    rnd = random.Random(3)
+    for nations, clubs in ((10, 50), (50, 10)):
+        rows = [(60 * i + j, role, rnd.randint(1, 99), f"n{rnd.randrange(nations)}", f"c{rnd.randrange(clubs)}")
+                for i, role in enumerate(sel.QUOTAS) for j in range(60)]
+        assert sel.solve_lineup(rows) == (None, [])
+
+
 def test_shortlist_keeps_an_optimum(spark):
     rnd = random.Random(11)
     quotas = {"A": 1, "B": 2, "C": 1}
