@@ -1,11 +1,13 @@
 """A keyed table maintained by upserts from micro-batches.
 
-The table is an append-only set of batch folders ``_batch=<id>``; the current
-row of a key is its newest row, by batch id (for aggregate state) or by a
-version column (for replacing tables).  Writing a batch overwrites only its
-own folder, so replaying a batch after a failure is idempotent, and reading
-resolves keys with a partial aggregate (``max_by``) rather than a sort.
-:meth:`compact` folds everything into a single snapshot folder.
+The table is an append-only set of batch folders ``batches/_batch=<id>``; the
+current row of a key is its newest row, by batch id (for aggregate state) or by
+a version column (for replacing tables).  Writing a batch overwrites only its
+own folder, so replaying a batch after a failure is idempotent.
+:meth:`compact` writes the current rows to ``snapshots/_batch=<id>``, named for
+the last batch they include.  Readers take the newest snapshot and the batches
+after it.  Batch ids come from a stream's checkpoint, so a table belongs to one
+checkpoint once it has been compacted.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators.relational import latest_version
+from quarry.sources.files import read_if_present
 
 BATCH = "_batch"
 
@@ -29,18 +32,24 @@ class KeyedTable:
     def merge(self, rows: DataFrame, batch_id: int) -> None:
         """Upsert ``rows`` (one micro-batch) as batch ``batch_id``."""
         (rows.select(*[F.col(f.name) for f in self.schema.fields])
-         .write.mode("overwrite").parquet(f"{self.path}/{BATCH}={int(batch_id)}"))
+         .write.mode("overwrite").parquet(f"{self.path}/batches/{BATCH}={int(batch_id)}"))
 
-    def _log(self) -> DataFrame:
+    def _part(self, name: str) -> DataFrame:
         schema = T.StructType(self.schema.fields + [T.StructField(BATCH, T.LongType())])
-        try:
-            return self.spark.read.schema(schema).parquet(self.path)
-        except Exception:
-            return self.spark.createDataFrame([], schema)
+        found = read_if_present(self.spark, f"{self.path}/{name}", schema)
+        return self.spark.createDataFrame([], schema) if found is None else found
 
-    def read(self) -> DataFrame:
-        """Current table: one row per key, the newest by the ordering column."""
-        log = self._log()
+    def read(self, upto: int | None = None) -> DataFrame:
+        """Current table: one row per key, the newest by the ordering column.
+
+        With ``upto`` the table as of that batch, from snapshots before it.
+        """
+        snapshots, batches = self._part("snapshots"), self._part("batches")
+        if upto is not None:
+            snapshots, batches = snapshots.where(F.col(BATCH) < upto), batches.where(F.col(BATCH) <= upto)
+        last = snapshots.agg(F.max(BATCH)).first()[0]
+        log = batches if last is None else snapshots.where(F.col(BATCH) == last).unionByName(
+            batches.where(F.col(BATCH) > last))
         if self.order == BATCH:
             cur = latest_version(log, self.keys, BATCH)
         else:
@@ -48,14 +57,11 @@ class KeyedTable:
             cur = latest_version(ordered, self.keys, "_o").drop("_o")
         return cur.select(*[f.name for f in self.schema.fields])
 
-    def compact(self, batch_id: int) -> None:
-        """Rewrite the current rows as one snapshot folder at ``batch_id``.
-
-        ``batch_id`` must be greater than every batch folder already present;
-        older folders are then shadowed by the snapshot.
-        """
-        snapshot = self.read()
-        snapshot.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={int(batch_id)}")
+    def compact(self) -> None:
+        """Write the rows as of the newest batch as a snapshot, so that readers skip all batches up to it."""
+        newest = self._part("batches").agg(F.max(BATCH)).first()[0]
+        if newest is not None:
+            self.read(newest).write.mode("overwrite").parquet(f"{self.path}/snapshots/{BATCH}={newest}")
 
 
 def stream_path(path: str) -> str:

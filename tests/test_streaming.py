@@ -109,7 +109,11 @@ def test_keyed_table_replay_and_compaction(spark):
     table.merge(spark.createDataFrame([(1, 11)], schema), 1)   # a replayed batch
     want = {1: 11, 2: 20}
     assert {r.k: r.v for r in table.read().collect()} == want
-    table.compact(2)
-    assert {r.k: r.v for r in table.read().collect()} == want
-    table.merge(spark.createDataFrame([(2, 21)], schema), 3)
+    for _ in range(2):   # compacting again changes nothing
+        table.compact()
+        assert {r.k: r.v for r in table.read().collect()} == want
+    table.merge(spark.createDataFrame([(2, 21)], schema), 2)
     assert {r.k: r.v for r in table.read().collect()} == {1: 11, 2: 21}
+    table.compact()
+    table.merge(spark.createDataFrame([(1, 99), (3, 30)], schema), 3)
+    assert {r.k: r.v for r in table.read().collect()} == {1: 99, 2: 21, 3: 30}
