@@ -25,7 +25,8 @@ MIN_SHARE = 2.0 ** -26
 #: Words from this share on are sent to all workers with exact counts; 1 / share words at most.
 COMMON_SHARE = 2.0 ** -18
 SEGMENTS = 512
-BITS_PER_ENTRY = 10
+#: Bits for each entry there could be; real texts have a third of those at most.
+BITS_PER_ENTRY = 5
 PROBES = 4
 
 _U = np.uint64
@@ -90,24 +91,21 @@ class _Filter:
         return out
 
 
-def _build(counts: DataFrame, least: float) -> tuple[bytes, int]:
-    """The filter over (key, n) rows: keys that occur at least ``least`` times, by level."""
+def _build(counts: DataFrame, total: int, least: float) -> tuple[bytes, int]:
+    """The filter over (key, n) rows: keys that occur at least ``least`` times, by level.
+
+    ``total`` is the sum of all ``n``.  A key has at most n / ``least`` levels, so
+    the filter's size follows from ``total`` before anything is counted.
+    """
     spark = counts.sparkSession
+    words = int(total / least * BITS_PER_ENTRY / SEGMENTS / 64) + 2
     level = F.floor(F.log2(F.col("n") / least)).cast("int") + 1
-    path = scratch_path(spark, "ngrams")
-    # Rows of one segment meet in one task, so each task makes whole segments.
-    (counts.repartition(F.shiftrightunsigned("key", 55).alias("segment"))
-     .groupBy(F.shiftrightunsigned("key", 55).alias("segment"), "key").agg(F.sum("n").alias("n"))
-     .where(F.col("n") >= least).select("segment", "key", level.alias("level")).write.parquet(path))
-    held = spark.read.parquet(path)
-    entries = held.agg(F.sum("level")).first()[0] or 0
-    words = int(entries * BITS_PER_ENTRY / SEGMENTS / 64) + 2
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shape, size = _Filter(np.empty(0), words), words * 64
         table, touched = np.zeros((SEGMENTS, size), bool), np.zeros(SEGMENTS, bool)  # only touched rows take up memory
         for batch in batches:
-            keys, levels = batch.column(1).to_numpy().view(np.uint64), batch.column(2).to_numpy()
+            keys, levels = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
             touched[shape.segment(keys)] = True
             for level in range(1, int(levels.max(initial=0)) + 1):
                 keys, levels = keys[levels >= level], levels[levels >= level]
@@ -117,8 +115,14 @@ def _build(counts: DataFrame, least: float) -> tuple[bytes, int]:
             packed = np.packbits(table[k], bitorder="little").tobytes()
             yield pa.record_batch({"segment": pa.array([k], pa.int32()), "bits": pa.array([packed])})
 
+    path = scratch_path(spark, "filter")
+    # Rows of one segment meet in one task, so each task makes whole segments.
+    (counts.repartition(F.shiftrightunsigned("key", 55).alias("segment"))
+     .groupBy(F.shiftrightunsigned("key", 55).alias("segment"), "key").agg(F.sum("n").alias("n"))
+     .where(F.col("n") >= least).select("key", level.alias("level"))
+     .mapInArrow(fill, "segment int, bits binary").write.parquet(path))
     bits = np.zeros(SEGMENTS * words, np.uint64)
-    for row in held.repartition("segment").mapInArrow(fill, "segment int, bits binary").toLocalIterator():
+    for row in spark.read.parquet(path).toLocalIterator():
         bits[row.segment * words:(row.segment + 1) * words] |= np.frombuffer(row.bits, np.uint64)
     return bits.tobytes(), words
 
@@ -144,7 +148,7 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", weight: float = 4.0
     least = max(1.0, total * MIN_SHARE)
     ngrams = _counted(learned, lambda texts: _bigrams(*_tokens(texts)[:2])).unionByName(
         words.select("key", F.col("n")))
-    bits = spark.sparkContext.broadcast(_build(ngrams, least))
+    bits = spark.sparkContext.broadcast(_build(ngrams, 2 * total, least))
     common = words.where(F.col("n") > total * COMMON_SHARE).orderBy("key").toPandas()
     common = spark.sparkContext.broadcast((common["key"].to_numpy(np.int64), common["n"].to_numpy(np.int64)))
 
