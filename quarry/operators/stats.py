@@ -81,15 +81,19 @@ def beta_prob_sums(df: DataFrame, key: str, at: str, bt: str, ac: str, bc: str,
     params = df.select(key, *[col_of(c).cast("long").alias(c) for c in (at, bt, ac, bc)])
     valid = params.where(F.col(at).isNotNull() & F.col(bt).isNotNull()
                          & F.col(ac).isNotNull() & F.col(bc).isNotNull() & (F.col(at) > 0))
+    b_t, a_c, b_c = (F.col(c).cast("double") for c in (bt, ac, bc))
+    # What all terms of a key have in common is computed once per key.
+    valid = valid.withColumn("_common", log_gamma(b_c + b_t) - log_gamma(b_t) - log_beta(a_c, b_c))
     n_chunks = ((F.col(at) + F.lit(chunk - 1)) / F.lit(chunk)).cast("long")
     chunks = valid.select("*", F.explode(F.sequence(F.lit(0).cast("long"), n_chunks - 1)).alias("_c"))
-    # Spread the chunk rows over tasks before the inner explode.
-    chunks = chunks.repartition(F.col(key), F.col("_c"))
+    # Spread the chunk rows over tasks before the inner explode.  Adaptive execution
+    # merges such small rows into one task unless the number of partitions is stated.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = chunks.repartition(tasks, F.col(key), F.col("_c"))
     lo = F.col("_c") * F.lit(chunk)
     hi = F.least(lo + F.lit(chunk - 1), F.col(at) - 1)
     terms = chunks.select("*", F.explode(F.sequence(lo, hi)).alias("_i"))
     i = F.col("_i").cast("double")
-    a_t, b_t, a_c, b_c = (F.col(c).cast("double") for c in (at, bt, ac, bc))
-    log_term = (log_beta(a_c + i, b_c + b_t) - F.log(b_t + i)
-                - log_beta(F.lit(1.0) + i, b_t) - log_beta(a_c, b_c))
+    log_term = (F.col("_common") + log_gamma(a_c + i) - log_gamma(a_c + b_c + b_t + i)
+                + log_gamma(b_t + i) - log_gamma(i + F.lit(1.0)))
     return terms.groupBy(key).agg(F.sum(F.exp(log_term)).alias(out))
