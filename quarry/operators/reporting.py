@@ -124,7 +124,9 @@ def hierarchy_rollup(coded: DataFrame, codes: DataFrame) -> DataFrame:
     """Yearly totals of every strict ancestor class, never a row's own code."""
     closure = ancestor_closure(codes)
     names = codes.select(F.col("code").alias("ancestor"), "name")
-    rolled = (coded.join(closure, coded["hazard_code"] == closure["code"])
+    # Few sums per year and code are left to meet the ancestors.
+    sums = coded.groupBy("TIME_PERIOD", "hazard_code").agg(F.sum("OBS_VALUE").alias("OBS_VALUE"))
+    rolled = (sums.join(closure, F.col("hazard_code") == F.col("code"))
               .groupBy("TIME_PERIOD", "ancestor")
               .agg(F.coalesce(F.sum("OBS_VALUE"), F.lit(0.0)).alias("OBS_VALUE")))
     return (rolled.join(names, "ancestor", "left")
