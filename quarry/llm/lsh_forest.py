@@ -4,12 +4,15 @@ Every text has one signature per tree.  Sorting a tree's signatures brings
 texts together that agree on a long first part, so each text is compared with
 its neighbours in every order.  How much they have to agree on is not fixed:
 in a crowded region the neighbours are those with the longest common part.
+Texts with more company than their neighbours are also joined by their rarest
+shingles, which finds every pair of them that is similar enough.
 Links count only after both full sets of shingles have been compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +30,8 @@ LEAST_PREFIX = 4
 #: of different groups are left to compare, in all trees and over a longer reach.
 FIRST_TREES, REACH = 4, 16
 MEMBER_BITS = 27
+#: Shingles are ranked by how many of these numbers of texts they exceed.
+RANKS, RANK_BITS = (1, 8, 64, 512), 25
 
 _U = np.uint64
 _FACTORS = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, TREES * DEPTH, dtype=np.uint64) * _U(2) + _U(1)
@@ -78,8 +83,12 @@ def _profiles(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc", "text").mapInArrow(profile, "doc long, n long, s1 long, s2 long, signature binary")
 
 
-def _neighbours(texts: DataFrame, trees: int, reach: int) -> DataFrame:
-    """Pairs ``a`` < ``b`` of different groups that are at most ``reach`` places apart in the order of a tree."""
+def _neighbours(texts: DataFrame, trees: int, reach: int, crowds: bool = False) -> DataFrame:
+    """Pairs ``a`` < ``b`` of different groups that are at most ``reach`` places apart in the order of a tree.
+
+    With ``crowds``, a text that shares the first part of a signature with texts
+    out of reach is also paired with itself.
+    """
     width = 4 * DEPTH
     keys = texts.select("doc", "component", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(trees - 1)),
@@ -98,14 +107,22 @@ def _neighbours(texts: DataFrame, trees: int, reach: int) -> DataFrame:
                 near = (tree[left] == tree[right]) & (key[left] == key[right]).all(axis=1) & (group[left] != group[right])
                 left, right = doc[left[near]], doc[right[near]]
                 yield pa.record_batch({"a": np.minimum(left, right), "b": np.maximum(left, right)})
-            before = [x[-reach:] for x in rows]
+            if crowds and len(doc):
+                run = np.cumsum(np.append(False, (tree[1:] != tree[:-1]) | (key[1:] != key[:-1]).any(axis=1)))
+                crowd = doc[np.bincount(run)[run] > reach + 1]
+                yield pa.record_batch({"a": crowd, "b": crowd})
+            before = [x[-reach - 1:] for x in rows]
 
     ordered = keys.repartitionByRange("tree", "key", "doc").sortWithinPartitions("tree", "key", "doc")
     return ordered.mapInArrow(pairs, "a long, b long").distinct()
 
 
-def _members(pairs: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A filter that keeps the rows of documents in any of the pairs, and few others, before they are shuffled."""
+@contextmanager
+def _members(pairs: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A filter that keeps the rows of documents in any of the pairs, and few others, before they are shuffled.
+
+    What it filters has to be stored within the context, which frees the workers' copies of the table.
+    """
     slot = F.shiftrightunsigned(F.xxhash64("doc"), 64 - MEMBER_BITS).cast("int")
     docs = pairs.select(F.col("a").alias("doc")).union(pairs.select("b"))
     table = pairs.sparkSession.sparkContext.broadcast(
@@ -115,7 +132,8 @@ def _members(pairs: DataFrame) -> Callable[[DataFrame], DataFrame]:
     def listed(slots: pa.Array) -> pa.Array:
         return pa.array(marked(table.value, slots.to_numpy()))
 
-    return lambda df: df.where(listed(slot))
+    yield lambda df: df.where(listed(slot))
+    table.destroy()
 
 
 def _likely(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -148,6 +166,53 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFram
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "sa", "sb").mapInArrow(compare, "a long, b long")
 
 
+def _crowd_pairs(sets: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of different groups that can be similar enough, from rows of ``doc``, ``component`` and ``set``.
+
+    Similar sets share one of their first shingles in any common order.  With the
+    rarest first, how far back the first shared one stands bounds what two sets
+    have in common, so sets are matched by size and place before they are paired.
+    """
+    percent = round(100 * similarity)
+    slots = lambda hashes: (hashes >> _U(64 - RANK_BITS)).astype(np.int32)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, n = np.unique(slots(np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint64)), return_counts=True)
+            yield pa.record_batch({"slot": found, "n": n})
+
+    counts = stored(sets.select("set").mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+                    .where(F.col("n") > RANKS[0]), "ranks")
+    tables = sets.sparkSession.sparkContext.broadcast([
+        bit_table(counts.where(F.col("n") > n).repartition(segment("slot")), RANK_BITS) for n in RANKS])
+
+    def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, component, hashes in zip(*(batch.column(k).to_pylist() for k in range(3))):
+                hashes = np.frombuffer(hashes, np.uint64)
+                rank = sum(marked(table, slots(hashes)).astype(np.int8) for table in tables.value)
+                order = np.argsort(rank, kind="stable")[:len(hashes) + 1 + -percent * len(hashes) // 100]
+                place = np.flatnonzero(rank[order])  # the others are in no second set
+                same = lambda x: np.full(len(place), x, np.int64)
+                yield pa.record_batch({"shingle": hashes[order[place]].view(np.int64), "n": same(len(hashes)), "place": place,
+                                       "doc": same(doc), "component": same(component)})
+
+    kind = ["shingle", "n", "place"]
+    entries = stored(sets.select("doc", "component", "set").mapInArrow(
+        first_shingles, "shingle long, n long, place long, doc long, component long"), "shingles")
+    tables.destroy()
+    kinds = stored(entries.groupBy(*kind).agg(F.min("component").alias("lo"), F.max("component").alias("hi")), "kinds")
+    x, y = (kinds.select("shingle", *(F.col(c).alias(c + side) for c in ("n", "place", "lo", "hi"))) for side in "xy")
+    matched = x.join(y, "shingle").where(
+        "(nx < ny or nx = ny and placex <= placey) and least(lox, loy) < greatest(hix, hiy)"
+        f" and {100 + percent} * least(nx - placex, ny - placey) >= {percent} * (nx + ny)")
+    a, b = (entries.select("shingle", F.col("n").alias("n" + side), F.col("place").alias("place" + side),
+                           F.col("doc").alias("doc" + side), F.col("component").alias("of" + side)) for side in "xy")
+    return (matched.select("shingle", "nx", "placex", "ny", "placey").join(a, ["shingle", "nx", "placex"])
+            .join(b, ["shingle", "ny", "placey"]).where("ofx <> ofy")
+            .select(F.least("docx", "docy").alias("a"), F.greatest("docx", "docy").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """Groups of texts that are linked by the similarity of their sets of shingles.
 
@@ -174,16 +239,28 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
                 yield pa.record_batch({"doc": batch.column(0).slice(part.lo, part.hi - part.lo), "set": pa.array(
                     [hashes[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())})
 
+    def sets_in(pairs: DataFrame) -> DataFrame:
+        with _members(pairs) as members:
+            return stored(members(docs).mapInArrow(sets_of, "doc long, set binary").dropDuplicates(["doc"]), "sets")
+
     def confirmed(pairs: DataFrame) -> DataFrame:
-        pairs = stored(pairs, "neighbours")
-        pairs = stored(_likely(pairs, _members(pairs)(texts), similarity), "likely")
-        sets = stored(_members(pairs)(docs).mapInArrow(sets_of, "doc long, set binary").dropDuplicates(["doc"]), "sets")
-        return stored(_confirmed(pairs, sets, similarity), "links")
-
-    links = confirmed(_neighbours(texts.withColumn("component", F.col("doc")), FIRST_TREES, 1))
-    grouped = texts.join(components(links), F.col("doc") == F.col("node"), "left").select(
-        "doc", "signature", F.coalesce("component", "doc").alias("component"))
-    groups = components(links.unionByName(confirmed(_neighbours(grouped, TREES, REACH))))
+        with _members(pairs) as members:
+            pairs = stored(_likely(pairs, members(texts), similarity), "likely")
+        return stored(_confirmed(pairs, sets_in(pairs), similarity), "links")
+
+    def grouped(groups: DataFrame) -> DataFrame:
+        return texts.join(groups, F.col("doc") == F.col("node"), "left").select(
+            "doc", "signature", F.coalesce("component", "doc").alias("component"))
+
+    links = confirmed(stored(_neighbours(texts.withColumn("component", F.col("doc")), FIRST_TREES, 1), "neighbours"))
+    near = stored(_neighbours(grouped(components(links)), TREES, REACH, crowds=True), "neighbours")
+    links = links.unionByName(confirmed(near.where("a <> b")))
+    groups = components(links)
+    crowd = near.where("a = b")
+    if not crowd.isEmpty():
+        members = grouped(groups).join(crowd.select(F.col("a").alias("doc")), "doc").select("doc", "component")
+        sets = stored(members.join(sets_in(crowd), "doc"), "crowd")
+        groups = components(links.unionByName(_confirmed(_crowd_pairs(sets, similarity), sets, similarity)))
 
     named = (texts.join(groups, F.col("doc") == F.col("node"), "left")
              .select("s1", "s2", "n", F.coalesce("component", "doc").alias("component")))

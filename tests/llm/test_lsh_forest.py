@@ -38,6 +38,13 @@ def test_groups(spark):
         assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == plain(rows, size)
 
 
+def test_template_and_its_pages(spark):
+    template = [f"t{k}" for k in range(84)]
+    rows = [(i, " ".join(template + [f"p{i}.{k}" for k in range(15 if i else 0)]), None, "x") for i in range(1001)]
+    got = lsh_forest.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert len(got) == 1001 and {r.component_id for r in got} == {0}
+
+
 def test_repeated_and_empty_rows(spark):
     docs = spark.createDataFrame([(None, "a b", None, None), (4, "a b", None, None), (4, "a b", None, None)], SCHEMA)
     got = sorted(((r.doc_id or 0, r.component_id, r.kept) for r in lsh_forest.near_duplicates(docs).collect()))
