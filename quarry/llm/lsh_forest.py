@@ -87,7 +87,8 @@ def _neighbours(texts: DataFrame, trees: int, reach: int, crowds: bool = False)
     """Pairs ``a`` < ``b`` of different groups that are at most ``reach`` places apart in the order of a tree.
 
     With ``crowds``, a text that shares the first part of a signature with texts
-    out of reach is also paired with itself.
+    out of reach, or may share it with texts in another partition, is also paired
+    with itself.
     """
     width = 4 * DEPTH
     keys = texts.select("doc", "component", F.posexplode(F.transform(
@@ -95,7 +96,7 @@ def _neighbours(texts: DataFrame, trees: int, reach: int, crowds: bool = False)
         lambda t: F.substr(F.col("signature"), t * width + 1, F.lit(width)))).alias("tree", "key"))
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = None
+        before, opening = None, True
         for batch in batches:
             key = np.frombuffer(b"".join(x[:4 * LEAST_PREFIX] for x in batch.column(3).to_pylist()), np.uint8)
             rows = [*(batch.column(k).to_numpy() for k in range(3)), key.reshape(batch.num_rows, -1)]
@@ -109,9 +110,14 @@ def _neighbours(texts: DataFrame, trees: int, reach: int, crowds: bool = False)
                 yield pa.record_batch({"a": np.minimum(left, right), "b": np.maximum(left, right)})
             if crowds and len(doc):
                 run = np.cumsum(np.append(False, (tree[1:] != tree[:-1]) | (key[1:] != key[:-1]).any(axis=1)))
-                crowd = doc[np.bincount(run)[run] > reach + 1]
+                crowd = doc[(np.bincount(run)[run] > reach + 1) | (opening & (run == 0))]
                 yield pa.record_batch({"a": crowd, "b": crowd})
+            opening &= len(doc) <= reach + 1
             before = [x[-reach - 1:] for x in rows]
+        if crowds and before is not None and len(before[0]):
+            doc, _, tree, key = before
+            crowd = doc[(tree == tree[-1]) & (key == key[-1]).all(axis=1)]
+            yield pa.record_batch({"a": crowd, "b": crowd})
 
     ordered = keys.repartitionByRange("tree", "key", "doc").sortWithinPartitions("tree", "key", "doc")
     return ordered.mapInArrow(pairs, "a long, b long").distinct()

@@ -45,6 +45,20 @@ def test_template_and_its_pages(spark):
     assert len(got) == 1001 and {r.component_id for r in got} == {0}
 
 
+def test_neighbours_in_different_partitions(spark):
+    few = {"spark.sql.shuffle.partitions": "48", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    usual = {name: spark.conf.get(name) for name in few}
+    words = [f"w{k}" for k in range(100)]
+    docs = spark.createDataFrame([(1, " ".join(words), None, "x"), (2, " ".join(words[3:]), None, "x")], SCHEMA)
+    try:
+        for name, value in few.items():
+            spark.conf.set(name, value)
+        assert {r.component_id for r in lsh_forest.near_duplicates(docs).collect()} == {1}
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(name, value)
+
+
 def test_repeated_and_empty_rows(spark):
     docs = spark.createDataFrame([(None, "a b", None, None), (4, "a b", None, None), (4, "a b", None, None)], SCHEMA)
     got = sorted(((r.doc_id or 0, r.component_id, r.kept) for r in lsh_forest.near_duplicates(docs).collect()))
