@@ -2,14 +2,16 @@
 
 A count is stored as its order of magnitude: an n-gram of level 3 is in the
 filter as (n-gram, 1), (n-gram, 2) and (n-gram, 3).  Asking for one level after
-the other until one is missing gives the level back.  Only n-grams that make up
-at least ``MIN_SHARE`` of the corpus are held, and there can be no more than
+the other until one is missing gives the level back.  The filter holds n-grams
+from about ``MIN_SHARE`` of the corpus on, and there can be no more than
 1 / ``MIN_SHARE`` of those per order, so the filter that all workers get stays
-below a fixed size however large the corpus is.
+below a fixed size however large the corpus is.  Rarer n-grams stay in a table,
+which is joined with the places in the texts that the filter leaves open.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -18,9 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm import wordarrays as wa
+from quarry.llm.components import stored
 from quarry.session import scratch_path
 
-#: An n-gram is held from this share of all tokens on.
+#: The filter holds an n-gram from this share of all tokens on, rounded up to a power of two.
 MIN_SHARE = 2.0 ** -26
 #: Words from this share on are sent to all workers with exact counts; 1 / share words at most.
 COMMON_SHARE = 2.0 ** -18
@@ -127,6 +130,24 @@ def _build(counts: DataFrame, total: int, least: float) -> tuple[bytes, int]:
     return bits.tobytes(), words
 
 
+def _looked_up(scored: DataFrame, rare: DataFrame, weight: float, room: int) -> DataFrame:
+    """Per ``row``, the log10 probability of the tokens in ``open``, with the counts missing there taken from ``rare``."""
+    terms = scored.select("row", F.explode("open").alias("t")).groupBy("row", "t").agg(F.count("*").alias("times")).select(
+        "row", "t.*", "times")
+    asked = terms.select("row", "pair", F.explode(F.array(*(
+        F.struct(F.lit(name).alias("name"), F.when(F.col(f"n_{name}") == 0, F.col(name)).alias("key"))
+        for name in ("pair", "context", "alone")))).alias("ask")).select("row", "pair", "ask.*").where("key is not null")
+    # The middle of a count's order of magnitude, as the filter gives it.
+    count = F.when(F.col("n") == 1, 1.0).otherwise(F.pow(F.lit(2.0), F.floor(F.log2("n")) + 0.5))
+    answers = asked.join(rare, "key").groupBy("row", "pair").agg(*(
+        F.max(F.when(F.col("name") == name, count)).alias(f"more_{name}") for name in ("pair", "context", "alone")))
+    pair, context, alone = (F.when(F.col(f"n_{name}") > 0, F.col(f"n_{name}")).otherwise(F.coalesce(f"more_{name}", F.lit(0.0)))
+                            for name in ("pair", "context", "alone"))
+    chance = (F.least(pair, context) + weight * (alone + 1) / room) / (context + weight)
+    return terms.join(answers, ["row", "pair"], "left").groupBy("row").agg(
+        F.sum(F.col("times") * F.log10(F.least(chance, F.lit(1.0)))).alias("more_score"))
+
+
 def score_texts(docs: DataFrame, held_out: str = "held_out", weight: float = 4.0) -> DataFrame:
     """Score every text with a model of the texts that are not held out.
 
@@ -145,9 +166,13 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", weight: float = 4.0
     words = spark.read.parquet(path)
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     room = total + distinct + 1
-    least = max(1.0, total * MIN_SHARE)
+    least = 2.0 ** math.ceil(math.log2(max(1.0, total * MIN_SHARE)))
     ngrams = _counted(learned, lambda texts: _bigrams(*_tokens(texts)[:2])).unionByName(
         words.select("key", F.col("n")))
+    if least > 1:
+        ngrams = stored(ngrams.groupBy("key").agg(F.sum("n").alias("n")), "ngrams")
+        rare_ngrams = ngrams.where(F.col("n") < least)
+        ngrams = ngrams.where(F.col("n") >= least)
     bits = spark.sparkContext.broadcast(_build(ngrams, 2 * total, least))
     common = words.where(F.col("n") > total * COMMON_SHARE).orderBy("key").toPandas()
     common = spark.sparkContext.broadcast((common["key"].to_numpy(np.int64), common["n"].to_numpy(np.int64)))
@@ -167,8 +192,16 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", weight: float = 4.0
                 context = np.roll(alone, 1)
                 # As many texts begin as end.
                 context[first[:-1]] = count_of[filled.levels(np.array([_END]))[0]]
-                pair = np.minimum(count_of[filled.levels(_bigrams(tokens, before))], context)
-                chance = (pair + weight * (alone + 1) / room) / (context + weight)
+                bigrams = _bigrams(tokens, before)
+                pair = count_of[filled.levels(bigrams)]
+                chance = (np.minimum(pair, context) + weight * (alone + 1) / room) / (context + weight)
+                left = (np.minimum(np.minimum(pair, context), alone) == 0) & (least > 1)
+                chance[left] = 1
+                before[first[:-1]] = _END
+                places = pa.StructArray.from_arrays(
+                    [pa.array(x[left].view(np.int64)) for x in (bigrams, before, tokens)]
+                    + [pa.array(x[left]) for x in (pair, context, alone)],
+                    ["pair", "context", "alone", "n_pair", "n_context", "n_alone"])
                 at = np.searchsorted(keys, own)
                 at[at == len(keys)] = 0
                 exact = keys[at] == own if len(keys) else np.zeros(len(own), bool)
@@ -181,21 +214,28 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", weight: float = 4.0
                     "doc_id": part.column("doc_id"), "held_out": part.column("held_out"),
                     "n_tokens": np.diff(first), "n_known": per_text(exact.astype(np.int64)),
                     "base_score": per_text(base), "score": per_text(np.log10(np.minimum(chance, 1))),
-                    "rare": pa.ListArray.from_arrays(pa.array(ends), pa.array(rare))})
+                    "rare": pa.ListArray.from_arrays(pa.array(ends), pa.array(rare)),
+                    "open": pa.ListArray.from_arrays(pa.array(wa.running(left)[first].astype(np.int32)), places)})
 
     path = scratch_path(spark, "scores")
     (docs.select("doc_id", "text", F.coalesce(F.col(held_out), F.lit(False)).alias("held_out"))
      .mapInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, "
-                        "score double, rare array<long>")
+                        "score double, rare array<long>, open array<struct<pair: long, context: long, alone: long, "
+                        "n_pair: double, n_context: double, n_alone: double>>")
      .withColumn("row", F.monotonically_increasing_id()).write.parquet(path))
     scored = spark.read.parquet(path)
+    full_score = F.col("score")
     # The remaining words are each too rare to fill a task.
     known = (scored.select("row", F.explode("rare").alias("key")).groupBy("row", "key").agg(F.count("*").alias("times"))
              .join(words, "key", "left")
              .groupBy("row").agg(
                  F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("more_known"),
                  F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(room))).alias("more_base")))
+    if least > 1:
+        known = known.join(_looked_up(scored, rare_ngrams, weight, room), "row", "full")
+        full_score += F.coalesce("more_score", F.lit(0.0))
     return scored.join(known, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"), "score")
+        (F.col("base_score") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"),
+        full_score.alias("score"))

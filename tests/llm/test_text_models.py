@@ -51,3 +51,23 @@ def test_language_model(spark, monkeypatch, common):
     unseen = [r for r in got if r.held_out and r.doc_id < 1000]
     assert sum(r.score for r in unseen) > 0.8 * sum(r.base_score for r in unseen)
     assert bloom_lm.score_texts(docs.limit(0)).count() == 0
+
+
+def test_rare_ngrams_count_in_large_corpora(spark, monkeypatch):
+    monkeypatch.setattr(bloom_lm, "MIN_SHARE", 2.0 ** -8)
+    pick = random.Random(4)
+    rows = [(i, sentence(pick) + f" rare{i // 2} word{i // 3}", i % 5 == 2) for i in range(300)] + [(900, None, True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    tokens = lambda text: (text or "").lower().split() + [None]
+    pairs = lambda text: list(zip([None] + tokens(text), tokens(text)))
+    words, bigrams = (Counter(x for _, text, out in rows if not out for x in of(text)) for of in (tokens, pairs))
+    room = sum(words.values()) + len(words) + 1
+    middle = lambda n: n if n < 2 else 2 ** (n.bit_length() - 0.5)
+
+    def score(text):
+        return sum(math.log10(min(1, (min(middle(bigrams[a, b]), middle(words[a])) + 4 * (middle(words[b]) + 1) / room)
+                                  / (middle(words[a]) + 4))) for a, b in pairs(text))
+
+    got = {r.doc_id: r.score for r in bloom_lm.score_texts(docs).collect()}
+    # The filter takes a few n-grams for others.
+    assert len(got) == len(rows) and sum(abs(got[i] - score(text)) < 1e-6 for i, text, _ in rows) > 0.95 * len(rows)
