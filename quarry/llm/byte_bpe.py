@@ -69,19 +69,22 @@ def read_vocabulary(path: str) -> str:
     return vocabulary_of(read_ranks(path))
 
 
-@functools.lru_cache(1)
-def _load(stored: str):
+@functools.lru_cache(2)
+def load(stored: str, special: bool = True):
+    """The tokenizer; with ``special`` off, strings of special tokens are ordinary text."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core already
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_str(stored)
+    tokenizer = Tokenizer.from_str(stored)
+    tokenizer.encode_special_tokens = not special
+    return tokenizer
 
 
 @functools.lru_cache(1)
-def _token_bytes(stored: str) -> tuple[np.ndarray, np.ndarray]:
+def token_bytes(stored: str) -> tuple[np.ndarray, np.ndarray]:
     """All tokens' bytes in order of id, and where each one starts."""
     byte_of = {c: b for b, c in enumerate(byte_characters())}
-    vocabulary = _load(stored).get_vocab()
+    vocabulary = load(stored).get_vocab()
     spelled = [b""] * (max(vocabulary.values(), default=-1) + 1)
     for token, i in vocabulary.items():
         spelled[i] = bytes(byte_of[c] for c in token)
@@ -94,7 +97,7 @@ def decode(ids: np.ndarray, stored: str) -> bytes:
     A run may begin or end inside a character; joining the bytes of
     neighbouring runs restores it.
     """
-    data, starts = _token_bytes(stored)
+    data, starts = token_bytes(stored)
     ids = ids.astype(np.int64)
     sizes = starts[ids + 1] - starts[ids]
     ends = np.cumsum(sizes)
@@ -106,44 +109,48 @@ def decode(ids: np.ndarray, stored: str) -> bytes:
 #: surrounds it, so the parts between such blanks can be encoded on their own.
 _CUT = re.compile(r" (?=\S)")
 _OTHER_BLANK = re.compile(r" (?!\S)")
-_KNOWN_PARTS = 600_000
+_KNOWN_BYTES = 24 << 20
+_ENTRY_BYTES = 200
+
 
+class Encoder:
+    """Encodes texts part by part, remembering the parts that follow a blank.
 
-class _Encoder:
-    """Encodes texts part by part, remembering the parts that follow a blank."""
+    One encoder serves one task and holds about ``_KNOWN_BYTES``; beyond that
+    it forgets every part that the latest texts did not have.
+    """
 
-    def __init__(self, stored: str):
-        self.stored, self.known = stored, {}
+    def __init__(self, stored: str, special: bool = True):
+        self.stored, self.tokenizer = stored, load(stored, special)
+        self.known: dict[str, bytes] = {}
+        self.held = 0
 
     def _learn(self, parts: list[str]) -> None:
         """Encode new parts in one go and tell them apart by their sizes in bytes."""
-        ids = np.array(_load(self.stored).encode_batch_fast(
+        ids = np.array(self.tokenizer.encode_batch_fast(
             ["".join(" " + part for part in parts)], add_special_tokens=False)[0].ids, "<u4")
-        starts = _token_bytes(self.stored)[1]
+        starts = token_bytes(self.stored)[1]
         passed = np.cumsum((starts[1:] - starts[:-1])[ids])
         ends = 4 * (np.searchsorted(passed, np.cumsum([len(part.encode()) + 1 for part in parts])) + 1)
         packed = ids.tobytes()
         self.known.update(zip(parts, (packed[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist()))))
+        self.held += len(packed) + sum(map(len, parts)) + _ENTRY_BYTES * len(parts)
 
     def __call__(self, texts: list[str]) -> list[bytes]:
+        """Per text, its ids as little-endian unsigned 32-bit integers."""
         split = [_CUT.split(text) if _OTHER_BLANK.search(text) else text.split(" ") for text in texts]
-        heads = _load(self.stored).encode_batch_fast([parts.pop(0) for parts in split], add_special_tokens=False)
+        heads = self.tokenizer.encode_batch_fast([parts.pop(0) for parts in split], add_special_tokens=False)
         used = set().union(*split)
-        new = used.difference(self.known)
-        if len(self.known) + len(new) > _KNOWN_PARTS:
-            self.known.clear()
-            new = used
+        new = list(used.difference(self.known))
+        if self.held > _KNOWN_BYTES:
+            self.known = {part: self.known[part] for part in used if part in self.known}
+            self.held = sum(len(part) + len(ids) for part, ids in self.known.items()) + _ENTRY_BYTES * len(self.known)
         if new:
-            self._learn(list(new))
+            self._learn(new)
         return [np.array(head.ids, "<u4").tobytes() + b"".join(map(self.known.__getitem__, parts))
                 for head, parts in zip(heads, split)]
 
 
-@functools.lru_cache(1)
-def _encoder(stored: str) -> _Encoder:
-    return _Encoder(stored)
-
-
 def encode_text(docs: DataFrame, vocabulary: str, text: str = "text", out: str = "tokens",
                 offsets: bool = False) -> DataFrame:
     """Add a struct ``out`` with ``ids``, the whole text as little-endian unsigned 32-bit token ids.
@@ -159,16 +166,17 @@ def encode_text(docs: DataFrame, vocabulary: str, text: str = "text", out: str =
 
     @F.arrow_udf("struct<ids: binary" + ", starts: array<int>, ends: array<int>" * offsets + ">")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(stored.value)
         for column in batches:
             ids, spans = [], []
             for part in wa.chunks(column, size=wa.CHUNK_BYTES // 2):
                 texts = [x or "" for x in column[part.lo:part.hi].to_pylist()]
                 if offsets:
-                    found = _load(stored.value).encode_batch(texts, add_special_tokens=False)
+                    found = load(stored.value).encode_batch(texts, add_special_tokens=False)
                     ids += [np.array(x.ids, "<u4").tobytes() for x in found]
                     spans += [x.offsets for x in found]
                 else:
-                    ids += _encoder(stored.value)(texts)
+                    ids += encoder(texts)
             arrays = [pa.array(ids, pa.binary())]
             arrays += [pa.array([[s[k] for s in x] for x in spans], pa.list_(pa.int32()))
                        for k in range(2) if offsets]
