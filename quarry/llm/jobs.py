@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import (bloom_lm, byte_bpe, chat_trees, decontamination, host_rules, line_crf, line_dedup, lsh_forest,
-                        recompression, sharding)
+                        merkle, recompression, sharding, token_counts)
 from quarry.llm.components import stored
 from quarry.sources.tables import read_table
 
@@ -100,3 +100,28 @@ def remove_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delete lines that repeat a run of lines of the corpus with 50 words or more."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return line_dedup.remove_lines(docs).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def verify_received(docs: DataFrame) -> DataFrame:
+    """Prove every document against a manifest of all, and check the text in which it was ``received``.
+
+    The manifest covers the documents as sent, with a tree per language.
+    ``folded_root`` is where the received document leads along the proof of
+    the sent one; it equals ``root`` only if nothing changed.
+    """
+    head = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    leaves = docs.select("doc_id", "lang", merkle.leaf_digest(*head, F.col("text")).alias("leaf"),
+                         merkle.leaf_digest(*head, F.col("received")).alias("received"))
+    folded = merkle.manifest(leaves, "lang", "doc_id").withColumn("folded_root", merkle.fold(F.col("received"), F.col("path")))
+    return folded.select("doc_id", "leaf", "subroot", "root", merkle.path_digest(F.col("path")).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def count_document_tokens(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None,
+                          limit: int = 1024) -> DataFrame:
+    """Size of every text in bytes and tokens, and whether it has more than ``limit`` tokens."""
+    with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    counted = token_counts.count_tokens(read_table(spark, tables_dir, "documents").select("doc_id", "text"), tokenizer)
+    return counted.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                          "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
