@@ -85,10 +85,19 @@ def token_bytes(stored: str) -> tuple[np.ndarray, np.ndarray]:
     """All tokens' bytes in order of id, and where each one starts."""
     byte_of = {c: b for b, c in enumerate(byte_characters())}
     vocabulary = load(stored).get_vocab()
-    spelled = [b""] * (max(vocabulary.values(), default=-1) + 1)
+    tokens = [b""] * (max(vocabulary.values(), default=-1) + 1)
     for token, i in vocabulary.items():
-        spelled[i] = bytes(byte_of[c] for c in token)
-    return np.frombuffer(b"".join(spelled), np.uint8), np.cumsum([0, *map(len, spelled)])
+        tokens[i] = bytes(byte_of[c] for c in token)
+    return np.frombuffer(b"".join(tokens), np.uint8), np.cumsum([0, *map(len, tokens)])
+
+
+def spelled(ids: np.ndarray, data: np.ndarray, starts: np.ndarray) -> bytes:
+    """The bytes of a run of ids, given all tokens' bytes and where each one starts."""
+    ids = ids.astype(np.int64)
+    sizes = starts[ids + 1] - starts[ids]
+    ends = np.cumsum(sizes)
+    total = int(ends[-1]) if len(ends) else 0
+    return data[np.arange(total) + np.repeat(starts[ids] - ends + sizes, sizes)].tobytes()
 
 
 def decode(ids: np.ndarray, stored: str) -> bytes:
@@ -97,12 +106,7 @@ def decode(ids: np.ndarray, stored: str) -> bytes:
     A run may begin or end inside a character; joining the bytes of
     neighbouring runs restores it.
     """
-    data, starts = token_bytes(stored)
-    ids = ids.astype(np.int64)
-    sizes = starts[ids + 1] - starts[ids]
-    ends = np.cumsum(sizes)
-    total = int(ends[-1]) if len(ends) else 0
-    return data[np.arange(total) + np.repeat(starts[ids] - ends + sizes, sizes)].tobytes()
+    return spelled(ids, *token_bytes(stored))
 
 
 #: A blank before anything but white space always opens a new piece, whatever

@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import (bloom_lm, byte_bpe, chat_trees, decontamination, host_rules, line_crf, line_dedup, lsh_forest,
-                        merkle, recompression, sharding, token_counts)
+from quarry.llm import (alignment, bloom_lm, byte_bpe, chat_trees, decontamination, host_rules, line_crf, line_dedup,
+                        lsh_forest, merkle, recompression, sharding, token_counts)
 from quarry.llm.components import stored
 from quarry.sources.tables import read_table
 
@@ -125,3 +125,18 @@ def count_document_tokens(spark: SparkSession, tables_dir: str, tokenizer_file:
     counted = token_counts.count_tokens(read_table(spark, tables_dir, "documents").select("doc_id", "text"), tokenizer)
     return counted.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                           "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str, bytewise_file: str | None = None,
+                     pieces_file: str | None = None) -> DataFrame:
+    """Align every text's tokens by two tokenizers and weigh its links by how many documents share them."""
+    folder = os.environ.get("TOKENIZER_DIR", "")
+    with open(bytewise_file or os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as bytewise, \
+            open(pieces_file or os.path.join(folder, "piece_bpe_32k.model"), "rb") as pieces:
+        both = alignment.Tokenizers(bytewise.read(), pieces.read())
+    encoded = alignment.encode_both(read_table(spark, tables_dir, "documents"), both)
+    counts = alignment.link_counts(encoded, alignment.count_table(encoded, both), both)
+    texts = alignment.groups(encoded, both).withColumn(
+        "groups_sha256", F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")).drop("groups")
+    return texts.join(counts, "row").select(F.col("key").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best",
+                                            "count_sum", "groups_sha256")
