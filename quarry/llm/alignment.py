@@ -37,6 +37,8 @@ from quarry.session import scratch_path
 
 PAIRS_AT_ONCE = 4 << 20
 _HELD_PAIRS = 1 << 20
+#: Bytes of text or packed ids that a task works on at a time.
+_PORTION = 1 << 19
 _BRANCHES = 8
 
 
@@ -115,7 +117,7 @@ def align(columns: list[wa.Texts], sides: tuple[_Side, _Side]) -> Aligned:
 def _batches(batch: pa.RecordBatch, sides: tuple[_Side, _Side]) -> Iterator[tuple[int, int, Aligned]]:
     """The texts of a batch of encoded rows, aligned in portions."""
     a, b = batch.column("a"), batch.column("b")
-    for part in wa.chunks(a, size=wa.CHUNK_BYTES // 2):
+    for part in wa.chunks(a, size=_PORTION):
         rows = slice(part.lo, part.hi)
         yield part.lo, part.hi, align([part, next(wa.chunks(b[rows], size=1 << 62))], sides)
 
@@ -130,7 +132,7 @@ def encode_both(docs: DataFrame, both: Tokenizers, key: str = "doc_id", text: st
         encoder = byte_bpe.Encoder(sent.value.bytewise, special=False)
         for column in batches:
             out: tuple[list, list] = [], []
-            for part in wa.chunks(column, size=wa.CHUNK_BYTES // 2):
+            for part in wa.chunks(column, size=_PORTION):
                 texts = [x or "" for x in column[part.lo:part.hi].to_pylist()]
                 for text, a, b in zip(texts, encoder([" " + text for text in texts]), pieces.encode(texts, num_threads=1)):
                     a, b, want = np.frombuffer(a, "<u4"), np.array(b, np.int64), b" " + text.encode()

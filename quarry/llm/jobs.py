@@ -122,9 +122,11 @@ def count_document_tokens(spark: SparkSession, tables_dir: str, tokenizer_file:
     """Size of every text in bytes and tokens, and whether it has more than ``limit`` tokens."""
     with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         tokenizer = file.read()
-    counted = token_counts.count_tokens(read_table(spark, tables_dir, "documents").select("doc_id", "text"), tokenizer)
-    return counted.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-                          "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+    # Sizes are taken first, so that no text has to travel to its count.
+    docs = read_table(spark, tables_dir, "documents").select(
+        "doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    return token_counts.count_tokens(docs, tokenizer).select(
+        "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
 def align_tokenizers(spark: SparkSession, tables_dir: str, bytewise_file: str | None = None,
