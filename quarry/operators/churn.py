@@ -100,7 +100,7 @@ def encode_features(df: DataFrame, levels: dict[str, list[str]] | None = None,
 
 # --------------------------------------------------------------------------- sampling
 
-def _hash_rank(df: DataFrame, group: str, seed: int, key_cols: Sequence[str],
+def hash_rank(df: DataFrame, group: str, seed: int, key_cols: Sequence[str],
                buckets: int = 1024) -> DataFrame:
     """Exact 0-based rank of every row within ``group`` by a seeded hash.
 
@@ -133,7 +133,7 @@ def stratified_split(df: DataFrame, label: str = "churn", test: float = 0.1, see
     input columns plus ``split`` ('test' or 'train').
     """
     rows = df.where(F.col(label).isin(*LABEL_VALUES))
-    ranked = _hash_rank(rows, label, seed, key_cols)
+    ranked = hash_rank(rows, label, seed, key_cols)
     quota = (rows.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
              .select(label, F.floor(F.col("_n") * F.lit(test) + F.lit(0.5)).alias("_q")))
     out = ranked.join(F.broadcast(quota), label)
@@ -144,7 +144,7 @@ def stratified_split(df: DataFrame, label: str = "churn", test: float = 0.1, see
 def stratified_folds(df: DataFrame, label: str = "label", folds: int = 5, seed: int = 7,
                      key_cols: Sequence[str] = ("customer_id",)) -> DataFrame:
     """Add ``fold`` in 0..folds-1, dealing each class's hash-ranked rows in turn."""
-    ranked = _hash_rank(df, label, seed, key_cols)
+    ranked = hash_rank(df, label, seed, key_cols)
     return ranked.withColumn("fold", F.pmod(F.col("_rank"), F.lit(folds)).cast("int")).drop("_rank")
 
 

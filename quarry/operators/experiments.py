@@ -8,10 +8,11 @@ Current state is resolved before any filter on a changeable column.
 from __future__ import annotations
 
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.relational import anti_join_not_null, latest_version
+from quarry.operators.stats import two_proportion_ztest
 
 # Campaign groups of the four experiment arms and their labels, in order.
 ARM_GROUPS = {2101: "arm_a", 2102: "arm_b", 2103: "arm_c", 2104: "arm_d"}
@@ -128,3 +129,70 @@ def exposed_population(devices: DataFrame, events: DataFrame,
     kept = joined.where((F.col("push_qty") > 0)
                         | ((F.col("tag") == holdout_tag) & (F.col("push_qty") == 0)))
     return kept.select("gadid", "tag", "country_name", "push_qty").distinct()
+
+
+def tag_spans(devices: DataFrame) -> DataFrame:
+    """Per device, the tag it carried from ``since`` until before ``until``, and its tag ``tag_now``.
+
+    At any time the row with the greatest version among those updated so far
+    counts, even if a lower version was updated later.  Each device also gets
+    a span without a tag before its first update (``since`` NULL).
+    """
+    row = F.struct("version", "tag")
+    past = Window.partitionBy("id").orderBy("updated_at", "version")
+    known = devices.select(
+        "id", "updated_at", F.max(row).over(past)["tag"].alias("tag"),
+        F.lag("updated_at").over(past).isNull().alias("first"), F.lead("updated_at").over(past).alias("until"),
+        F.max(row).over(Window.partitionBy("id"))["tag"].alias("tag_now"))
+    span = F.struct(F.col("updated_at").alias("since"), "until", "tag")
+    unknown = F.struct(F.lit(None).cast("timestamp").alias("since"), F.col("updated_at").alias("until"),
+                       F.lit(None).cast("string").alias("tag"))
+    return known.select("id", "tag_now", F.inline(F.when(F.col("first"), F.array(unknown, span)).otherwise(F.array(span))))
+
+
+def pushes_by_tag_history(devices: DataFrame, events: DataFrame, start: str = TEST_WEEK[0],
+                          end: str = TEST_WEEK[1]) -> DataFrame:
+    """Experiment pushes by the device's tag when it was pushed and its tag now.
+
+    Each push joins the one span of its device that holds its time, so no
+    device's pushes are put in order; adaptive execution splits the rows of a
+    device with very many pushes over several tasks.  Devices are counted
+    from one row per device and pair of tags.
+    """
+    pushes = events.where(push_filter(start, end)).select("device_id", "created_at")
+    spans = tag_spans(devices.select("id", "version", "tag", "updated_at").distinct())
+    at = ((F.col("device_id") == F.col("id")) & (F.col("since").isNull() | (F.col("created_at") >= F.col("since")))
+          & (F.col("until").isNull() | (F.col("created_at") < F.col("until"))))
+    per_device = (pushes.join(spans, at, "left")
+                  .groupBy(F.col("tag").alias("tag_at_push"), "tag_now", "device_id").agg(F.count("*").alias("n")))
+    return per_device.groupBy("tag_at_push", "tag_now").agg(
+        F.sum("n").alias("pushes"), F.count("*").alias("devices"))
+
+
+def campaign_experiment_report(outcomes: DataFrame) -> DataFrame:
+    """Significance tests between every two arms, for leads and for sales.
+
+    People seen in more than one arm, and those without an advertising id, are
+    left out.  P-values are corrected for the number of tests per outcome by
+    Holm's method.  There are at most as many rows as pairs of arms, so the
+    windows over them stay small.
+    """
+    people = (outcomes.where(F.trim("gadid") != "").groupBy("gadid")
+              .agg(F.count("*").alias("arms"), F.first("campaign_group").alias("arm"),
+                   F.max("is_lead").alias("is_lead"), F.max("is_sale").alias("is_sale"))
+              .where("arms = 1"))
+    totals = people.groupBy("arm").agg(F.count("*").alias("people"), F.count_if(F.col("is_lead") == 1).alias("lead"),
+                                       F.count_if(F.col("is_sale") == 1).alias("sale"))
+    arms = totals.select("arm", "people", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("outcome"), F.col(name).alias("reached")) for name in ("lead", "sale")])))
+    one, two = (arms.select("outcome", *[F.col(c).alias(f"{c}_{k}") for c in ("arm", "people", "reached")]) for k in (1, 2))
+    _, p_value = two_proportion_ztest("reached_2", "people_2", "reached_1", "people_1")
+    pairs = one.join(two, "outcome").where("arm_1 < arm_2").select(
+        "*", (F.col("reached_1") / F.col("people_1")).alias("rate_1"),
+        (F.col("reached_2") / F.col("people_2")).alias("rate_2"), p_value.alias("p_value"))
+    ascending = Window.partitionBy("outcome").orderBy(F.col("p_value").asc_nulls_last(), "arm_1", "arm_2")
+    tests = F.count("p_value").over(Window.partitionBy("outcome"))
+    scaled = pairs.withColumn("scaled", (tests - F.row_number().over(ascending) + 1) * F.col("p_value"))
+    adjusted = F.when(F.col("p_value").isNotNull(), F.least(F.max("scaled").over(ascending), F.lit(1.0)))
+    return scaled.select("outcome", "arm_1", "arm_2", "people_1", "people_2", "rate_1", "rate_2",
+                         (F.col("rate_2") - F.col("rate_1")).alias("difference"), "p_value", adjusted.alias("p_adjusted"))

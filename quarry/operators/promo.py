@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.columns import safe_ratio
+from quarry.functions.columns import normal_two_sided_p, safe_ratio
 from quarry.operators.relational import dense_rank_desc
 from quarry.operators.stats import beta_prob_sums, clip_probability, two_proportion_ztest
 
@@ -233,3 +233,46 @@ def overlap_impact_summary(impact: DataFrame) -> DataFrame:
     return impact.agg(F.avg(F.abs("cr_effect")).alias("mean_abs_cr_effect"),
                       F.avg(F.abs("aov_effect")).alias("mean_abs_aov_effect"),
                       F.avg(F.abs("revenue_effect")).alias("mean_abs_revenue_effect"))
+
+
+def promo_revenue_test(clean: DataFrame) -> DataFrame:
+    """Per promotion, the difference in mean revenue per member between the arms, with interval and p-value.
+
+    A receipt listed under several promotions is credited to the one with its
+    latest row, or the highest number at equal times.  Each arm's mean and
+    variance are running moments over one row per member.
+    """
+    credited = clean.where(F.col("chequeid").isNotNull()).groupBy("chequeid").agg(
+        F.max(F.struct("created", "promoid"))["promoid"].alias("credited"))
+    columns = ["promoid", "cg", "memberid"]
+    bought = clean.join(credited, "chequeid").where("credited = promoid").select(*columns, "sumreg")
+    everyone = clean.select(*columns, F.lit(None).cast("decimal(18,4)").alias("sumreg"))
+    members = bought.unionByName(everyone).groupBy(*columns).agg(
+        F.coalesce(F.sum("sumreg"), F.lit(0)).cast("double").alias("revenue"))
+    arms = members.groupBy("promoid").agg(*[moment.alias(f"{name}_{arm}") for cg, arm in ARMS.items() for name, moment in (
+        ("customers", F.count_if(F.col("cg") == cg)), ("mean", F.avg(F.when(F.col("cg") == cg, F.col("revenue")))),
+        ("variance", F.var_samp(F.when(F.col("cg") == cg, F.col("revenue")))))])
+    enough = (F.col("customers_test") > 1) & (F.col("customers_ctrl") > 1)
+    error = F.when(enough, F.sqrt(F.try_divide("variance_test", "customers_test")
+                                  + F.try_divide("variance_ctrl", "customers_ctrl")))
+    delta = F.col("mean_test") - F.col("mean_ctrl")
+    return arms.select("promoid", "customers_test", "customers_ctrl", "mean_test", "mean_ctrl", delta.alias("delta"),
+                       (delta - 1.96 * error).alias("delta_lower"), (delta + 1.96 * error).alias("delta_upper"),
+                       normal_two_sided_p(F.try_divide(delta, error)).alias("p_value"))
+
+
+def promo_arm_balance(promo: DataFrame, test_share: float = 0.8) -> DataFrame:
+    """Customers per arm with a chi-square test of the intended share of test customers.
+
+    With one degree of freedom, chi-square is the square of a standard normal value.
+    """
+    if not 0 < test_share < 1:
+        raise ValueError("test_share must lie between 0 and 1")
+    counts = promo.select("promoid", "cg", "memberid").distinct().groupBy("promoid").agg(
+        *[F.count_if(F.col("cg") == cg).alias(f"customers_{arm}") for cg, arm in ARMS.items()])
+    n = F.col("customers_test") + F.col("customers_ctrl")
+    off = [F.try_divide(F.pow(F.col(f"customers_{arm}") - n * share, F.lit(2)), n * share)
+           for arm, share in (("test", test_share), ("ctrl", 1 - test_share))]
+    chi = off[0] + off[1]
+    return counts.select("promoid", "customers_test", "customers_ctrl", safe_ratio("customers_test", n).alias("test_share"),
+                         chi.alias("chi_square"), normal_two_sided_p(F.sqrt(chi)).alias("p_value"))

@@ -151,3 +151,21 @@ def sql_view(df: DataFrame, name: str, query: str | None = None) -> DataFrame:
     """Register ``df`` as a temporary view; optionally run ``query`` over it."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.sql(query) if query else df
+
+
+def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[Column], sums: dict[str, Column],
+                 part: Column) -> DataFrame:
+    """Running sums per ``keys`` in ``order``, current row included.
+
+    ``part`` cuts a key's rows into consecutive parts, numbered in the same
+    order.  Each part is summed first and gives the next ones their start, so
+    rows are ordered only within a part and a very large key is spread over
+    many tasks.  Keys must not be NULL.
+    """
+    rows = df.withColumns({"_part": part} | {f"_add_{name}": value for name, value in sums.items()})
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy(*keys, "_part").agg(*[F.sum(f"_add_{name}").alias(f"_sum_{name}") for name in sums]).select(
+        *keys, "_part", *[F.coalesce(F.sum(f"_sum_{name}").over(before), F.lit(0)).alias(f"_start_{name}") for name in sums])
+    within = Window.partitionBy(*keys, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.join(starts, [*keys, "_part"]).select(
+        *df.columns, *[(F.col(f"_start_{name}") + F.sum(f"_add_{name}").over(within)).alias(name) for name in sums])

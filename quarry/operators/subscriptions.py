@@ -172,3 +172,39 @@ def renewal_rates(chains: DataFrame) -> DataFrame:
         F.col("reached").cast("bigint").alias("reached"),
         F.coalesce(nxt, F.lit(0)).cast("bigint").alias("renewed"),
         (F.coalesce(nxt, F.lit(0)) / F.col("reached")).alias("renewal_rate"))
+
+
+def subscriber_movements(events: DataFrame) -> DataFrame:
+    """Paying subscribers at each month's start and end, and who came, came back or left in between.
+
+    A purchase pays for ``period`` days from its time.  It is turned into the
+    month starts it covers, so overlapping and repeated purchases fall together
+    when each subscriber's months are reduced to one row.  Who starts and
+    lapses within a month is in no column but has no part in the totals either.
+    """
+    purchases = exclude_refunded(events).where((F.col("event_name") == "purchase") & (F.col("period") > 0)).select(
+        "uuid", F.to_date("event_timestamp").alias("day"), F.trunc(F.to_date("event_timestamp"), "month").alias("month"),
+        "period")
+    range_ = purchases.agg(F.min("month").alias("first"), F.max("month").alias("last")).where("first IS NOT NULL")
+    # Month starts after the last reported month's end are never asked for.
+    until = F.add_months("last", 1)
+    paid_until = F.date_add("day", F.least(F.col("period"), F.datediff(until, "day")))
+    starts = F.when(F.trunc(paid_until, "month") > F.col("month"), F.sequence(
+        F.add_months("month", 1), F.trunc(paid_until, "month"), F.expr("INTERVAL 1 MONTH")))
+    paying = purchases.crossJoin(F.broadcast(range_)).select("uuid", F.explode(starts).alias("start")).distinct()
+    flags = {"opening": False, "closing": False, "starts": False}
+
+    def marked(df: DataFrame, month: F.Column, name: str) -> DataFrame:
+        return df.select("uuid", month.alias("month"), *[F.lit(flag == name).alias(flag) for flag in flags])
+
+    months = (marked(paying, F.col("start"), "opening")
+              .unionByName(marked(paying, F.add_months("start", -1), "closing"))
+              .unionByName(marked(purchases.groupBy("uuid").agg(F.min("month").alias("month")), F.col("month"), "starts"))
+              .groupBy("uuid", "month").agg(*[F.max(flag).alias(flag) for flag in flags]))
+    came = F.col("closing") & ~F.col("opening")
+    counts = months.groupBy("month").agg(
+        F.count_if("opening").alias("opening"), F.count_if(came & F.col("starts")).alias("new_subscribers"),
+        F.count_if(came & ~F.col("starts")).alias("returned"),
+        F.count_if(F.col("opening") & ~F.col("closing")).alias("lost"), F.count_if("closing").alias("closing"))
+    calendar = range_.select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    return calendar.join(counts, "month", "left").fillna(0)

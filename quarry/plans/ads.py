@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import ads
+from quarry.session import report_path
 from quarry.sources.files import export_report
 from quarry.sources.tables import read_table
 
@@ -53,7 +54,7 @@ def budget_recommendation(spark: SparkSession, tables_dir: str,
                           target: str | None = None) -> DataFrame:
     """Label every country and write the country table as a report."""
     table = ads.budget_recommendation(channel_matrix(spark, tables_dir))
-    return export_report(spark, table, target, name="budget_recommendation")
+    return export_report(spark, table, target or report_path(spark, tables_dir, "budget_recommendation"))
 
 
 AD_SPEND_PARSE_SQL = """

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import commerce
+from quarry.session import report_path
 from quarry.sources.files import export_report
 from quarry.sources.tables import read_table
 
@@ -40,7 +41,7 @@ def orders_table_export(spark: SparkSession, tables_dir: str,
     so what the caller sees is what landed.
     """
     orders = read_table(spark, tables_dir, "shop_orders")
-    return export_report(spark, orders, target, fmt=fmt, name="shop_orders_export")
+    return export_report(spark, orders, target or report_path(spark, tables_dir, "shop_orders_export"), fmt=fmt)
 
 
 FIRST_REPEAT_ORDERS_SQL = """

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import engagement as eng
-from quarry.session import scratch_path
 from quarry.sources.files import write_report
 
 REPORTS = ("posts_per_user", "avg_likes_per_user", "users_without_posts", "likes_by_city",
@@ -18,13 +17,12 @@ REPORTS = ("posts_per_user", "avg_likes_per_user", "users_without_posts", "likes
 
 
 def engagement_reports(spark: SparkSession, posts: DataFrame, users: DataFrame,
-                       target: str | None = None) -> DataFrame:
+                       target: str) -> DataFrame:
     """Write five CSV folders (with header) and return rows written per folder.
 
     The post/author join is kept (memory, spilling to disk) because four of
     the reports read it.
     """
-    root = target or scratch_path(spark, "engagement_reports")
     joined = eng.posts_with_authors(posts, users).persist()
     try:
         avg = eng.avg_likes_per_author(joined)
@@ -37,7 +35,7 @@ def engagement_reports(spark: SparkSession, posts: DataFrame, users: DataFrame,
         }
         counts = []
         for name, df in outputs.items():
-            path = write_report(df, f"{root}/{name}", fmt="csv")
+            path = write_report(df, f"{target}/{name}", fmt="csv")
             counts.append((name, spark.read.option("header", "true").csv(path).count()))
     finally:
         joined.unpersist()

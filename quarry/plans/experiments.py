@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.operators import experiments as exp
+from quarry.operators import attribution, experiments as exp
 from quarry.sources.tables import read_table
 
 
@@ -46,6 +46,22 @@ def exposed_population(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   read_table(spark, tables_dir, "push_events"))
 
 
+def pushes_by_tag_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Experiment pushes by the device's tag when pushed and its tag now."""
+    return exp.pushes_by_tag_history(read_table(spark, tables_dir, "devices"), read_table(spark, tables_dir, "push_events"))
+
+
+def campaign_experiment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Significance tests between every two arms of the campaign experiment."""
+    return exp.campaign_experiment_report(campaign_outcomes(spark, tables_dir))
+
+
+def sale_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sale revenue per campaign by first, last and equally shared touch."""
+    return attribution.sale_attribution(read_table(spark, tables_dir, "tracker_clicks"),
+                                        read_table(spark, tables_dir, "tracker_conversions"))
+
+
 LATEST_CLICK_VERSIONS_SQL = """
 SELECT campaign_id, date_key, click_datetime, sub_id, is_lead, is_sale, version, ip_country
 FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY sub_id ORDER BY version DESC) AS rn

@@ -6,6 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import promo
+from quarry.session import report_path
 from quarry.sources.files import export_report
 from quarry.sources.tables import read_table
 
@@ -47,11 +48,21 @@ def promo_metrics(spark: SparkSession, tables_dir: str, target: str | None = Non
     """
     clean = _clean(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return export_report(spark, promo.promo_metrics(clean), target, name="promo_metrics")
+        return export_report(spark, promo.promo_metrics(clean), target or report_path(spark, tables_dir, "promo_metrics"))
     finally:
         clean.unpersist()
 
 
+def promo_revenue_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether test customers bring in more revenue, each receipt credited to one promotion."""
+    return promo.promo_revenue_test(_clean(spark, tables_dir))
+
+
+def promo_arm_balance(spark: SparkSession, tables_dir: str, test_share: float = 0.8) -> DataFrame:
+    """Customers per arm with a chi-square test of the intended split."""
+    return promo.promo_arm_balance(read_table(spark, tables_dir, "promo_checks"), test_share)
+
+
 def promo_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test-minus-control CR and AOV, and AOV difference times test buyers."""
     return promo.promo_uplift(_metrics(spark, tables_dir))
@@ -87,14 +98,14 @@ def promo_significance_report(spark: SparkSession, tables_dir: str,
     """
     metrics = promo_metrics(spark, tables_dir, None if target is None else f"{target}/promo_metrics")
     report = promo.promo_significance_report(metrics)
-    return export_report(spark, report, None if target is None else f"{target}/significance",
-                         name="promo_significance")
+    return export_report(spark, report, f"{target}/significance" if target
+                         else report_path(spark, tables_dir, "promo_significance"))
 
 
 def overlap_impact(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """How much shared receipts distort the test-minus-control differences."""
-    return export_report(spark, promo.overlap_impact(_metrics(spark, tables_dir)), target,
-                         name="overlap_impact")
+    return export_report(spark, promo.overlap_impact(_metrics(spark, tables_dir)),
+                         target or report_path(spark, tables_dir, "overlap_impact"))
 
 
 def overlap_impact_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,19 +9,17 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import reporting as rep
-from quarry.session import scratch_path
 from quarry.sources.files import write_report
 
 
 def waste_report(spark: SparkSession, wide: DataFrame, register: DataFrame, codes: DataFrame,
                  id_cols: Sequence[str], base_year: str, current_year: str,
-                 target: str | None = None) -> DataFrame:
+                 target: str) -> DataFrame:
     """Write the seven results under ``target``; return rows written per output.
 
     The long observations feed every output, so they are kept (memory,
     spilling to disk) for the run; each output replaces its earlier folder.
     """
-    root = target or scratch_path(spark, "waste_report")
     obs = rep.observations_long(wide, id_cols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         enriched = rep.enrich_entities(obs, register)
@@ -37,7 +35,7 @@ def waste_report(spark: SparkSession, wide: DataFrame, register: DataFrame, code
         }
         counts = []
         for name, df in outputs.items():
-            path = write_report(df, f"{root}/{name}")
+            path = write_report(df, f"{target}/{name}")
             counts.append((name, spark.read.parquet(path).count()))
     finally:
         obs.unpersist()

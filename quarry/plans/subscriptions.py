@@ -6,9 +6,9 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.operators import forecast, subscriptions as subs
+from quarry.operators import forecast, subscriber_value, subscriptions as subs
 from quarry.sources.files import export_report, write_report
-from quarry.session import scratch_path
+from quarry.session import report_path, scratch_path
 from quarry.sources.tables import read_table
 
 
@@ -25,7 +25,7 @@ def exclude_refunded(spark: SparkSession, tables_dir: str) -> DataFrame:
 def renewal_chains(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Renewal chains, written as a report table and read back."""
     chains = subs.renewal_chains(subs.exclude_refunded(_events(spark, tables_dir)))
-    return export_report(spark, chains, target, name="renewal_chains")
+    return export_report(spark, chains, target or report_path(spark, tables_dir, "renewal_chains"))
 
 
 def renewal_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,13 +36,13 @@ def renewal_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def subscriber_state(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """One current-state row per subscriber, from all events (refunded included)."""
     state = subs.subscriber_state(_events(spark, tables_dir))
-    return export_report(spark, state, target, name="subscriber_state")
+    return export_report(spark, state, target or report_path(spark, tables_dir, "subscriber_state"))
 
 
 def cohort_ltv_net(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Net cohort LTV, written as the table the forecast job reads."""
     ltv = subs.cohort_ltv_net(_events(spark, tables_dir))
-    return export_report(spark, ltv, target, name="cohort_ltv_net")
+    return export_report(spark, ltv, target or report_path(spark, tables_dir, "cohort_ltv_net"))
 
 
 def cohort_age_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,13 +62,31 @@ def subscription_ltv_forecast_report(spark: SparkSession, tables_dir: str,
     The forecast reads the written LTV table, so the two stages are decoupled
     the way separate teams run them, and lineage is cut at the hand-over.
     """
-    root = target or scratch_path(spark, "ltv_forecast_report")
+    root = target or report_path(spark, tables_dir, "ltv_forecast_report")
     ltv = export_report(spark, subs.cohort_ltv_net(_events(spark, tables_dir)),
                         f"{root}/cohort_ltv", name="cohort_ltv")
     fc = forecast.ltv_forecast(subs.cohort_age_curve(ltv))
     return export_report(spark, fc, f"{root}/ltv_forecast", name="ltv_forecast")
 
 
+def ltv_forecast_backtest(spark: SparkSession, tables_dir: str, held_back: int = 6) -> DataFrame:
+    """Refit the LTV forecast without the latest months and compare it with what was then observed."""
+    return forecast.ltv_forecast_backtest(cohort_age_curve(spark, tables_dir), held_back)
+
+
+def subscriber_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New, returning and lost paying subscribers per month."""
+    return subs.subscriber_movements(_events(spark, tables_dir))
+
+
+def subscriber_value_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every subscriber's 180-day revenue as predicted from the first 30 days."""
+    path = scratch_path(spark, "subscriber_features")
+    features = subscriber_value.subscriber_features(_events(spark, tables_dir))
+    subscriber_value.assign_parts(features).write.parquet(path)
+    return subscriber_value.subscriber_value_model(spark.read.parquet(path))
+
+
 def subscription_reports_job(spark: SparkSession, tables_dir: str,
                              target: str | None = None) -> DataFrame:
     """Write renewal chains, subscriber state and net cohort LTV; return row counts.
@@ -76,7 +94,7 @@ def subscription_reports_job(spark: SparkSession, tables_dir: str,
     The events are read once and kept (memory, spilling to disk) for the three
     reports; each report replaces its earlier folder on rerun.
     """
-    root = target or scratch_path(spark, "subscription_reports")
+    root = target or report_path(spark, tables_dir, "subscription_reports")
     events = _events(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         reports = {

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -60,3 +61,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/quarry/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def report_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Where the reports over ``tables_dir`` are kept unless the caller names a target.
+
+    A fixed folder per table folder under the shared checkpoint root, so that a
+    rerun replaces the earlier report and other jobs find it.
+    """
+    digest = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/quarry/reports/{digest}/{name}"
