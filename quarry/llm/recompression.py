@@ -144,33 +144,34 @@ def remove_repeats(docs: DataFrame, size: int = 20, out: str = "kept_text") -> D
     docs = docs.select("doc_id", F.coalesce("doc_id", F.lit(-2**63)).alias("place"), "text")
     shared = spark.sparkContext.broadcast(_shared_slots(docs, size))
 
-    def windows(first_places: bool) -> DataFrame:
-        """Open windows of each batch of texts: where a hash is met first, or else all later places."""
-        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                places, parts = batch.column(0).to_numpy(), []
-                for texts in wa.chunks(batch.column(1)):
-                    words = wa.words(texts)
-                    hashes, at = _open_windows(words, shared.value, size)
-                    text = words.text[at]
-                    first = _first_in_text(hashes, text)
-                    parts.append((hashes[first], places[texts.lo:][text[first]],
-                                  (at - words.first[text])[first].astype(np.int32)))
-                hashes, place, start = (np.concatenate(x) for x in zip(*parts))
-                order = np.lexsort((place, hashes))
-                hashes, place, start = hashes[order], place[order], start[order]
-                heads = np.ones(len(hashes), bool)
-                heads[1:] = hashes[1:] != hashes[:-1]
-                later = place > place[np.flatnonzero(heads)[np.cumsum(heads) - 1]]
-                keep = ~later if first_places else later
-                yield pa.record_batch({"hash": hashes[keep].view(np.int64), "place": place[keep], "start": start[keep]})
-
-        return docs.select("place", "text").mapInArrow(find, "hash long, place long, start int")
-
-    # A passage that very many texts share has one row per batch here, not one per text.
-    so_far = Window.partitionBy("hash").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    later = windows(True).withColumn("earliest", F.min("place").over(so_far)).where(F.col("place") > F.col("earliest"))
-    again = (later.select("place", "start").unionByName(windows(False).select("place", "start"))
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Open windows, with the place of those that stand earlier in the same batch as ``known``."""
+        for batch in batches:
+            places, parts = batch.column(0).to_numpy(), []
+            for texts in wa.chunks(batch.column(1)):
+                words = wa.words(texts)
+                hashes, at = _open_windows(words, shared.value, size)
+                text = words.text[at]
+                first = _first_in_text(hashes, text)
+                parts.append((hashes[first], places[texts.lo:][text[first]],
+                              (at - words.first[text])[first].astype(np.int32)))
+            if not parts:
+                continue
+            hashes, place, start = (np.concatenate(x) for x in zip(*parts))
+            order = np.lexsort((place, hashes))
+            hashes, place, start = hashes[order], place[order], start[order]
+            heads = np.ones(len(hashes), bool)
+            heads[1:] = hashes[1:] != hashes[:-1]
+            later = place > place[np.flatnonzero(heads)[np.cumsum(heads) - 1]]
+            yield pa.record_batch({"hash": hashes.view(np.int64), "known": pa.array(place, mask=~later), "place": place,
+                                   "start": start})
+
+    # Of a passage that very many texts share, only one place per batch has to meet the other batches;
+    # the later ones are spread by their own place.
+    so_far = Window.partitionBy("hash", "known").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    again = (docs.select("place", "text").mapInArrow(find, "hash long, known long, place long, start int")
+             .withColumn("earliest", F.min("place").over(so_far))
+             .where(F.col("known").isNotNull() | (F.col("place") > F.col("earliest")))
              .groupBy(F.col("place").alias("_place")).agg(F.collect_set("start").alias("starts")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from quarry.llm import recompression
 
 SCHEMA = "doc_id long, text string, place string, starts int"
@@ -52,3 +54,12 @@ def test_repeated_rows_are_one_place(spark):
     docs = spark.createDataFrame([(1, text, None, None), (1, text, None, None), (2, text, None, None)], SCHEMA)
     assert sorted(r.n_removed for r in recompression.remove_repeats(docs).collect()) == [0, 0, 30]
     assert recompression.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_order_of_rows_does_not_matter(spark):
+    text = " ".join(map(str, range(40)))
+    docs = spark.createDataFrame([(i, text, None, None) for i in range(40)], SCHEMA)
+    # A random order that differs from one read to the next.
+    shuffled = docs.repartition(3).orderBy(F.rand())
+    got = recompression.remove_repeats(shuffled).collect()
+    assert [r.doc_id for r in got if r.n_removed == 0] == [0] and len(got) == 40
