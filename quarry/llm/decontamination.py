@@ -13,6 +13,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.columns import unused
+
 #: Windows that are sent to all workers at once, at most.
 BLOCK = 100_000
 
@@ -92,5 +94,6 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> Data
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
     """The documents that hold no window of any item, with all their columns."""
-    found = find_passages(docs, benchmark, size).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left_anti")
+    key, text_hash = unused(docs, "_id"), unused(docs, "_hash")
+    found = find_passages(docs, benchmark, size).select(F.col("doc_id").alias(key), F.col("text_hash").alias(text_hash))
+    return docs.join(found, F.col("doc_id").eqNullSafe(F.col(key)) & (F.xxhash64("text") == F.col(text_hash)), "left_anti")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.llm import wordarrays as wa
+from quarry.llm.columns import unused
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -124,11 +125,13 @@ def judge(measured: DataFrame, verdicts: DataFrame, host: str = "source",
     Columns of these names are replaced; the others stay as they are.
     """
     rules = failed_rules(measures)
-    verdict = verdicts.select(F.col("host").alias("_host"), F.col("host_kept").alias("_host_kept"))
-    return (measured.join(verdict, F.col(host) == F.col("_host"), "left")
+    key = unused(measured, "_host")
+    # Only dropped hosts are joined: documents of kept hosts need no partner.
+    dropped = verdicts.where(~F.col("host_kept")).select(F.col("host").alias(key))
+    return (measured.join(dropped, F.col(host) == F.col(key), "left")
             .withColumn("base_failed", rules["short"] | rules["repetitive"])
-            .withColumn("kept", ~F.col("base_failed") & F.coalesce("_host_kept", F.lit(True)))
-            .drop("_host", "_host_kept"))
+            .withColumn("kept", ~F.col("base_failed") & F.col(key).isNull())
+            .drop(key))
 
 
 def keep_good(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
@@ -138,5 +141,6 @@ def keep_good(docs: DataFrame, text: str = "text", host: str = "source") -> Data
     which is cheaper than storing all texts in between.
     """
     hosts = host_verdicts(measure(docs.select(host, text), text), host)
-    judged = judge(measure(docs, text, "_measures"), hosts, host, "_measures")
+    measures = unused(docs, "_measures")
+    judged = judge(measure(docs, text, measures), hosts, host, measures)
     return judged.where("kept").select(*docs.columns)

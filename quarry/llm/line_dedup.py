@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.columns import unused
+
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -47,16 +49,21 @@ def repeated_runs(docs: DataFrame, least_words: int = 50) -> DataFrame:
         _lengths(F.col("words"), i, least_words, 1)).alias("n")))
     down = F.transform("words", lambda w, i: F.when(w >= least_words, 0).otherwise(_lengths(F.col("words"), i, least_words, -1)))
     down = F.transform(down, lambda n, i: F.struct((i - n + 1).alias("start"), n.alias("n")))
-    runs = (lines.withColumn("run", F.explode(F.array_distinct(F.filter(F.concat(up, down), lambda r: r.n > 0))))
-            .select("place", "text_hash", "lines", *(f"names{k}" for k in range(levels + 1)), "run.*"))
-    # Two overlapping runs of a doubled length make up any length.
-    name = F.lit(None).cast("long")
-    for k in range(levels + 1):
-        known = F.col(f"names{k}")
-        name = F.when((F.col("n") >= 1 << k) & (F.col("n") < 2 << k), F.xxhash64(
-            "n", F.get(known, F.col("start")), F.get(known, F.col("start") + F.col("n") - (1 << k)))).otherwise(name)
-    runs = runs.select("place", "text_hash", "start", name.alias("run"), F.get("lines", F.col("start")).line.alias("first"),
-                       F.get("lines", F.col("start") + F.col("n") - 1).line.alias("last"))
+    lines = lines.withColumn("up", up).withColumn("down", down)
+
+    def named(run: Column) -> Column:
+        """A run with its name: two overlapping runs of a doubled length make up any length."""
+        name = F.lit(None).cast("long")
+        for k in range(levels + 1):
+            known = F.col(f"names{k}")
+            name = F.when((run.n >= 1 << k) & (run.n < 2 << k), F.xxhash64(
+                run.n, F.get(known, run.start), F.get(known, run.start + run.n - (1 << k)))).otherwise(name)
+        return F.struct(run.start.alias("start"), name.alias("run"), F.get("lines", run.start).line.alias("first"),
+                        F.get("lines", run.start + run.n - 1).line.alias("last"))
+
+    new = F.filter("down", lambda r: (r.n > 0) & (F.get("up", r.start).n != r.n))
+    runs = lines.select("place", "text_hash", F.inline(F.transform(
+        F.concat(F.filter("up", lambda r: r.n > 0), new), named)))
 
     earliest = (runs.groupBy("run").agg(F.min(F.struct("place", "start")).alias("earliest"), F.count("*").alias("n"))
                 .where("n > 1").drop("n"))
@@ -80,14 +87,15 @@ def remove_lines(docs: DataFrame, least_words: int = 50) -> DataFrame:
     repeated rows stay alike.  A null text has no lines and stays null.  All
     columns of ``docs`` are kept; those named like the new ones are replaced.
     """
+    place, text_hash, spans, left = (unused(docs, name) for name in ("_place", "_hash", "_spans", "_kept"))
     found = repeated_runs(docs, least_words).select(
-        F.col("place").alias("_place"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans"))
+        F.col("place").alias(place), F.col("text_hash").alias(text_hash), F.col("spans").alias(spans))
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda line, i: ~F.exists(
-        "_spans", lambda s: (s.first <= i) & (i <= s.last)) | ~line.rlike(_WORD))
-    joined = docs.join(found, (F.coalesce("doc_id", F.lit(-2**63)) == F.col("_place"))
-                       & (F.xxhash64("text") == F.col("_hash")), "left")
+        spans, lambda s: (s.first <= i) & (i <= s.last)) | ~line.rlike(_WORD))
+    joined = docs.join(found, (F.coalesce("doc_id", F.lit(-2**63)) == F.col(place))
+                       & (F.xxhash64("text") == F.col(text_hash)), "left")
     return (joined.withColumn("n_lines", F.coalesce(F.size(lines), F.lit(0)))
-            .withColumn("_kept", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
-            .withColumn("n_removed", F.when(F.col("_spans").isNull(), 0).otherwise(F.col("n_lines") - F.size(kept)))
-            .withColumn("text", F.col("_kept")).drop("_place", "_hash", "_spans", "_kept"))
+            .withColumn(left, F.when(F.col(spans).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
+            .withColumn("n_removed", F.when(F.col(spans).isNull(), 0).otherwise(F.col("n_lines") - F.size(kept)))
+            .withColumn("text", F.col(left)).drop(place, text_hash, spans, left))

@@ -44,8 +44,8 @@ def assign(measured: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
     """Add ``shard`` and ``slot``, a number from 0 without gaps within the shard.
 
     ``measured`` comes from :func:`measure`; it is read four times, so pass a
-    stored frame.  Equal texts share a shard unless together they would fill
-    over half of it; such a group is cut by ``key`` into small pieces.  Rows
+    stored frame.  Equal texts share a shard unless together they are larger
+    than one; such a group is cut by ``key`` into small pieces.  Rows
     with equal or null keys stay together in any case.
     """
     spark = measured.sparkSession
@@ -74,7 +74,7 @@ def assign(measured: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
     for i, row in enumerate(found):
         groups[row.large_group if row.large_group is not None else (i,)].append(i)
     items = [part for members in groups.values()
-             for part in ([members] if sizes[members].sum(axis=0).max() <= 0.5 else [[i] for i in members])]
+             for part in ([members] if sizes[members].sum(axis=0).max() <= 1 else [[i] for i in members])]
     shard_of = np.empty(len(found), np.int64)
     for members, shard in zip(items, place(np.array([sizes[x].sum(axis=0) for x in items]), shards)):
         shard_of[members] = shard

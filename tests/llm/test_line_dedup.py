@@ -39,3 +39,10 @@ def test_repeated_rows_and_null_ids(spark):
     got = line_dedup.remove_lines(spark.createDataFrame(rows, SCHEMA), 5).collect()
     assert sorted((r.doc_id or 0, r.text, r.n_removed) for r in got) == [(0, text, 0), (1, "", 2), (1, "", 2), (2, "new", 2)]
     assert line_dedup.remove_lines(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_very_many_lines(spark):
+    lines = [f"line {i} " + "x " * (i % 7) for i in range(30_000)]
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(lines[10_000:] + ["new"]))], "doc_id long, text string")
+    got = {r.doc_id: r for r in line_dedup.remove_lines(docs).collect()}
+    assert (got[1].n_removed, got[2].n_removed, got[2].text) == (0, 20_000, "new")
