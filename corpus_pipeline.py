@@ -1,4 +1,8 @@
-"""From raw documents to token ids: a chain of stages, each written before the next one reads it."""
+"""From raw documents to token ids: a chain of stages, each written before the next one reads it.
+
+A null text counts as empty, so the quality rules drop it; null ids are one document.  Further
+columns of any name are kept, but ``tokens`` is replaced by the last stage.  An empty table stays empty.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import byte_bpe, decontamination, host_rules, line_dedup, lsh_forest
+from quarry.llm.columns import unused
 from quarry.session import scratch_path
 from quarry.sources.tables import read_table
 
@@ -26,8 +31,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of each group whose five-word shingles agree in 80 percent or more."""
-    copies = lsh_forest.near_duplicates(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_copy")), "left_anti")
+    copy = unused(docs, "_copy")
+    copies = lsh_forest.near_duplicates(docs).where(~F.col("kept")).select(F.col("doc_id").alias(copy)).distinct()
+    return docs.join(copies, F.col("doc_id").eqNullSafe(F.col(copy)), "left_anti")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -125,28 +125,22 @@ WHERE chequeid IS NOT NULL GROUP BY chequeid HAVING COUNT(DISTINCT promoid) > 1
 
 
 def _arm_metrics_sql(source: str, suffix: str) -> str:
-    s = suffix
+    """One row per promotion and arm first, then both arms side by side."""
+    counts = ", ".join(f"COALESCE({arm}.{name}, 0) AS {name}_{arm}{suffix}" for name in promo.COUNTS for arm in ("test", "ctrl"))
+    sums = ", ".join(f"CAST(COALESCE({arm}.{name}, 0) AS DECIMAL(28,4)) AS {name}_{arm}{suffix}"
+                     for name in promo.SUMS for arm in ("test", "ctrl"))
+    rates = ", ".join(f"COALESCE({arm}.{rate}, 0.0) AS {rate}_{arm}{suffix}" for rate in ("CR", "AOV") for arm in ("test", "ctrl"))
     return f"""
-SELECT promoid,
-  CAST(COUNT(DISTINCT CASE WHEN cg = 1 THEN memberid END) AS BIGINT) AS customers_test{s},
-  CAST(COUNT(DISTINCT CASE WHEN cg = 2 THEN memberid END) AS BIGINT) AS customers_ctrl{s},
-  CAST(COUNT(DISTINCT CASE WHEN cg = 1 AND chequeid IS NOT NULL THEN memberid END) AS BIGINT) AS buyers_test{s},
-  CAST(COUNT(DISTINCT CASE WHEN cg = 2 AND chequeid IS NOT NULL THEN memberid END) AS BIGINT) AS buyers_ctrl{s},
-  CAST(COUNT(DISTINCT CASE WHEN cg = 1 THEN chequeid END) AS BIGINT) AS checks_test{s},
-  CAST(COUNT(DISTINCT CASE WHEN cg = 2 THEN chequeid END) AS BIGINT) AS checks_ctrl{s},
-  CAST(COALESCE(SUM(CASE WHEN cg = 1 THEN sumcheq END), 0) AS DECIMAL(28,4)) AS gross_test{s},
-  CAST(COALESCE(SUM(CASE WHEN cg = 2 THEN sumcheq END), 0) AS DECIMAL(28,4)) AS gross_ctrl{s},
-  CAST(COALESCE(SUM(CASE WHEN cg = 1 THEN sumreg END), 0) AS DECIMAL(28,4)) AS revenue_test{s},
-  CAST(COALESCE(SUM(CASE WHEN cg = 2 THEN sumreg END), 0) AS DECIMAL(28,4)) AS revenue_ctrl{s},
-  COALESCE(COUNT(DISTINCT CASE WHEN cg = 1 AND chequeid IS NOT NULL THEN memberid END)
-    / NULLIF(COUNT(DISTINCT CASE WHEN cg = 1 THEN memberid END), 0)::DOUBLE, 0.0) AS CR_test{s},
-  COALESCE(COUNT(DISTINCT CASE WHEN cg = 2 AND chequeid IS NOT NULL THEN memberid END)
-    / NULLIF(COUNT(DISTINCT CASE WHEN cg = 2 THEN memberid END), 0)::DOUBLE, 0.0) AS CR_ctrl{s},
-  COALESCE(CAST(COALESCE(SUM(CASE WHEN cg = 1 THEN sumreg END), 0) AS DOUBLE)
-    / NULLIF(COUNT(DISTINCT CASE WHEN cg = 1 THEN chequeid END), 0), 0.0) AS AOV_test{s},
-  COALESCE(CAST(COALESCE(SUM(CASE WHEN cg = 2 THEN sumreg END), 0) AS DOUBLE)
-    / NULLIF(COUNT(DISTINCT CASE WHEN cg = 2 THEN chequeid END), 0), 0.0) AS AOV_ctrl{s}
-FROM ({source}) GROUP BY promoid
+WITH receipts AS ({source}), arms AS (
+  SELECT promoid, cg, COUNT(DISTINCT memberid) AS customers, COUNT(DISTINCT chequeid) AS checks,
+         COUNT(DISTINCT memberid) FILTER (chequeid IS NOT NULL) AS buyers,
+         SUM(sumcheq) AS gross, SUM(sumreg) AS revenue,
+         buyers / customers::DOUBLE AS CR, revenue::DOUBLE / NULLIF(checks, 0) AS AOV
+  FROM receipts GROUP BY promoid, cg)
+SELECT promoid, {counts}, {sums}, {rates}
+FROM (SELECT DISTINCT promoid FROM receipts)
+LEFT JOIN (FROM arms WHERE cg = 1) AS test USING (promoid)
+LEFT JOIN (FROM arms WHERE cg = 2) AS ctrl USING (promoid)
 """
 
 

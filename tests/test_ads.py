@@ -56,3 +56,23 @@ def test_budget_rules_examples(spark):
     df = df.withColumn("total_spend", df.spend_usd_net_alpha + df.spend_usd_net_beta + df.spend_usd_net_gamma)
     got = {r.country_code: r.recommendation for r in ads.budget_recommendation(df).collect()}
     assert got == {"A": "withdraw", "B": "shift", "C": "optimize", "D": "ok", "E": "withdraw"}
+
+
+def test_market_reports_by_hand(spark):
+    economics = [  # country, source, spend, subscribers, revenue, ROI, CPI, ARPU
+        ("LOSS", "net_alpha", 900.0, 10, 450.0, 0.5, 90.0, 45.0), ("LOSS", "net_beta", 600.0, 0, 0.0, 0.0, 0.0, 0.0),
+        ("GAIN", "net_alpha", 1000.0, 20, 3000.0, 3.0, 50.0, 150.0), ("GAIN", "net_gamma", 500.0, 5, 250.0, 0.5, 100.0, 50.0),
+        ("FREE", "net_beta", 0.0, 3, 30.0, 0.0, 0.0, 10.0)]
+    matrix = ads.channel_matrix(spark.createDataFrame(
+        economics, "country_code string, media_source string, spend_usd double, subscribers long, revenue double, "
+                   "ROI double, CPI double, ARPU double"))
+    assert [tuple(r) for r in ads.unprofitable_markets(matrix).collect()] == [("LOSS", 1500.0, 0.5, 0.0, 0.0)]
+    totals = ads.viable_market_totals(matrix).first()
+    assert tuple(totals) == (2, 1500.0, 3280.0, 28.0, pytest.approx(3280 / 1500), True)
+    top = {(r.country_code, r.media_source): (r.spend_usd, r.spend_rank) for r in ads.top_spend_breakdown(matrix, k=2).collect()}
+    assert top == {("GAIN", "net_alpha"): (1000.0, 1), ("GAIN", "net_beta"): (0.0, 1), ("GAIN", "net_gamma"): (500.0, 1),
+                   ("LOSS", "net_alpha"): (900.0, 2), ("LOSS", "net_beta"): (600.0, 2), ("LOSS", "net_gamma"): (0.0, 2)}
+    means = {(r.media_source, r.metric): r.value for r in ads.channel_averages(matrix).collect()}
+    assert means["net_alpha", "ROI"] == 3.0 and means["net_beta", "ARPU"] == 10.0 and means["net_beta", "CPI"] is None
+    assert [tuple(r) for r in ads.high_value_markets(matrix).collect()] == [
+        ("GAIN", pytest.approx(200 / 3), 1500.0), ("LOSS", 15.0, 1500.0)]

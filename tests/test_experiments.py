@@ -4,6 +4,7 @@ import pytest
 
 from quarry.operators import experiments as exp
 from quarry.plans import experiments as plans
+from quarry.sources.tables import SCHEMAS
 from tests.helpers import assert_matches_sql
 
 CASES = {
@@ -55,3 +56,20 @@ def test_holdout_without_push_is_kept(spark):
     got = sorted((r.gadid or "", r.tag, r.push_qty) for r in
                  exp.exposed_population(devices, events).collect())
     assert got == [("", "2", 1), ("g1", "6", 0)]
+
+
+def test_campaign_outcomes_by_hand(spark):
+    day = dt.date(2025, 5, 23)
+    when = dt.datetime(2025, 5, 23, 12)
+    campaigns = spark.createDataFrame([(1, 2101, "a", "on"), (2, 2102, "b", "on"), (3, 7, "other", "on")],
+                                      SCHEMAS["tracker_campaigns"])
+    click = lambda campaign, sub, lead, sale, version=1, date=day: (campaign, date, when, sub, lead, sale, version, None)
+    clicks = spark.createDataFrame([
+        click(1, "x", 0, 0), click(1, "x", 1, 0, 2), click(1, "y", 1, 1), click(2, "z", 0, 0), click(3, "o", 1, 1),
+        click(1, "late", 1, 1, date=dt.date(2025, 5, 30)), click(2, "alone", 1, 1)], SCHEMAS["tracker_clicks"])
+    conversion = lambda i, campaign, sub, person: (i, campaign, sub, person, "lead", when, 0.0)
+    conversions = spark.createDataFrame([
+        conversion(1, 1, "x", "p"), conversion(2, 1, "x", "p"), conversion(3, 1, "y", "p"), conversion(4, 2, "z", "p"),
+        conversion(5, 2, "z", None), conversion(6, 3, "o", "q"), conversion(7, 1, "late", "p")], SCHEMAS["tracker_conversions"])
+    got = {tuple(r) for r in exp.campaign_outcomes(campaigns, clicks, conversions).collect()}
+    assert got == {("p", "arm_a", 1, 1), ("p", "arm_b", 0, 0), (None, "arm_b", 0, 0)}

@@ -91,3 +91,49 @@ def test_tiers_boundaries(spark):
     assert got[1].ztest_significant is True and got[2].ztest_significant is None
     ranks = {r.promoid: r.CR_Rank for r in promo.promo_rank(bayes).collect()}
     assert ranks == {1: 2, 2: 2, 3: 1, 4: 3, 5: None}
+
+
+def test_arm_balance_example(spark):
+    rows = [(1, 1, i) for i in range(90)] + [(1, 2, i) for i in range(10)] + [(1, 1, 0), (2, 3, 5)]
+    got = {r.promoid: tuple(r)[1:] for r in promo.promo_arm_balance(
+        spark.createDataFrame(rows, "promoid int, cg int, memberid long")).collect()}
+    assert got[1] == (90, 10, 0.9, pytest.approx(6.25), pytest.approx(0.012419, abs=1e-6))
+    assert got[2] == (0, 0, None, None, None)
+    with pytest.raises(ValueError):
+        promo.promo_arm_balance(spark.createDataFrame(rows, "promoid int, cg int, memberid long"), 1.0)
+
+
+def test_revenue_credits_a_shared_receipt_once(spark):
+    later = T0 + dt.timedelta(days=1)
+    row = lambda promoid, cg, member, receipt, amount, when=T0: (
+        promoid, cg, member, when, receipt, amount and Decimal(amount), amount and Decimal(amount), 0)
+    rows = [row(1, 1, 1, 10, 5), row(2, 1, 1, 10, 5, later),   # credited to 2, the later one
+            row(1, 1, 2, 11, 8), row(1, 1, 2, 12, 4), row(1, 1, 3, None, None), row(1, 1, 4, 13, 6), row(2, 1, 4, 13, 6),
+            row(1, 2, 5, 14, 2), row(1, 2, 6, 15, 4), row(3, 1, 7, 16, 9)]
+    clean = promo.dedupe_receipts(spark.createDataFrame(rows, SCHEMA))
+    got = {r.promoid: r for r in promo.promo_revenue_test(clean).collect()}
+    one = got[1]   # test members bring 0, 12, 0 and 0, control members 2 and 4
+    assert (one.customers_test, one.customers_ctrl, one.mean_test, one.mean_ctrl, one.delta) == (4, 2, 3.0, 3.0, 0.0)
+    error = (36 / 4 + 2 / 2) ** 0.5
+    assert one.delta_upper == pytest.approx(1.96 * error) and one.p_value == pytest.approx(1.0, abs=1e-6)
+    assert (got[2].mean_test, got[2].mean_ctrl, got[2].delta) == (5.5, None, None)
+    assert (got[3].customers_test, got[3].mean_test, got[3].p_value) == (1, 9.0, None)
+
+
+def test_overlap_by_hand(spark):
+    metrics = spark.createDataFrame(
+        [(1, 0.5, 0.3, 0.4, 0.3, 20.0, 10.0, 15.0, 10.0, 8, 4), (2, 0.1, 0.2, 0.1, 0.1, 5.0, 5.0, 5.0, 6.0, 2, 1)],
+        "promoid int, CR_test double, CR_ctrl double, CR_test_no_dup double, CR_ctrl_no_dup double, AOV_test double, "
+        "AOV_ctrl double, AOV_test_no_dup double, AOV_ctrl_no_dup double, buyers_test long, buyers_test_no_dup long")
+    impact = promo.overlap_impact(metrics)
+    got = {r.promoid: tuple(r)[1:] for r in impact.collect()}
+    assert got[1] == pytest.approx((0.1, 5.0, 60.0)) and got[2] == pytest.approx((-0.1, 1.0, 1.0))
+    assert tuple(promo.overlap_impact_summary(impact).first()) == pytest.approx((0.1, 3.0, 30.5))
+
+
+def test_rerun_replaces_the_stored_table(spark, tables_dir):
+    from quarry.session import report_path
+
+    for _ in range(2):
+        rows = plans.promo_metrics(spark, tables_dir).count()
+    assert spark.read.parquet(report_path(spark, tables_dir, "promo_metrics")).count() == rows

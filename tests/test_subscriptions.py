@@ -2,9 +2,11 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators import forecast, subscriptions as subs
 from quarry.plans import subscriptions as plans
+from quarry.sources.tables import read_table
 from tests.helpers import assert_matches_sql
 
 TS = dt.datetime
@@ -124,3 +126,50 @@ def test_renewal_rates_small_case(spark):
         "uuid string, product_id string, original_transaction_id string, renewal_number int")
     got = {r.renewal_number: (r.reached, r.renewed) for r in subs.renewal_rates(chains).collect()}
     assert got == {1: (2, 1), 2: (1, 1), 3: (1, 0)}
+
+
+def test_backtest_ignores_what_it_is_compared_with(spark):
+    import datetime as dt
+
+    from quarry.operators import forecast
+
+    month = lambda k: dt.date(2024 + k // 12, k % 12 + 1, 1)
+    rows = [(month(0), month(k), k, 10.0 * (1 - 0.6 ** (k + 1))) for k in range(12)]
+    rows += [(month(3), month(3), 0, 5.0), (month(3), month(10), 7, 0.0), (month(9), month(9), 0, 4.0)]
+    schema = "cohort_date date, event_date date, age int, cumulative_ltv double"
+    changed = [(c, e, a, v * 3 if e >= month(8) else v) for c, e, a, v in rows]
+    one, two = ({(r.cohort_date, r.event_date): r for r in forecast.ltv_forecast_backtest(
+        spark.createDataFrame(x, schema), held_back=4).collect()} for x in (rows, changed))
+    assert set(one) == {(month(0), month(k)) for k in range(8, 12)} | {(month(3), month(10))}
+    assert {k: r.yhat for k, r in one.items()} == {k: r.yhat for k, r in two.items()}
+    curve = [one[month(0), month(k)] for k in range(8, 12)]
+    assert [r.months_ahead for r in curve] == [1, 2, 3, 4]
+    assert all(a.yhat <= b.yhat <= 1.03 * rows[7][3] for a, b in zip(curve, curve[1:]))
+    assert all(r.yhat_lower <= r.yhat <= r.yhat_upper and abs(r.pct_error) < 5 for r in curve)
+    flat = one[month(3), month(10)]
+    assert flat.yhat == pytest.approx(5.0) and flat.pct_error is None and flat.months_ahead == 7
+
+
+def test_value_model(spark, tables_dir):
+    from quarry.operators import subscriber_value
+
+    events = read_table(spark, tables_dir, "subscription_events")
+    rows = plans.subscriber_value_model(spark, tables_dir).collect()
+    assert len(rows) == events.select("uuid").distinct().count() == len({r.uuid for r in rows})
+    parts = [r.part for r in rows]
+    assert parts.count("test") == int(0.1 * (len(parts) - parts.count("young")) + 0.5)
+    assert all((r.revenue_180d is None) == (r.part == "young") and r.predicted_revenue is not None for r in rows)
+
+    # Later events never change what a subscriber looks like at 30 days.
+    start = events.groupBy("uuid").agg(F.min("event_timestamp").alias("start"))
+    early = events.join(start, "uuid").where("event_timestamp < start + INTERVAL 30 DAYS").select(*events.columns)
+    described = lambda df: {(r.uuid, tuple(r.features)) for r in subscriber_value.subscriber_features(df).collect()}
+    assert described(events) == described(early)
+
+
+def test_value_model_without_mature_subscribers(spark, tables_dir):
+    from quarry.operators import subscriber_value
+
+    few = read_table(spark, tables_dir, "subscription_events").limit(1)
+    found = subscriber_value.subscriber_value_model(subscriber_value.assign_parts(subscriber_value.subscriber_features(few)))
+    assert [(r.part, r.revenue_180d, r.predicted_revenue) for r in found.collect()] == [("young", None, None)]
