@@ -33,6 +33,9 @@ MEMBER_BITS = 27
 #: Shingles are ranked by how many of these numbers of texts they exceed.
 RANKS, RANK_BITS = (1, 8, 64, 512), 25
 
+#: How many of the four pairs of bits in a byte are zero.
+_SAME_PAIRS = np.array([sum(not b >> k & 3 for k in (0, 2, 4, 6)) for b in range(256)], np.uint8)
+
 _U = np.uint64
 _FACTORS = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, TREES * DEPTH, dtype=np.uint64) * _U(2) + _U(1)
 
@@ -67,55 +70,83 @@ def _signatures(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
+def _sketches(signatures: np.ndarray) -> np.ndarray:
+    """Two bits of every minimum, four to a byte: enough to tell hopeless pairs without their signatures."""
+    two = signatures.astype(np.uint8) & 3
+    return two[:, ::4] | two[:, 1::4] << 2 | two[:, 2::4] << 4 | two[:, 3::4] << 6
+
+
+def _alike(x: np.ndarray, y: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether sketches agree about as often as those of similar sets, at five deviations less."""
+    expected = similarity + (1 - similarity) / 4
+    least = expected - 5 * (expected * (1 - expected) / (TREES * DEPTH)) ** 0.5
+    return _SAME_PAIRS[x ^ y].sum(axis=1) >= least * TREES * DEPTH
+
+
 def _profiles(docs: DataFrame, size: int) -> DataFrame:
-    """Per row: number of shingles, two sums that name the set, and the signature."""
+    """Per row: number of shingles, two sums that name the set, the signature and a short sketch of it."""
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in wa.chunks(batch.column(1), lower=True):
                 hashes, first = shingle_sets(texts, size)
                 total = lambda x: np.diff(np.concatenate([[_U(0)], np.cumsum(x, dtype=np.uint64)])[first]).view(np.int64)
-                signed = iter(_signatures(hashes, first))
+                signatures = _signatures(hashes, first)
+                signed, sketched = iter(signatures), iter(_sketches(signatures))
                 n = np.diff(first)
                 yield pa.record_batch({
                     "doc": batch.column(0).slice(texts.lo, len(n)), "n": n, "s1": total(hashes), "s2": total(wa.mix(hashes)),
-                    "signature": pa.array([next(signed).tobytes() if k else None for k in n], pa.binary())})
+                    "signature": pa.array([next(signed).tobytes() if k else None for k in n], pa.binary()),
+                    "sketch": pa.array([next(sketched).tobytes() if k else None for k in n], pa.binary())})
 
-    return docs.select("doc", "text").mapInArrow(profile, "doc long, n long, s1 long, s2 long, signature binary")
+    return docs.select("doc", "text").mapInArrow(
+        profile, "doc long, n long, s1 long, s2 long, signature binary, sketch binary")
 
 
-def _neighbours(texts: DataFrame, trees: int, reach: int, crowds: bool = False) -> DataFrame:
+def _neighbours(texts: DataFrame, trees: int, reach: int, similarity: float, crowds: bool = False) -> DataFrame:
     """Pairs ``a`` < ``b`` of different groups that are at most ``reach`` places apart in the order of a tree.
 
-    With ``crowds``, a text that shares the first part of a signature with texts
-    out of reach, or may share it with texts in another partition, is also paired
-    with itself.
+    Sizes and sketches travel with the keys, so pairs that cannot be similar
+    enough are dropped on the spot.  With ``crowds``, a text that shares the
+    first part of a signature with texts out of reach, or may share it with
+    texts in another partition, is also paired with itself; within such a crowd
+    only next neighbours are paired.
     """
+    percent = round(100 * similarity)
     width = 4 * DEPTH
-    keys = texts.select("doc", "component", F.posexplode(F.transform(
+    keys = texts.select("doc", "component", "n", "sketch", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(trees - 1)),
-        lambda t: F.substr(F.col("signature"), t * width + 1, F.lit(width)))).alias("tree", "key"))
+        lambda t: F.substr(F.col("signature"), t * width + 1, F.lit(width)))).alias("tree", "key")).select(
+        "doc", "component", "tree", "n", "key", "sketch")
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before, opening = None, True
         for batch in batches:
-            key = np.frombuffer(b"".join(x[:4 * LEAST_PREFIX] for x in batch.column(3).to_pylist()), np.uint8)
-            rows = [*(batch.column(k).to_numpy() for k in range(3)), key.reshape(batch.num_rows, -1)]
+            if not batch.num_rows:
+                continue
+            key, sketch = (np.frombuffer(b"".join(x[:size] for x in batch.column(c).to_pylist()), np.uint8).reshape(
+                batch.num_rows, -1) for c, size in ((4, 4 * LEAST_PREFIX), (5, None)))
+            rows = [*(batch.column(k).to_numpy() for k in range(4)), key, sketch]
             new = 0 if before is None else len(before[0])
-            doc, group, tree, key = rows = rows if before is None else [np.concatenate(x) for x in zip(before, rows)]
+            doc, group, tree, n, key, sketch = rows = rows if before is None else [np.concatenate(x) for x in zip(before, rows)]
+            run = np.cumsum(np.append(False, (tree[1:] != tree[:-1]) | (key[1:] != key[:-1]).any(axis=1)))
+            crowded = (np.bincount(run)[run] > reach + 1) | (opening & (run == 0))
             for k in range(1, reach + 1):
                 right = np.arange(max(new, k), len(doc))
                 left = right - k
-                near = (tree[left] == tree[right]) & (key[left] == key[right]).all(axis=1) & (group[left] != group[right])
+                near = (run[left] == run[right]) & (group[left] != group[right]) & (
+                    100 * np.minimum(n[left], n[right]) >= percent * np.maximum(n[left], n[right]))
+                if crowds and k > 1:
+                    near &= ~crowded[right]
+                left, right = left[near], right[near]
+                near = _alike(sketch[left], sketch[right], similarity)
                 left, right = doc[left[near]], doc[right[near]]
                 yield pa.record_batch({"a": np.minimum(left, right), "b": np.maximum(left, right)})
-            if crowds and len(doc):
-                run = np.cumsum(np.append(False, (tree[1:] != tree[:-1]) | (key[1:] != key[:-1]).any(axis=1)))
-                crowd = doc[(np.bincount(run)[run] > reach + 1) | (opening & (run == 0))]
-                yield pa.record_batch({"a": crowd, "b": crowd})
+            if crowds:
+                yield pa.record_batch({"a": doc[crowded], "b": doc[crowded]})
             opening &= len(doc) <= reach + 1
             before = [x[-reach - 1:] for x in rows]
         if crowds and before is not None and len(before[0]):
-            doc, _, tree, key = before
+            doc, _, tree, _, key, _ = before
             crowd = doc[(tree == tree[-1]) & (key == key[-1]).all(axis=1)]
             yield pa.record_batch({"a": crowd, "b": crowd})
 
@@ -142,19 +173,6 @@ def _members(pairs: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
     table.destroy()
 
 
-def _likely(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Pairs whose signatures agree about as often as those of similar sets, at five deviations less."""
-    least = similarity - 5 * (similarity * (1 - similarity) / (TREES * DEPTH)) ** 0.5
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint32).reshape(-1, TREES * DEPTH) for k in (2, 3))
-            yield batch.select([0, 1]).filter(pa.array((x == y).mean(axis=1) >= least))
-
-    side = lambda name: texts.select(F.col("doc").alias(name), F.col("signature").alias(f"s{name}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "sa", "sb").mapInArrow(compare, "a long, b long")
-
-
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     percent = round(100 * similarity)
@@ -236,7 +254,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     profiles = stored(_profiles(docs, shingle_words), "profiles")
     # Equal sets are linked without a comparison; one text stands for each.
     texts = stored(profiles.where("n > 0").groupBy("s1", "s2", "n").agg(
-        F.min_by("signature", "doc").alias("signature"), F.min("doc").alias("doc")), "texts")
+        F.min_by("signature", "doc").alias("signature"), F.min_by("sketch", "doc").alias("sketch"),
+        F.min("doc").alias("doc")), "texts")
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -250,16 +269,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
             return stored(members(docs).mapInArrow(sets_of, "doc long, set binary").dropDuplicates(["doc"]), "sets")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        with _members(pairs) as members:
-            pairs = stored(_likely(pairs, members(texts), similarity), "likely")
         return stored(_confirmed(pairs, sets_in(pairs), similarity), "links")
 
     def grouped(groups: DataFrame) -> DataFrame:
         return texts.join(groups, F.col("doc") == F.col("node"), "left").select(
-            "doc", "signature", F.coalesce("component", "doc").alias("component"))
+            "doc", "n", "signature", "sketch", F.coalesce("component", "doc").alias("component"))
 
-    links = confirmed(stored(_neighbours(texts.withColumn("component", F.col("doc")), FIRST_TREES, 1), "neighbours"))
-    near = stored(_neighbours(grouped(components(links)), TREES, REACH, crowds=True), "neighbours")
+    links = confirmed(stored(_neighbours(texts.withColumn("component", F.col("doc")), FIRST_TREES, 1, similarity), "neighbours"))
+    near = stored(_neighbours(grouped(components(links)), TREES, REACH, similarity, crowds=True), "neighbours")
     links = links.unionByName(confirmed(near.where("a <> b")))
     groups = components(links)
     crowd = near.where("a = b")
