@@ -113,8 +113,12 @@ def decode(ids: np.ndarray, stored: str) -> bytes:
 #: surrounds it, so the parts between such blanks can be encoded on their own.
 _CUT = re.compile(r" (?=\S)")
 _OTHER_BLANK = re.compile(r" (?!\S)")
-_KNOWN_BYTES = 24 << 20
+_KNOWN_BYTES = 16 << 20
 _ENTRY_BYTES = 200
+#: Bytes of new parts that the library gets at a time; it needs a hundred times as much.
+_PORTION = 1 << 16
+#: Texts that are decoded at a time.
+_ROWS = 256
 
 
 class Encoder:
@@ -130,15 +134,19 @@ class Encoder:
         self.held = 0
 
     def _learn(self, parts: list[str]) -> None:
-        """Encode new parts in one go and tell them apart by their sizes in bytes."""
-        ids = np.array(self.tokenizer.encode_batch_fast(
-            ["".join(" " + part for part in parts)], add_special_tokens=False)[0].ids, "<u4")
+        """Encode new parts some at a time, in one go each, and tell them apart by their sizes in bytes."""
+        sizes = np.array([len(part.encode()) + 1 for part in parts])
+        portion = np.cumsum(sizes) // _PORTION
         starts = token_bytes(self.stored)[1]
-        passed = np.cumsum((starts[1:] - starts[:-1])[ids])
-        ends = 4 * (np.searchsorted(passed, np.cumsum([len(part.encode()) + 1 for part in parts])) + 1)
-        packed = ids.tobytes()
-        self.known.update(zip(parts, (packed[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist()))))
-        self.held += len(packed) + sum(map(len, parts)) + _ENTRY_BYTES * len(parts)
+        for lo, hi in zip(*(np.searchsorted(portion, np.unique(portion), side) for side in ("left", "right"))):
+            own = parts[lo:hi]
+            ids = np.array(self.tokenizer.encode_batch_fast(
+                ["".join(" " + part for part in own)], add_special_tokens=False)[0].ids, "<u4")
+            passed = np.cumsum((starts[1:] - starts[:-1])[ids])
+            ends = 4 * (np.searchsorted(passed, np.cumsum(sizes[lo:hi])) + 1)
+            packed = ids.tobytes()
+            self.known.update(zip(own, (packed[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist()))))
+            self.held += len(packed) + sum(map(len, own)) + _ENTRY_BYTES * len(own)
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """Per text, its ids as little-endian unsigned 32-bit integers."""
@@ -172,19 +180,20 @@ def encode_text(docs: DataFrame, vocabulary: str, text: str = "text", out: str =
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(stored.value)
         for column in batches:
-            ids, spans = [], []
-            for part in wa.chunks(column, size=wa.CHUNK_BYTES // 2):
+            # Ids go out with each portion: those of a whole batch would take several times its memory.
+            for part in wa.chunks(column, size=wa.CHUNK_BYTES // 4):
                 texts = [x or "" for x in column[part.lo:part.hi].to_pylist()]
+                spans = []
                 if offsets:
                     found = load(stored.value).encode_batch(texts, add_special_tokens=False)
-                    ids += [np.array(x.ids, "<u4").tobytes() for x in found]
-                    spans += [x.offsets for x in found]
+                    ids = [np.array(x.ids, "<u4").tobytes() for x in found]
+                    spans = [x.offsets for x in found]
                 else:
-                    ids += encoder(texts)
-            arrays = [pa.array(ids, pa.binary())]
-            arrays += [pa.array([[s[k] for s in x] for x in spans], pa.list_(pa.int32()))
-                       for k in range(2) if offsets]
-            yield pa.StructArray.from_arrays(arrays, names=fields)
+                    ids = encoder(texts)
+                arrays = [pa.array(ids, pa.binary())]
+                arrays += [pa.array([[s[k] for s in x] for x in spans], pa.list_(pa.int32()))
+                           for k in range(2) if offsets]
+                yield pa.StructArray.from_arrays(arrays, names=fields)
 
     return docs.withColumn(out, encode(F.col(text)))
 
@@ -201,7 +210,8 @@ def decode_ids(encoded: DataFrame, vocabulary: str, ids: str = "tokens.ids",
     @F.arrow_udf("binary")
     def bytes_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in batches:
-            yield pa.array([decode(np.frombuffer(x.as_py() or b"", "<u4"), stored.value) for x in column],
-                           pa.binary())
+            for lo in range(0, len(column), _ROWS):
+                yield pa.array([decode(np.frombuffer(x.as_py() or b"", "<u4"), stored.value)
+                                for x in column[lo:lo + _ROWS]], pa.binary())
 
     return encoded.withColumn(out, bytes_of(F.col(ids)))
