@@ -180,3 +180,34 @@ def budget_recommendation(matrix: DataFrame, share: float = 0.5,
              .otherwise("ok"))
     return matrix.select("country_code", "total_spend", *[f"ROI_{s}" for s in sources],
                          label.alias("recommendation"))
+
+
+def budget_increase_forecast(ads: DataFrame, growth: float = 0.2) -> DataFrame:
+    """Return on ad spend of each country and media source if its budget grows by the share ``growth``.
+
+    Revenue is taken to follow a power of spend.  The power, ``elasticity``, is
+    the slope of log revenue on log spend over the days that have both; under
+    1, each further dollar brings in less than the one before.  Days are summed
+    up first, and everything else comes from running sums over them.
+    """
+    if growth <= 0:
+        raise ValueError("growth must be above 0")
+    zero = F.lit(0).cast("decimal(18,2)")
+    daily = ads.groupBy("country_code", "media_source", "report_date").agg(
+        F.sum(F.coalesce("spend_usd", zero)).alias("spend"), F.sum(F.coalesce("erevenue_12month_usd", zero)).alias("revenue"))
+    both = (F.col("spend") > 0) & (F.col("revenue") > 0)
+    x, y = (F.when(both, F.log(F.col(c).cast("double"))) for c in ("spend", "revenue"))
+    sources = daily.groupBy("country_code", "media_source").agg(
+        safe_ratio(F.sum("revenue"), F.sum("spend"), 0.0).alias("ROI"), F.count_if(both).alias("days"),
+        (F.min(F.when(both, F.col("spend"))) < F.max(F.when(both, F.col("spend")))).alias("varies"),
+        F.regr_sxx(y, x).alias("sxx"), F.regr_sxy(y, x).alias("sxy"), F.regr_syy(y, x).alias("syy"))
+    slope = F.when((F.col("days") > 2) & F.col("varies"), F.try_divide("sxy", "sxx"))
+    unexplained = F.greatest(F.col("syy") - F.col("elasticity") * F.col("sxy"), F.lit(0.0))
+    error = F.sqrt(F.try_divide(F.try_divide(unexplained, F.col("days") - 2), F.col("sxx")))
+    added = lambda power: F.col("ROI") * (F.pow(F.lit(1 + growth), power) - 1) / growth
+    power = F.col("elasticity")
+    return sources.withColumn("elasticity", slope).select(
+        "country_code", "media_source", "ROI",
+        (F.col("ROI") == F.max("ROI").over(Window.partitionBy("country_code"))).alias("best_source"), "days", "elasticity",
+        (F.col("ROI") * F.pow(F.lit(1 + growth), power - 1)).alias("roi_forecast"), added(power).alias("added_return"),
+        added(power - 1.96 * error).alias("added_return_lower"), added(power + 1.96 * error).alias("added_return_upper"))

@@ -44,6 +44,29 @@ def churn_by_tenure(df: DataFrame, segment: str = "contract", tenure: str = "ten
             .agg(F.count(F.lit(1)).cast("bigint").alias("customers")))
 
 
+def churn_survival(df: DataFrame, segment: str = "contract") -> DataFrame:
+    """Share of customers who stay beyond each month of tenure (Kaplan-Meier), with 95 % bounds (Greenwood).
+
+    Customers who have not left count as at risk up to their tenure.  The
+    windows run over one row per segment and tenure, not over customers.
+    """
+    customers = df.where(F.col("churn").isin("Yes", "No")).select("customer_id", segment, "tenure", "churn").distinct()
+    months = customers.groupBy(segment, "tenure").agg(
+        F.count("*").alias("customers"), F.count_if(F.col("churn") == "Yes").alias("churned"))
+    by_tenure = Window.partitionBy(segment).orderBy("tenure")
+    at_risk = months.withColumn("at_risk", F.sum("customers").over(
+        by_tenure.rowsBetween(Window.currentRow, Window.unboundedFollowing)))
+    stays = 1 - F.col("churned") / F.col("at_risk")
+    spread = F.try_divide(F.col("churned"), F.col("at_risk") * (F.col("at_risk") - F.col("churned")))
+    # Zero once all have left: a sum of logarithms cannot hold it.
+    survival = F.when(F.min(stays).over(by_tenure) > 0, F.exp(F.sum(F.when(stays > 0, F.log(stays))).over(by_tenure))).otherwise(0.0)
+    out = at_risk.withColumns({"survival": survival, "error": F.coalesce(F.sqrt(F.sum(spread).over(by_tenure)), F.lit(0.0))})
+    error = 1.96 * F.col("survival") * F.col("error")
+    return out.select(segment, "tenure", "at_risk", "churned", "survival",
+                      F.greatest(F.col("survival") - error, F.lit(0.0)).alias("survival_lower"),
+                      F.least(F.col("survival") + error, F.lit(1.0)).alias("survival_upper"))
+
+
 # --------------------------------------------------------------------------- encoding
 
 def label_column(label: str = "churn") -> Column:

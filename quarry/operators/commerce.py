@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.columns import (EXCLUDED_ORDER_STATUSES, month_start,
                                       safe_ratio, valid_status)
+from quarry.operators.churn import score_counts_desc
 
 
 def first_repeat_orders(orders: DataFrame,
@@ -182,3 +183,64 @@ def cohort_retention(items: DataFrame,
     return out.select("cohort_month", "purchase_month", "month_index",
                       F.col("cohort_size").cast("bigint").alias("cohort_size"), "active_users",
                       safe_ratio("active_users", "cohort_size").alias("retention"))
+
+
+def buyers(items: DataFrame, exclude_status: Sequence[str] = EXCLUDED_ORDER_STATUSES) -> DataFrame:
+    """One row per buyer: days since the last purchase, number of orders and money spent."""
+    valid = items.where(valid_status("status", exclude_status)).select(
+        "id", "user_id", "order_id", "created_at", "sale_price").distinct()
+    per_order = valid.groupBy("user_id", "order_id").agg(
+        F.max("created_at").alias("last"), F.sum("sale_price").alias("paid"))
+    found = per_order.groupBy("user_id").agg(
+        F.to_date(F.max("last")).alias("last"), F.count("order_id").alias("frequency"),
+        F.coalesce(F.sum("paid"), F.lit(0)).cast("decimal(28,4)").alias("monetary"))
+    newest = found.agg(F.max("last").alias("newest"))
+    return found.crossJoin(F.broadcast(newest)).select(
+        "user_id", F.datediff("newest", "last").alias("recency_days"), "frequency", "monetary")
+
+
+def customer_segments(found: DataFrame, scores: int = 5) -> DataFrame:
+    """Score :func:`buyers`, read from a written table, from 1 to ``scores`` by recency, frequency and money.
+
+    A score tells how many buyers are strictly worse, so equal values score
+    alike.  It can only rise at ``scores`` - 1 values of a measure.  Those are
+    found from counts per distinct value and sent to all tasks, instead of
+    putting all buyers in order.
+    """
+    better = {"recency": -F.col("recency_days"), "frequency": F.col("frequency"), "monetary": F.col("monetary")}
+    columns = []
+    for name, value in better.items():
+        counts = score_counts_desc(found.select(value.alias("value"), F.lit(1.0).alias("one")), "one", "value")
+        worse = F.col("P") - F.col("pos_above") - F.col("pos")
+        steps = counts.agg(*[F.min(F.when(worse * scores >= F.col("P") * k, F.col("s"))).alias(str(k))
+                             for k in range(1, scores)]).first()
+        score = F.lit(1)
+        for step in steps:
+            if step is not None:
+                score += F.when(value >= F.lit(step), 1).otherwise(0)
+        columns.append(score.cast("int").alias(f"{name}_score"))
+    scored = found.select("user_id", "recency_days", "frequency", "monetary", *columns)
+    return scored.withColumn("segment", F.concat(*[F.col(f"{name}_score").cast("string") for name in better]))
+
+
+def products_bought_together(items: DataFrame, exclude_status: Sequence[str] = EXCLUDED_ORDER_STATUSES) -> DataFrame:
+    """Pairs of products found in the same order, with their lift over chance.
+
+    Orders are reduced to their distinct products before they are joined with
+    themselves.  Tasks count pairs before they are shuffled, and adaptive
+    execution splits the join where one order is very large.
+    """
+    baskets = items.where(valid_status("status", exclude_status)).select("order_id", "product_id").distinct()
+    one, two = (baskets.select("order_id", F.col("product_id").alias(f"product_{k}")) for k in (1, 2))
+    pairs = (one.join(two, "order_id").where("product_1 < product_2")
+             .groupBy("product_1", "product_2").agg(F.count("*").alias("orders_both")))
+    sold = baskets.groupBy("product_id").agg(F.count("*").alias("orders"))
+    for k in (1, 2):
+        pairs = pairs.join(sold.select(F.col("product_id").alias(f"product_{k}"), F.col("orders").alias(f"orders_{k}")),
+                           f"product_{k}")
+    orders = baskets.select("order_id").distinct().agg(F.count("*").alias("n"))
+    both = F.col("orders_both")
+    return pairs.crossJoin(F.broadcast(orders)).select(
+        "product_1", "product_2", "orders_both", "orders_1", "orders_2", (both / F.col("orders_1")).alias("share_1"),
+        (both / F.col("orders_2")).alias("share_2"),
+        (both.cast("double") * F.col("n") / F.col("orders_1") / F.col("orders_2")).alias("lift"))

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.relational import anti_join_not_null, latest_version
-from quarry.operators.stats import two_proportion_ztest
+from quarry.operators.stats import difference_of_means, holm_adjusted, two_proportion_ztest
 
 # Campaign groups of the four experiment arms and their labels, in order.
 ARM_GROUPS = {2101: "arm_a", 2102: "arm_b", 2103: "arm_c", 2104: "arm_d"}
 TEST_WEEK = ("2025-05-22", "2025-05-29")
+WEEK_BEFORE = ("2025-05-14", "2025-05-21")
 PUSH_EVENT_TYPE = 7
 HOLDOUT_TAG = "6"
 
@@ -110,10 +111,10 @@ def exposure_counts(events: DataFrame, start: str = TEST_WEEK[0],
             .groupBy("device_id").agg(F.count(F.lit(1)).cast("bigint").alias("push_qty")))
 
 
-def exposed_population(devices: DataFrame, events: DataFrame,
-                       holdout_tag: str = HOLDOUT_TAG, start: str = TEST_WEEK[0],
-                       end: str = TEST_WEEK[1]) -> DataFrame:
-    """Push experiment dataset: distinct (gadid, tag, country, push count).
+def exposed_devices(devices: DataFrame, events: DataFrame,
+                    holdout_tag: str = HOLDOUT_TAG, start: str = TEST_WEEK[0],
+                    end: str = TEST_WEEK[1]) -> DataFrame:
+    """The devices of the push experiment with their push counts.
 
     Eligible, uncontaminated devices (a NULL gadid is never excluded) that got
     at least one push, plus holdout-tag devices that got none.  Devices
@@ -126,8 +127,15 @@ def exposed_population(devices: DataFrame, events: DataFrame,
     counts = exposure_counts(events, start, end)
     joined = (clean.join(counts, clean["id"] == counts["device_id"], "left")
               .withColumn("push_qty", F.coalesce("push_qty", F.lit(0)).cast("bigint")))
-    kept = joined.where((F.col("push_qty") > 0)
-                        | ((F.col("tag") == holdout_tag) & (F.col("push_qty") == 0)))
+    return joined.where((F.col("push_qty") > 0)
+                        | ((F.col("tag") == holdout_tag) & (F.col("push_qty") == 0))).drop("device_id")
+
+
+def exposed_population(devices: DataFrame, events: DataFrame,
+                       holdout_tag: str = HOLDOUT_TAG, start: str = TEST_WEEK[0],
+                       end: str = TEST_WEEK[1]) -> DataFrame:
+    """Push experiment dataset: distinct (gadid, tag, country, push count) of :func:`exposed_devices`."""
+    kept = exposed_devices(devices, events, holdout_tag, start, end)
     return kept.select("gadid", "tag", "country_name", "push_qty").distinct()
 
 
@@ -190,9 +198,34 @@ def campaign_experiment_report(outcomes: DataFrame) -> DataFrame:
     pairs = one.join(two, "outcome").where("arm_1 < arm_2").select(
         "*", (F.col("reached_1") / F.col("people_1")).alias("rate_1"),
         (F.col("reached_2") / F.col("people_2")).alias("rate_2"), p_value.alias("p_value"))
-    ascending = Window.partitionBy("outcome").orderBy(F.col("p_value").asc_nulls_last(), "arm_1", "arm_2")
-    tests = F.count("p_value").over(Window.partitionBy("outcome"))
-    scaled = pairs.withColumn("scaled", (tests - F.row_number().over(ascending) + 1) * F.col("p_value"))
-    adjusted = F.when(F.col("p_value").isNotNull(), F.least(F.max("scaled").over(ascending), F.lit(1.0)))
-    return scaled.select("outcome", "arm_1", "arm_2", "people_1", "people_2", "rate_1", "rate_2",
-                         (F.col("rate_2") - F.col("rate_1")).alias("difference"), "p_value", adjusted.alias("p_adjusted"))
+    return holm_adjusted(pairs, ["arm_1", "arm_2"], family=["outcome"]).select(
+        "outcome", "arm_1", "arm_2", "people_1", "people_2", "rate_1", "rate_2",
+        (F.col("rate_2") - F.col("rate_1")).alias("difference"), "p_value", "p_adjusted")
+
+
+def push_experiment_report(devices: DataFrame, events: DataFrame, holdout_tag: str = HOLDOUT_TAG,
+                           before: tuple[str, str] = WEEK_BEFORE, during: tuple[str, str] = TEST_WEEK) -> DataFrame:
+    """How much each tag's people changed their app use in the test week, against the holdout.
+
+    Activity is every event but the pushes themselves.  Devices that share an
+    advertising id are one person.  Events are summed up per device before
+    they meet the devices, people per tag before tags are compared.
+    """
+    in_week = _date_in("created_at", *during)
+    changes = (events.where((F.col("event_type") != PUSH_EVENT_TYPE) & (in_week | _date_in("created_at", *before)))
+               .groupBy("device_id").agg(F.sum(F.when(in_week, 1).otherwise(-1)).alias("change")))
+    single = F.when(F.col("gadid").isNull(), F.col("id")).alias("single")
+    people = (exposed_devices(devices, events, holdout_tag, *during)
+              .join(changes, F.col("id") == F.col("device_id"), "left")
+              .groupBy("tag", "gadid", single).agg(F.coalesce(F.sum("change"), F.lit(0)).alias("change")))
+    tags = people.groupBy("tag").agg(F.count("*").alias("people"), F.avg("change").alias("mean_change"),
+                                     F.var_samp("change").alias("variance"))
+    holdout = tags.where(F.col("tag") == holdout_tag).agg(
+        F.coalesce(F.max("people"), F.lit(0)).alias("people_holdout"), F.max("mean_change").alias("mean_change_holdout"),
+        F.max("variance").alias("variance_holdout"))
+    effect, lower, upper, p_value = difference_of_means(
+        ("people", "mean_change", "variance"), ("people_holdout", "mean_change_holdout", "variance_holdout"))
+    tests = tags.where(F.col("tag") != holdout_tag).crossJoin(F.broadcast(holdout)).select(
+        "tag", "people", "people_holdout", "mean_change", "mean_change_holdout", effect.alias("effect"),
+        lower.alias("effect_lower"), upper.alias("effect_upper"), p_value.alias("p_value"))
+    return holm_adjusted(tests, ["tag"])

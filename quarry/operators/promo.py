@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.columns import normal_two_sided_p, safe_ratio
 from quarry.operators.relational import dense_rank_desc
-from quarry.operators.stats import beta_prob_sums, clip_probability, two_proportion_ztest
+from quarry.operators.stats import beta_prob_sums, clip_probability, difference_of_means, two_proportion_ztest
 
 ARMS = {1: "test", 2: "ctrl"}
 RECEIPT_KEY = ["promoid", "cg", "memberid", "created", "chequeid", "sumcheq", "sumreg"]
@@ -252,13 +252,10 @@ def promo_revenue_test(clean: DataFrame) -> DataFrame:
     arms = members.groupBy("promoid").agg(*[moment.alias(f"{name}_{arm}") for cg, arm in ARMS.items() for name, moment in (
         ("customers", F.count_if(F.col("cg") == cg)), ("mean", F.avg(F.when(F.col("cg") == cg, F.col("revenue")))),
         ("variance", F.var_samp(F.when(F.col("cg") == cg, F.col("revenue")))))])
-    enough = (F.col("customers_test") > 1) & (F.col("customers_ctrl") > 1)
-    error = F.when(enough, F.sqrt(F.try_divide("variance_test", "customers_test")
-                                  + F.try_divide("variance_ctrl", "customers_ctrl")))
-    delta = F.col("mean_test") - F.col("mean_ctrl")
+    delta, lower, upper, p_value = difference_of_means(
+        *[(f"customers_{arm}", f"mean_{arm}", f"variance_{arm}") for arm in ("test", "ctrl")])
     return arms.select("promoid", "customers_test", "customers_ctrl", "mean_test", "mean_ctrl", delta.alias("delta"),
-                       (delta - 1.96 * error).alias("delta_lower"), (delta + 1.96 * error).alias("delta_upper"),
-                       normal_two_sided_p(F.try_divide(delta, error)).alias("p_value"))
+                       lower.alias("delta_lower"), upper.alias("delta_upper"), p_value.alias("p_value"))
 
 
 def promo_arm_balance(promo: DataFrame, test_share: float = 0.8) -> DataFrame:

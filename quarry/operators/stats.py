@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import col_of, normal_two_sided_p
@@ -58,6 +58,31 @@ def two_proportion_ztest(xt, nt, xc, nc) -> tuple[Column, Column]:
     return z, F.when(ok, normal_two_sided_p(z))
 
 
+def difference_of_means(test: tuple, control: tuple) -> tuple[Column, Column, Column, Column]:
+    """Compare two arms given as (count, mean, sample variance): delta, its 95 % bounds and the two-sided p-value.
+
+    The bounds and the p-value are NULL when an arm has fewer than two members,
+    the p-value also when no member differs from its arm's mean.
+    """
+    (n_t, mean_t, var_t), (n_c, mean_c, var_c) = ([col_of(c) for c in arm] for arm in (test, control))
+    error = F.when((n_t > 1) & (n_c > 1), F.sqrt(F.try_divide(var_t, n_t) + F.try_divide(var_c, n_c)))
+    delta = mean_t - mean_c
+    return delta, delta - 1.96 * error, delta + 1.96 * error, normal_two_sided_p(F.try_divide(delta, error))
+
+
+def holm_adjusted(tests: DataFrame, keys: list[str], family: list[str] | None = None,
+                  p_value: str = "p_value", out: str = "p_adjusted") -> DataFrame:
+    """Add p-values corrected for the number of tests per ``family`` by Holm's method; NULL stays NULL.
+
+    ``keys`` put tests of equal p-value in order.  For summaries with few rows
+    a family, such as one per arm: a family is ordered in one task.
+    """
+    whole = Window.partitionBy(*(family or []))
+    ascending = whole.orderBy(F.col(p_value).asc_nulls_last(), *keys)
+    scaled = tests.withColumn(out, (F.count(p_value).over(whole) - F.row_number().over(ascending) + 1) * F.col(p_value))
+    return scaled.withColumn(out, F.when(F.col(p_value).isNotNull(), F.least(F.max(out).over(ascending), F.lit(1.0))))
+
+
 def clip_probability(c) -> Column:
     """Clamp a summed probability into [0, 1] (rounding can overshoot slightly)."""
     v = col_of(c)

@@ -20,6 +20,11 @@ def channel_economics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ads.channel_economics(ad_spend_parse(spark, tables_dir))
 
 
+def budget_increase_forecast(spark: SparkSession, tables_dir: str, growth: float = 0.2) -> DataFrame:
+    """Return on ad spend of each country and media source if its budget grows by ``growth``."""
+    return ads.budget_increase_forecast(ad_spend_parse(spark, tables_dir), growth)
+
+
 def channel_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per country: ``<metric>_<source>`` for the six metrics, plus total_spend."""
     return ads.channel_matrix(channel_economics(spark, tables_dir))

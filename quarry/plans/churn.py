@@ -22,6 +22,11 @@ def churn_by_tenure(spark: SparkSession, tables_dir: str) -> DataFrame:
     return churn.churn_by_tenure(_customers(spark, tables_dir))
 
 
+def churn_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of customers who stay beyond each month of tenure, per contract type."""
+    return churn.churn_survival(_customers(spark, tables_dir))
+
+
 def encode_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """customer_id, label (1.0 Yes / 0.0 No / NULL) and a feature array."""
     return churn.encode_features(_customers(spark, tables_dir))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import commerce
-from quarry.session import report_path
+from quarry.session import report_path, scratch_path
 from quarry.sources.files import export_report
 from quarry.sources.tables import read_table
 
@@ -32,6 +32,18 @@ def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return commerce.cohort_retention(read_table(spark, tables_dir, "order_items"))
 
 
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buyers scored by how recently, how often and for how much they bought."""
+    path = scratch_path(spark, "buyers")
+    commerce.buyers(read_table(spark, tables_dir, "order_items")).write.parquet(path)
+    return commerce.customer_segments(spark.read.parquet(path))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products found in the same order, with their lift over chance."""
+    return commerce.products_bought_together(read_table(spark, tables_dir, "order_items"))
+
+
 def orders_table_export(spark: SparkSession, tables_dir: str,
                         target: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Export the whole orders table as report files and return its rows.

@@ -46,6 +46,11 @@ def exposed_population(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   read_table(spark, tables_dir, "push_events"))
 
 
+def push_experiment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each tag's people changed their app use in the test week, against the holdout."""
+    return exp.push_experiment_report(read_table(spark, tables_dir, "devices"), read_table(spark, tables_dir, "push_events"))
+
+
 def pushes_by_tag_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Experiment pushes by the device's tag when pushed and its tag now."""
     return exp.pushes_by_tag_history(read_table(spark, tables_dir, "devices"), read_table(spark, tables_dir, "push_events"))

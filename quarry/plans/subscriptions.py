@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.operators import forecast, subscriber_value, subscriptions as subs
+from quarry.operators import forecast, renewal_risk as renewals, subscriber_value, subscriptions as subs
 from quarry.sources.files import export_report, write_report
 from quarry.session import report_path, scratch_path
 from quarry.sources.tables import read_table
@@ -87,6 +87,13 @@ def subscriber_value_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return subscriber_value.subscriber_value_model(spark.read.parquet(path))
 
 
+def renewal_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each subscription purchase is to be renewed, as known a day before it expires."""
+    path = scratch_path(spark, "purchase_features")
+    renewals.purchase_features(_events(spark, tables_dir)).write.parquet(path)
+    return renewals.renewal_risk(spark.read.parquet(path))
+
+
 def subscription_reports_job(spark: SparkSession, tables_dir: str,
                              target: str | None = None) -> DataFrame:
     """Write renewal chains, subscriber state and net cohort LTV; return row counts.
