@@ -1,19 +1,18 @@
-"""A bigram language model whose counts live in one Bloom filter.
-
-A count is stored as its order of magnitude: an n-gram of level 3 is in the
-filter as (n-gram, 1), (n-gram, 2) and (n-gram, 3).  Asking for one level after
-the other until one is missing gives the level back.  The filter holds n-grams
-from about ``MIN_SHARE`` of the corpus on, and there can be no more than
-1 / ``MIN_SHARE`` of those per order, so the filter that all workers get stays
-below a fixed size however large the corpus is.  Rarer n-grams stay in a table,
-which is joined with the places in the texts that the filter leaves open.
+"""A bigram language model whose pair counts live in Bloom filters, one for each segment of all pairs.
+
+A count is stored by its order of magnitude: a pair of level 3 is in the
+filter as (pair, 1), (pair, 2) and (pair, 3).  Asking for one level after the
+other until one is missing gives the level back.
+
+The model grows with the corpus, so it is neither collected nor sent to all
+workers.  Instead the texts are taken in packs, and each pack asks every
+segment once for the distinct words and pairs that fall into it.  The same
+questions carry the pack's own counts, from which the segment is learned.
+More texts make more packs and more segments, but none of them larger.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,131 +20,128 @@ from pyspark.sql import functions as F
 
 from quarry.llm import wordarrays as wa
 from quarry.llm.components import stored
-from quarry.session import scratch_path
 
-#: The filter holds an n-gram from this share of all tokens on, rounded up to a power of two.
-MIN_SHARE = 2.0 ** -26
-#: Words from this share on are sent to all workers with exact counts; 1 / share words at most.
-COMMON_SHARE = 2.0 ** -18
-SEGMENTS = 512
-#: Bits for each entry there could be; real texts have a third of those at most.
-BITS_PER_ENTRY = 5
-PROBES = 4
+#: Bytes of text in a pack, on average; a single text is never cut.
+PACK_BYTES = 4 << 20
+#: Packs of text for each segment of the model.
+PACKS_PER_SEGMENT = 6
+BITS_PER_ENTRY = 16
+PROBES = 6
+#: The least counts of the levels: 1, 2, 3, 4, 6, 8, 12, 16 and so on.
+LEAST = np.array([1] + [n << k for k in range(40) for n in (2, 3)], np.int64)
 
 _U = np.uint64
 _END = wa.mix(np.array([1], np.uint64))[0]
 _START = wa.mix(np.array([2], np.uint64))[0]
 
 
-def _tokens(texts: wa.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of each text's words and end, the hash before each, and each text's first token."""
-    found = wa.words(texts)
-    tokens = np.insert(found.hashes, found.first[1:], _END)
-    first = found.first + np.arange(len(found.first))
-    before = np.roll(tokens, 1)
-    before[first[:-1]] = _START
-    return tokens, before, first
-
+class _Pack:
+    """The tokens of some texts, as places in their sorted distinct words and pairs.
 
-def _bigrams(tokens: np.ndarray, before: np.ndarray) -> np.ndarray:
-    return wa.mix(before * _U(0xD6E8FEB86659FD93) + tokens)
+    A token is a word or the end of a text.  The distinct keys do not depend on
+    the order of the texts, so a pack can be read twice in different orders.
+    """
 
+    def __init__(self, column: pa.ChunkedArray):
+        [texts] = wa.chunks(pa.concat_arrays(column.chunks), lower=True, size=1 << 62)
+        found = wa.words(texts)
+        tokens = np.insert(found.hashes, found.first[1:], _END)
+        self.first = (found.first + np.arange(len(found.first)))[:-1]
+        self.sizes = np.diff(found.first) + 1
+        before = np.roll(tokens, 1)
+        before[self.first] = _START
+        self.words, self.word_at = np.unique(tokens, return_inverse=True)
+        self.pairs, self.pair_at = np.unique(wa.mix(before * _U(0xD6E8FEB86659FD93) + tokens), return_inverse=True)
 
-def _counted(docs: DataFrame, keys: Callable[[wa.Texts], np.ndarray]) -> DataFrame:
-    """How often each key occurs, summed up per batch."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in wa.chunks(batch.column(0), lower=True, size=2 * wa.CHUNK_BYTES):
-                found, n = np.unique(keys(texts), return_counts=True)
-                yield pa.record_batch({"key": found.view(np.int64), "n": n.astype(np.int32)})
 
-    return docs.select("text").mapInArrow(count, "key long, n int")
+def _edges(keys: np.ndarray, segments: int) -> np.ndarray:
+    """Where each segment starts in sorted keys; segments share out the range of keys evenly."""
+    return np.searchsorted((keys >> _U(32)) * _U(segments) >> _U(32), np.arange(segments + 1))
 
 
 class _Filter:
-    """Bits in equal segments; all entries of an n-gram fall into the segment its hash names."""
-
-    def __init__(self, bits: np.ndarray, words_per_segment: int):
-        self.bits, self.size = bits, words_per_segment * 64
+    """Levels of 32-bit keys."""
 
-    @staticmethod
-    def segment(keys: np.ndarray) -> np.ndarray:
-        return (keys >> _U(55)).astype(np.int64)
+    def __init__(self, keys: np.ndarray, levels: np.ndarray):
+        self.size = int(levels.sum()) * BITS_PER_ENTRY + 64
+        bits = np.zeros(self.size, bool)
+        for level in range(1, int(levels.max(initial=0)) + 1):
+            for place in self._places(keys[levels >= level], level):
+                bits[place] = True
+        self.bits = np.packbits(bits)
 
-    def places(self, keys: np.ndarray, level: int) -> Iterator[np.ndarray]:
+    def _places(self, keys: np.ndarray, level: int):
         h = wa.mix(keys + _U(level * 0x9E3779B97F4A7C15 % 2**64))
         step = (h >> _U(32)) | _U(1)
         for k in range(PROBES):
-            yield ((h & _U(0xFFFFFFFF)) + _U(k) * step) % _U(self.size)
+            yield (((h & _U(0xFFFFFFFF)) + _U(k) * step) % _U(self.size)).astype(np.int64)
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """The stored level of each key, 0 for those that are not held."""
-        out = np.zeros(len(keys), np.int64)
-        left, level = np.arange(len(keys)), 0
+        out, left, level = np.zeros(len(keys), np.uint8), np.arange(len(keys)), 0
         while len(left):
             level += 1
-            own = keys[left]
-            base = self.segment(own) * (self.size // 64)
             held = np.ones(len(left), bool)
-            for place in self.places(own, level):
-                held &= (self.bits[base + (place >> _U(6)).astype(np.int64)] >> (place & _U(63))) & _U(1) == 1
+            for place in self._places(keys[left], level):
+                held &= self.bits[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1 == 1
             left = left[held]
             out[left] = level
         return out
 
 
-def _build(counts: DataFrame, total: int, least: float) -> tuple[bytes, int]:
-    """The filter over (key, n) rows: keys that occur at least ``least`` times, by level.
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def _split(values: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    return [part.tobytes() for part in np.split(values, np.cumsum(sizes)[:-1])]
 
-    ``total`` is the sum of all ``n``.  A key has at most n / ``least`` levels, so
-    the filter's size follows from ``total`` before anything is counted.
+
+def _questions(packs: DataFrame, segments: int) -> DataFrame:
+    """Per pack and segment: its distinct words and pairs there, with their counts in texts to learn from."""
+    def ask(table: pa.Table) -> pa.Table:
+        pack = _Pack(table.column("text"))
+        learned = np.repeat(~table.column("held_out").to_numpy(), pack.sizes)
+        found = {"segment": pa.array(np.arange(segments, dtype=np.int32)),
+                 "pack": pa.array(np.full(segments, table.column("pack")[0].as_py()))}
+        for name, keys, at, kind in (("words", pack.words, pack.word_at, np.uint64), ("pairs", pack.pairs, pack.pair_at, np.uint32)):
+            sizes = np.diff(_edges(keys, segments))
+            # Pairs of a segment differ in their low bits about as well as a filter tells them apart.
+            found[name] = pa.array(_split(keys.astype(kind), sizes), pa.binary())
+            found[f"n_{name}"] = pa.array(_split(np.bincount(at[learned], minlength=len(keys)).astype(np.uint32), sizes), pa.binary())
+        table = pa.table(found)
+        return table.filter(pa.array([bool(w or p) for w, p in zip(found["words"].to_pylist(), found["pairs"].to_pylist())]))
+
+    return packs.groupBy("pack").applyInArrow(
+        ask, "segment int, pack long, words binary, n_words binary, pairs binary, n_pairs binary")
+
+
+def _answers(questions: DataFrame) -> DataFrame:
+    """Per question: exact counts of its words and levels of its pairs over the whole corpus.
+
+    One answer of each segment also has the sum of its words' counts and the
+    number of words seen, ``total`` and ``distinct``; the others have 0.
     """
-    spark = counts.sparkSession
-    words = int(total / least * BITS_PER_ENTRY / SEGMENTS / 64) + 2
-    level = F.floor(F.log2(F.col("n") / least)).cast("int") + 1
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shape, size = _Filter(np.empty(0), words), words * 64
-        table, touched = np.zeros((SEGMENTS, size), bool), np.zeros(SEGMENTS, bool)  # only touched rows take up memory
-        for batch in batches:
-            keys, levels = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
-            touched[shape.segment(keys)] = True
-            for level in range(1, int(levels.max(initial=0)) + 1):
-                keys, levels = keys[levels >= level], levels[levels >= level]
-                for place in shape.places(keys, level):
-                    table[shape.segment(keys), place.astype(np.int64)] = True
-        for k in np.flatnonzero(touched).tolist():
-            packed = np.packbits(table[k], bitorder="little").tobytes()
-            yield pa.record_batch({"segment": pa.array([k], pa.int32()), "bits": pa.array([packed])})
-
-    path = scratch_path(spark, "filter")
-    # Rows of one segment meet in one task, so each task makes whole segments.
-    (counts.repartition(F.shiftrightunsigned("key", 55).alias("segment"))
-     .groupBy(F.shiftrightunsigned("key", 55).alias("segment"), "key").agg(F.sum("n").alias("n"))
-     .where(F.col("n") >= least).select("key", level.alias("level"))
-     .mapInArrow(fill, "segment int, bits binary").write.parquet(path))
-    bits = np.zeros(SEGMENTS * words, np.uint64)
-    for row in spark.read.parquet(path).toLocalIterator():
-        bits[row.segment * words:(row.segment + 1) * words] |= np.frombuffer(row.bits, np.uint64)
-    return bits.tobytes(), words
-
-
-def _looked_up(scored: DataFrame, rare: DataFrame, weight: float, room: int) -> DataFrame:
-    """Per ``row``, the log10 probability of the tokens in ``open``, with the counts missing there taken from ``rare``."""
-    terms = scored.select("row", F.explode("open").alias("t")).groupBy("row", "t").agg(F.count("*").alias("times")).select(
-        "row", "t.*", "times")
-    asked = terms.select("row", "pair", F.explode(F.array(*(
-        F.struct(F.lit(name).alias("name"), F.when(F.col(f"n_{name}") == 0, F.col(name)).alias("key"))
-        for name in ("pair", "context", "alone")))).alias("ask")).select("row", "pair", "ask.*").where("key is not null")
-    # The middle of a count's order of magnitude, as the filter gives it.
-    count = F.when(F.col("n") == 1, 1.0).otherwise(F.pow(F.lit(2.0), F.floor(F.log2("n")) + 0.5))
-    answers = asked.join(rare, "key").groupBy("row", "pair").agg(*(
-        F.max(F.when(F.col("name") == name, count)).alias(f"more_{name}") for name in ("pair", "context", "alone")))
-    pair, context, alone = (F.when(F.col(f"n_{name}") > 0, F.col(f"n_{name}")).otherwise(F.coalesce(f"more_{name}", F.lit(0.0)))
-                            for name in ("pair", "context", "alone"))
-    chance = (F.least(pair, context) + weight * (alone + 1) / room) / (context + weight)
-    return terms.join(answers, ["row", "pair"], "left").groupBy("row").agg(
-        F.sum(F.col("times") * F.log10(F.least(chance, F.lit(1.0)))).alias("more_score"))
+    def answer(table: pa.Table) -> pa.Table:
+        sums, places = {}, {}
+        for name, kind in (("words", np.uint64), ("pairs", np.uint32)):
+            keys, places[name] = np.unique(_joined(table.column(name), kind), return_inverse=True)
+            n = np.bincount(places[name], _joined(table.column(f"n_{name}"), np.uint32), len(keys)).astype(np.int64)
+            sums[name] = keys.astype(np.uint64), n
+        pairs, n = sums["pairs"]
+        seen = n > 0
+        levels = _Filter(pairs[seen], np.searchsorted(LEAST, n[seen], side="right")).levels(pairs)
+        sizes = {name: np.array([len(x) // width for x in table.column(name).to_pylist()]) for name, width in (("words", 8), ("pairs", 4))}
+        once = np.arange(len(table)) == 0
+        n = sums["words"][1]
+        return pa.table({
+            "pack": table.column("pack"), "segment": table.column("segment"),
+            "counts": pa.array(_split(n[places["words"]], sizes["words"]), pa.binary()),
+            "levels": pa.array(_split(levels[places["pairs"]], sizes["pairs"]), pa.binary()),
+            "total": np.where(once, n.sum(), 0), "distinct": np.where(once, (n > 0).sum(), 0)})
+
+    return questions.groupBy("segment").applyInArrow(
+        answer, "pack long, segment int, counts binary, levels binary, total long, distinct long")
 
 
 def score_texts(docs: DataFrame, held_out: str = "held_out", weight: float = 4.0) -> DataFrame:
@@ -156,86 +152,35 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", weight: float = 4.0
     (A-Z only) and one end per text, which is all that a null or empty text
     has.  ``base_score`` is the log10 probability under exact word counts with
     add-one smoothing, ``score`` that under the bigram model, which trusts
-    ``weight`` observations to the single words.
+    ``weight`` observations to the single words.  A pair counts as the least
+    count of its level, so the chances of all words after one context add up
+    to 1 at most, apart from pairs that the filter takes for others.
+
+    Packs are made by the hash of a row, so equal texts are spread over them,
+    but rows that repeat both ``doc_id`` and ``text`` share one.
     """
-    spark = docs.sparkSession
-    learned = docs.where(~F.coalesce(F.col(held_out), F.lit(False)))
-    path = scratch_path(spark, "words")
-    (_counted(learned, lambda texts: _tokens(texts)[0]).groupBy("key").agg(F.sum("n").alias("n"))
-     .write.parquet(path))
-    words = spark.read.parquet(path)
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    docs = docs.select("doc_id", "text", F.coalesce(F.col(held_out), F.lit(False)).alias("held_out"))
+    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
+    count = size // PACK_BYTES + 1
+    packs = docs.withColumn("pack", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)))
+    answers = stored(_answers(_questions(packs, count // PACKS_PER_SEGMENT + 1)), "answers")
+    total, distinct = answers.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
     room = total + distinct + 1
-    least = 2.0 ** math.ceil(math.log2(max(1.0, total * MIN_SHARE)))
-    ngrams = _counted(learned, lambda texts: _bigrams(*_tokens(texts)[:2])).unionByName(
-        words.select("key", F.col("n")))
-    if least > 1:
-        ngrams = stored(ngrams.groupBy("key").agg(F.sum("n").alias("n")), "ngrams")
-        rare_ngrams = ngrams.where(F.col("n") < least)
-        ngrams = ngrams.where(F.col("n") >= least)
-    bits = spark.sparkContext.broadcast(_build(ngrams, 2 * total, least))
-    common = words.where(F.col("n") > total * COMMON_SHARE).orderBy("key").toPandas()
-    common = spark.sparkContext.broadcast((common["key"].to_numpy(np.int64), common["n"].to_numpy(np.int64)))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filled = _Filter(np.frombuffer(bits.value[0], np.uint64), bits.value[1])
-        keys, counts = common.value
-        count_of = np.concatenate([[0.0], least * 2.0 ** (np.arange(64) + 0.5)])
-        if least == 1:
-            count_of[1] = 1
-        for batch in batches:
-            for texts in wa.chunks(batch.column("text"), lower=True):
-                tokens, before, first = _tokens(texts)
-                per_text = lambda x: np.add.reduceat(x, first[:-1])
-                own, (seen, place) = tokens.view(np.int64), np.unique(tokens, return_inverse=True)
-                alone = count_of[filled.levels(seen)][place]
-                context = np.roll(alone, 1)
-                # As many texts begin as end.
-                context[first[:-1]] = count_of[filled.levels(np.array([_END]))[0]]
-                bigrams = _bigrams(tokens, before)
-                pair = count_of[filled.levels(bigrams)]
-                chance = (np.minimum(pair, context) + weight * (alone + 1) / room) / (context + weight)
-                left = (np.minimum(np.minimum(pair, context), alone) == 0) & (least > 1)
-                chance[left] = 1
-                before[first[:-1]] = _END
-                places = pa.StructArray.from_arrays(
-                    [pa.array(x[left].view(np.int64)) for x in (bigrams, before, tokens)]
-                    + [pa.array(x[left]) for x in (pair, context, alone)],
-                    ["pair", "context", "alone", "n_pair", "n_context", "n_alone"])
-                at = np.searchsorted(keys, own)
-                at[at == len(keys)] = 0
-                exact = keys[at] == own if len(keys) else np.zeros(len(own), bool)
-                n = np.where(exact, counts[at], 0) if len(keys) else np.zeros(len(own))
-                rare = own[~exact]
-                ends = wa.running(~exact)[first].astype(np.int32)
-                base = np.where(exact, np.log10((n + 1) / room), 0.0)
-                part = batch.slice(texts.lo, texts.hi - texts.lo)
-                yield pa.record_batch({
-                    "doc_id": part.column("doc_id"), "held_out": part.column("held_out"),
-                    "n_tokens": np.diff(first), "n_known": per_text(exact.astype(np.int64)),
-                    "base_score": per_text(base), "score": per_text(np.log10(np.minimum(chance, 1))),
-                    "rare": pa.ListArray.from_arrays(pa.array(ends), pa.array(rare)),
-                    "open": pa.ListArray.from_arrays(pa.array(wa.running(left)[first].astype(np.int32)), places)})
-
-    path = scratch_path(spark, "scores")
-    (docs.select("doc_id", "text", F.coalesce(F.col(held_out), F.lit(False)).alias("held_out"))
-     .mapInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, "
-                        "score double, rare array<long>, open array<struct<pair: long, context: long, alone: long, "
-                        "n_pair: double, n_context: double, n_alone: double>>")
-     .withColumn("row", F.monotonically_increasing_id()).write.parquet(path))
-    scored = spark.read.parquet(path)
-    full_score = F.col("score")
-    # The remaining words are each too rare to fill a task.
-    known = (scored.select("row", F.explode("rare").alias("key")).groupBy("row", "key").agg(F.count("*").alias("times"))
-             .join(words, "key", "left")
-             .groupBy("row").agg(
-                 F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("more_known"),
-                 F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(room))).alias("more_base")))
-    if least > 1:
-        known = known.join(_looked_up(scored, rare_ngrams, weight, room), "row", "full")
-        full_score += F.coalesce("more_score", F.lit(0.0))
-    return scored.join(known, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"),
-        full_score.alias("score"))
+
+    def score(table: pa.Table, answers: pa.Table) -> pa.Table:
+        pack, answers = _Pack(table.column("text")), answers.sort_by("segment")
+        counts = _joined(answers.column("counts"), np.int64)
+        pair = np.append(0, LEAST)[_joined(answers.column("levels"), np.uint8)][pack.pair_at]
+        alone = counts[pack.word_at]
+        context = np.roll(alone, 1)
+        context[pack.first] = counts[np.searchsorted(pack.words, _END)]  # as many texts begin as end
+        single = (alone + 1) / room
+        chance = (np.minimum(pair, context) + weight * single) / (context + weight)
+        per_text = lambda x: np.add.reduceat(x, pack.first)
+        return pa.table({
+            "doc_id": table.column("doc_id"), "held_out": table.column("held_out"), "n_tokens": pack.sizes,
+            "n_known": per_text((alone > 0).astype(np.int64)), "train_tokens": np.full(len(table), total),
+            "base_score": per_text(np.log10(single)), "score": per_text(np.log10(chance))})
+
+    return packs.groupBy("pack").cogroup(answers.groupBy("pack")).applyInArrow(
+        score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -33,9 +33,9 @@ def test_quality_of_unseen_texts(spark):
     assert line_crf.score(docs.limit(0), line_crf.learn(docs.limit(0), labels)).count() == 0
 
 
-@pytest.mark.parametrize("common", [2.0 ** -18, 0.05])
-def test_language_model(spark, monkeypatch, common):
-    monkeypatch.setattr(bloom_lm, "COMMON_SHARE", common)
+@pytest.mark.parametrize("pack_bytes", [4 << 20, 3000])
+def test_language_model(spark, monkeypatch, pack_bytes):
+    monkeypatch.setattr(bloom_lm, "PACK_BYTES", pack_bytes)
     pick = random.Random(3)
     rows = [(i, "\n".join(sentence(pick) for _ in range(5)), i % 7 == 2) for i in range(400)]
     rows += [(1000, None, None), (1001, "", True), (1002, "unseen words", True), (1002, "unseen words", True),
@@ -53,8 +53,9 @@ def test_language_model(spark, monkeypatch, common):
     assert bloom_lm.score_texts(docs.limit(0)).count() == 0
 
 
-def test_rare_ngrams_count_in_large_corpora(spark, monkeypatch):
-    monkeypatch.setattr(bloom_lm, "MIN_SHARE", 2.0 ** -8)
+@pytest.mark.parametrize("pack_bytes", [4 << 20, 1000])
+def test_pair_counts_at_any_size(spark, monkeypatch, pack_bytes):
+    monkeypatch.setattr(bloom_lm, "PACK_BYTES", pack_bytes)
     pick = random.Random(4)
     rows = [(i, sentence(pick) + f" rare{i // 2} word{i // 3}", i % 5 == 2) for i in range(300)] + [(900, None, True)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
@@ -62,12 +63,21 @@ def test_rare_ngrams_count_in_large_corpora(spark, monkeypatch):
     pairs = lambda text: list(zip([None] + tokens(text), tokens(text)))
     words, bigrams = (Counter(x for _, text, out in rows if not out for x in of(text)) for of in (tokens, pairs))
     room = sum(words.values()) + len(words) + 1
-    middle = lambda n: n if n < 2 else 2 ** (n.bit_length() - 0.5)
+    least = lambda n: max((m for m in [0, 1, *(m << k for k in range(20) for m in (2, 3))] if m <= n))
+    chance = lambda a, b: (least(bigrams[a, b]) + 4 * (words[b] + 1) / room) / (words[a] + 4)
+    got = {r.doc_id: r.score for r in bloom_lm.score_texts(docs).collect()}
+    right = sum(abs(got[i] - sum(math.log10(chance(*pair)) for pair in pairs(text))) < 1e-6 for i, text, _ in rows)
+    # The filter takes a few pairs for others.
+    assert len(got) == len(rows) and right > 0.9 * len(rows)
 
-    def score(text):
-        return sum(math.log10(min(1, (min(middle(bigrams[a, b]), middle(words[a])) + 4 * (middle(words[b]) + 1) / room)
-                                  / (middle(words[a]) + 4))) for a, b in pairs(text))
 
+def test_chances_after_a_word_add_up_to_one(spark):
+    # 31 new words follow the same word: each text of two words asks for one of them.
+    rows = [(i, f"same new{i}", False) for i in range(31)] + [(100, "same", True), (101, "", True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
     got = {r.doc_id: r.score for r in bloom_lm.score_texts(docs).collect()}
-    # The filter takes a few n-grams for others.
-    assert len(got) == len(rows) and sum(abs(got[i] - score(text)) < 1e-6 for i, text, _ in rows) > 0.95 * len(rows)
+    room, texts = 3 * 31 + 33 + 1, 31
+    begins = (24 + 4 * 32 / room) / (texts + 4)  # 31 counts as 24
+    ends = (1 + 4 * 32 / room) / (1 + 4)
+    after = [10 ** got[i] / begins / ends for i in range(31)]
+    assert 0.8 < sum(after) <= 1
