@@ -29,8 +29,13 @@ def renewal_chains(spark: SparkSession, tables_dir: str, target: str | None = No
 
 
 def renewal_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Share of subscription lines that renew from each renewal number to the next, per product."""
-    return subs.renewal_rates(subs.renewal_chains(subs.exclude_refunded(_events(spark, tables_dir))))
+    """Share of subscription lines that renew from each renewal number to the next, per product.
+
+    The chains read their events several times, so these are written once.
+    """
+    path = scratch_path(spark, "kept_events")
+    subs.exclude_refunded(_events(spark, tables_dir)).write.parquet(path)
+    return subs.renewal_rates(subs.renewal_chains(spark.read.parquet(path)))
 
 
 def subscriber_state(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

@@ -4,10 +4,6 @@ The table is an append-only set of batch folders ``batches/_batch=<id>``; the
 current row of a key is its newest row, by batch id (for aggregate state) or by
 a version column (for replacing tables).  Writing a batch overwrites only its
 own folder, so replaying a batch after a failure is idempotent.
-:meth:`compact` writes the current rows to ``snapshots/_batch=<id>``, named for
-the last batch they include.  Readers take the newest snapshot and the batches
-after it.  Batch ids come from a stream's checkpoint, so a table belongs to one
-checkpoint once it has been compacted.
 """
 
 from __future__ import annotations
@@ -34,34 +30,18 @@ class KeyedTable:
         (rows.select(*[F.col(f.name) for f in self.schema.fields])
          .write.mode("overwrite").parquet(f"{self.path}/batches/{BATCH}={int(batch_id)}"))
 
-    def _part(self, name: str) -> DataFrame:
+    def read(self) -> DataFrame:
+        """Current table: one row per key, the newest by the ordering column."""
         schema = T.StructType(self.schema.fields + [T.StructField(BATCH, T.LongType())])
-        found = read_if_present(self.spark, f"{self.path}/{name}", schema)
-        return self.spark.createDataFrame([], schema) if found is None else found
-
-    def read(self, upto: int | None = None) -> DataFrame:
-        """Current table: one row per key, the newest by the ordering column.
-
-        With ``upto`` the table as of that batch, from snapshots before it.
-        """
-        snapshots, batches = self._part("snapshots"), self._part("batches")
-        if upto is not None:
-            snapshots, batches = snapshots.where(F.col(BATCH) < upto), batches.where(F.col(BATCH) <= upto)
-        last = snapshots.agg(F.max(BATCH)).first()[0]
-        log = batches if last is None else snapshots.where(F.col(BATCH) == last).unionByName(
-            batches.where(F.col(BATCH) > last))
+        batches = read_if_present(self.spark, f"{self.path}/batches", schema)
+        if batches is None:
+            return self.spark.createDataFrame([], self.schema)
         if self.order == BATCH:
-            cur = latest_version(log, self.keys, BATCH)
+            newest = latest_version(batches, self.keys, BATCH)
         else:
-            ordered = log.withColumn("_o", F.struct(F.col(self.order), F.col(BATCH)))
-            cur = latest_version(ordered, self.keys, "_o").drop("_o")
-        return cur.select(*[f.name for f in self.schema.fields])
-
-    def compact(self) -> None:
-        """Write the rows as of the newest batch as a snapshot, so that readers skip all batches up to it."""
-        newest = self._part("batches").agg(F.max(BATCH)).first()[0]
-        if newest is not None:
-            self.read(newest).write.mode("overwrite").parquet(f"{self.path}/snapshots/{BATCH}={newest}")
+            ordered = batches.withColumn("_o", F.struct(F.col(self.order), F.col(BATCH)))
+            newest = latest_version(ordered, self.keys, "_o")
+        return newest.select(*[f.name for f in self.schema.fields])
 
 
 def stream_path(path: str) -> str:

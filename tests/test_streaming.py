@@ -96,7 +96,7 @@ def test_device_upsert_is_order_free_and_idempotent(spark, tables_dir):
     assert_rows_equal(spark_rows(again), want)
 
 
-def test_keyed_table_replay_and_compaction(spark):
+def test_keyed_table_replay(spark):
     from pyspark.sql import types as T
 
     from quarry.streaming.keyed_table import KeyedTable
@@ -107,13 +107,7 @@ def test_keyed_table_replay_and_compaction(spark):
     table.merge(spark.createDataFrame([(1, 10), (2, 20)], schema), 0)
     table.merge(spark.createDataFrame([(1, 11)], schema), 1)
     table.merge(spark.createDataFrame([(1, 11)], schema), 1)   # a replayed batch
-    want = {1: 11, 2: 20}
-    assert {r.k: r.v for r in table.read().collect()} == want
-    for _ in range(2):   # compacting again changes nothing
-        table.compact()
-        assert {r.k: r.v for r in table.read().collect()} == want
+    assert {r.k: r.v for r in table.read().collect()} == {1: 11, 2: 20}
     table.merge(spark.createDataFrame([(2, 21)], schema), 2)
-    assert {r.k: r.v for r in table.read().collect()} == {1: 11, 2: 21}
-    table.compact()
     table.merge(spark.createDataFrame([(1, 99), (3, 30)], schema), 3)
     assert {r.k: r.v for r in table.read().collect()} == {1: 99, 2: 21, 3: 30}
