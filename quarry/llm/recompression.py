@@ -6,8 +6,9 @@ colour are computed from the words it stands for, so the same words get the
 same symbol in every text, in every task, without a lookup.  Only symbols close
 to the edge of a passage depend on what surrounds it.
 
-A passage with an inner symbol that the corpus holds once is new and needs no
-further look.  The hashes of all others are compared across the corpus.
+Every passage is therefore filed under its largest inner symbol, and equal
+passages under the same one.  Spark brings the symbols of the corpus together;
+where texts share one, the passages filed there are compared.
 """
 
 from __future__ import annotations
@@ -21,13 +22,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm import wordarrays as wa
-from quarry.llm.bit_tables import bit_table, marked, segment
 
 #: Rounds after which an inner symbol of a 20-word passage still lies well within it.
 ROUNDS = 3
-#: Symbols are counted in 2**SLOT_BITS places.  Where two symbols share a place they look
-#: frequent, which costs a comparison and changes no result.
-SLOT_BITS = 29
 
 _U = np.uint64
 _FAR = 1 << 60
@@ -80,46 +77,24 @@ def _shorten(s: Symbols, bit: int) -> Symbols:
     return Symbols(merged[keep], text[keep], size[keep], lo[keep], hi[keep])
 
 
-def symbols_of(words: wa.Words, rounds: int = ROUNDS) -> Symbols:
-    """The symbols of each text after some rounds; places are word numbers within the chunk."""
+def largest_symbols(words: wa.Words, size: int, rounds: int = ROUNDS) -> np.ndarray:
+    """For the passage of ``size`` words from each word on, its largest inner symbol; 0 if it has none.
+
+    Of equally large symbols the one with the greatest name counts.
+    """
     at = np.arange(len(words.hashes))
+    largest = np.zeros(len(at), np.uint64)
     found = Symbols(words.hashes, words.text, np.ones(len(at), np.int64), at, at + 1)
     for k in range(rounds if len(at) else 0):
         found = _shorten(found, 40 + k)
-    return found
-
-
-def _slots(names: np.ndarray) -> np.ndarray:
-    return (names >> _U(64 - SLOT_BITS)).astype(np.int64)
-
-
-def _shared_slots(docs: DataFrame, size: int) -> bytes:
-    """One bit per place, set if symbols fall on it at least twice in the corpus."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in wa.chunks(batch.column(0), size=2 * wa.CHUNK_BYTES):
-                found = symbols_of(wa.words(texts))
-                slots, n = np.unique(_slots(found.names[(found.size > 1) & (found.hi - found.lo <= size)]),
-                                     return_counts=True)
-                yield pa.record_batch({"slot": slots.astype(np.int32), "n": np.minimum(n, 2).astype(np.int32)})
-
-    shared = (docs.select("text").mapInArrow(count, "slot int, n int").repartition(segment("slot"))
-              .groupBy(segment("slot"), "slot").agg(F.sum("n").alias("n")).where(F.col("n") > 1))
-    return bit_table(shared, SLOT_BITS)
-
-
-def _open_windows(words: wa.Words, shared: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and first word of each window that no unique symbol proves to be new."""
-    hashes, at = wa.window_hashes(words, size)
-    found = symbols_of(words)
-    useful = (found.size > 1) & (found.hi - found.lo <= size)
-    once = ~marked(shared, _slots(found.names[useful]))
-    lo, hi = found.lo[useful][once], found.hi[useful][once]
-    change = np.zeros(len(words.hashes) + 2, np.int64)
-    np.add.at(change, np.maximum(hi - size, 0), 1)
-    np.add.at(change, lo + 1, -1)
-    left = np.cumsum(change)[at] == 0
-    return hashes[left], at[left]
+        inner = (found.size > 1) & (found.hi - found.lo <= size)
+        names = found.size[inner].astype(np.uint64) << _U(56) | found.names[inner] >> _U(8)
+        # The passages around a symbol start between these two words.
+        first, last = np.maximum(found.hi[inner] - size, 0), found.lo[inner]
+        ends = np.cumsum(last - first + 1)
+        starts = np.arange(ends[-1] if len(ends) else 0) + np.repeat(last + 1 - ends, last - first + 1)
+        np.maximum.at(largest, starts, np.repeat(names, last - first + 1))
+    return largest
 
 
 def _first_in_text(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -128,6 +103,78 @@ def _first_in_text(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
     return out
 
 
+def _groups(keys: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order by key and place; along it, whether a row's place is later than its key's first, and each row's group."""
+    order = np.lexsort((place, keys))
+    keys, place = keys[order], place[order]
+    heads = np.ones(len(keys), bool)
+    heads[1:] = keys[1:] != keys[:-1]
+    group = np.cumsum(heads) - 1
+    return order, place > place[np.flatnonzero(heads)[group]], group
+
+
+def _file(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Stretches of passages that follow each other under one symbol.
+
+    ``shared`` says that another text of the batch has the symbol too.  One text
+    per batch meets the other batches under it; the rest are spread by place.
+    """
+    for batch in batches:
+        places, parts = batch.column(0).to_numpy(), []
+        for texts in wa.chunks(batch.column(1)):
+            words = wa.words(texts)
+            hashes, at = wa.window_hashes(words, size)
+            symbol = largest_symbols(words, size)[at]
+            symbol = np.where(symbol > 0, symbol, hashes)
+            heads = np.ones(len(at), bool)
+            heads[1:] = (symbol[1:] != symbol[:-1]) | (at[1:] != at[:-1] + 1)
+            heads = np.flatnonzero(heads)
+            text = words.text[at[heads]]
+            parts.append((symbol[heads], places[texts.lo:][text], at[heads] - words.first[text],
+                          np.diff(np.append(heads, len(at)))))
+        if not parts:
+            continue
+        symbol, place, start, count = (np.concatenate(x) for x in zip(*parts))
+        order, later, group = _groups(symbol, place)
+        symbol, place = symbol[order].view(np.int64), place[order]
+        shared = np.bincount(group, later)[group] > 0 if len(group) else later
+        yield pa.record_batch({"symbol": np.where(later, place, symbol), "place": place, "shared": shared,
+                               "start": start[order].astype(np.int32), "count": count[order].astype(np.int32)})
+
+
+def _covered(words: wa.Words, starts: pa.Array, counts: np.ndarray | int) -> np.ndarray:
+    """Mark ``counts`` words from each listed word of each text on; what lies beyond the text's end is left out."""
+    listed = starts.value_lengths().fill_null(0).to_numpy()
+    begin, end = np.repeat(words.first[:-1], listed), np.repeat(words.first[1:], listed)
+    begin = np.minimum(begin + starts.flatten().to_numpy(), end)
+    change = np.zeros(len(words.hashes) + 1, np.int64)
+    np.add.at(change, begin, 1)
+    np.add.at(change, np.minimum(begin + counts, end), -1)
+    return np.cumsum(change)[:-1] > 0
+
+
+def _compare(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Passages under shared symbols by the hash of their words; ``known`` if the batch has them at an earlier place."""
+    for batch in batches:
+        places, starts, counts = (batch.column(name) for name in ("place", "starts", "counts"))
+        parts = []
+        for texts in wa.chunks(batch.column("text")):
+            words, n = wa.words(texts), texts.hi - texts.lo
+            hashes, at = wa.window_hashes(words, size)
+            filed = _covered(words, starts.slice(texts.lo, n), counts.slice(texts.lo, n).flatten().to_numpy())[at]
+            hashes, at = hashes[filed], at[filed]
+            text = words.text[at]
+            first = _first_in_text(hashes, text)
+            parts.append((hashes[first], places.to_numpy()[texts.lo:][text[first]], (at - words.first[text])[first]))
+        if not parts:
+            continue
+        hashes, place, start = (np.concatenate(x) for x in zip(*parts))
+        order, later, _ = _groups(hashes, place)
+        place = place[order]
+        yield pa.record_batch({"hash": np.where(later, place, hashes[order].view(np.int64)), "place": place,
+                               "known": later, "start": start[order].astype(np.int32)})
+
+
 def remove_repeats(docs: DataFrame, size: int = 20, out: str = "kept_text") -> DataFrame:
     """Drop every word inside a run of ``size`` words that also starts earlier.
 
@@ -140,55 +187,35 @@ def remove_repeats(docs: DataFrame, size: int = 20, out: str = "kept_text") -> D
     Returns ``doc_id``, ``n_words``, ``n_removed`` and ``out``; further columns
     of ``docs`` are ignored.
     """
-    spark = docs.sparkSession
     docs = docs.select("doc_id", F.coalesce("doc_id", F.lit(-2**63)).alias("place"), "text")
-    shared = spark.sparkContext.broadcast(_shared_slots(docs, size))
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Open windows, with the place of those that stand earlier in the same batch as ``known``."""
-        for batch in batches:
-            places, parts = batch.column(0).to_numpy(), []
-            for texts in wa.chunks(batch.column(1)):
-                words = wa.words(texts)
-                hashes, at = _open_windows(words, shared.value, size)
-                text = words.text[at]
-                first = _first_in_text(hashes, text)
-                parts.append((hashes[first], places[texts.lo:][text[first]],
-                              (at - words.first[text])[first].astype(np.int32)))
-            if not parts:
-                continue
-            hashes, place, start = (np.concatenate(x) for x in zip(*parts))
-            order = np.lexsort((place, hashes))
-            hashes, place, start = hashes[order], place[order], start[order]
-            heads = np.ones(len(hashes), bool)
-            heads[1:] = hashes[1:] != hashes[:-1]
-            later = place > place[np.flatnonzero(heads)[np.cumsum(heads) - 1]]
-            yield pa.record_batch({"hash": hashes.view(np.int64), "known": pa.array(place, mask=~later), "place": place,
-                                   "start": start})
-
-    # Of a passage that very many texts share, only one place per batch has to meet the other batches;
-    # the later ones are spread by their own place.
-    so_far = Window.partitionBy("hash", "known").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    again = (docs.select("place", "text").mapInArrow(find, "hash long, known long, place long, start int")
+    under = Window.partitionBy("symbol")
+    filed = (docs.select("place", "text")
+             .mapInArrow(lambda b: _file(b, size), "symbol long, place long, shared boolean, start int, count int")
+             .withColumn("first", F.min("place").over(under)).withColumn("last", F.max("place").over(under))
+             .where(F.col("shared") | (F.col("first") < F.col("last")))
+             .groupBy(F.col("place").alias("_place")).agg(F.collect_list(F.struct("start", "count")).alias("filed"))
+             .select("_place", F.col("filed.start").alias("starts"), F.col("filed.count").alias("counts")))
+
+    # All columns are passed on, so that both joins read one shuffle of the texts.
+    so_far = Window.partitionBy("hash").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    again = (docs.join(filed, F.col("place") == F.col("_place")).drop("_place")
+             .mapInArrow(lambda b: _compare(b, size), "hash long, place long, known boolean, start int")
              .withColumn("earliest", F.min("place").over(so_far))
-             .where(F.col("known").isNotNull() | (F.col("place") > F.col("earliest")))
+             .where(F.col("known") | (F.col("place") > F.col("earliest")))
              .groupBy(F.col("place").alias("_place")).agg(F.collect_set("start").alias("starts")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            column, listed = batch.column("text"), batch.column("starts")
-            for texts in wa.chunks(column):
+            for texts in wa.chunks(batch.column("text")):
                 words = wa.words(texts)
                 hashes, at = wa.window_hashes(words, size)
-                repeated = at[~_first_in_text(hashes, words.text[at])]
-                own = listed.slice(texts.lo, texts.hi - texts.lo)
-                counts = np.array([len(x) if x.is_valid else 0 for x in own], np.int64)
-                elsewhere = own.flatten().to_numpy() + np.repeat(words.first[:-1], counts)
                 change = np.zeros(len(words.hashes) + size + 1, np.int64)
-                for starts in (repeated, elsewhere):
-                    np.add.at(change, starts, 1)
-                    np.add.at(change, starts + size, -1)
+                repeated = at[~_first_in_text(hashes, words.text[at])]
+                np.add.at(change, repeated, 1)
+                np.add.at(change, repeated + size, -1)
                 gone = np.cumsum(change)[:len(words.hashes)] > 0
+                gone |= _covered(words, batch.column("starts").slice(texts.lo, texts.hi - texts.lo), size)
                 raw = texts.data.tobytes()
                 kept = [b" ".join(raw[words.starts[i]:words.ends[i]] for i in np.flatnonzero(~gone[a:b]) + a).decode()
                         for a, b in zip(words.first[:-1], words.first[1:])]
@@ -196,5 +223,5 @@ def remove_repeats(docs: DataFrame, size: int = 20, out: str = "kept_text") -> D
                     "doc_id": batch.column("doc_id").slice(texts.lo, len(kept)), "n_words": np.diff(words.first),
                     "n_removed": np.diff(wa.running(gone)[words.first]), out: pa.array(kept, pa.string())})
 
-    return (docs.join(again, F.col("place") == F.col("_place"), "left").select("doc_id", "text", "starts")
+    return (docs.join(again, F.col("place") == F.col("_place"), "left").select("doc_id", "place", "text", "starts")
             .mapInArrow(cut, f"doc_id long, n_words long, n_removed long, `{out}` string"))

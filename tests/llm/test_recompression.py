@@ -2,9 +2,11 @@
 
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from quarry.llm import recompression
+from quarry.llm import wordarrays as wa
 
 SCHEMA = "doc_id long, text string, place string, starts int"
 
@@ -63,3 +65,25 @@ def test_order_of_rows_does_not_matter(spark):
     shuffled = docs.repartition(3).orderBy(F.rand())
     got = recompression.remove_repeats(shuffled).collect()
     assert [r.doc_id for r in got if r.n_removed == 0] == [0] and len(got) == 40
+
+
+def test_equal_passages_have_equal_symbols():
+    pick = random.Random(6)
+    new = lambda n: pick.choices("abcdefgh", k=n)
+    seen = {}
+    for passage in [new(20) for _ in range(30)] + [["a"] * 20, ["a", "b"] * 10]:
+        for _ in range(20):
+            before, after = new(pick.randint(0, 9)), new(pick.randint(0, 9))
+            texts = next(wa.chunks(pa.array([" ".join(before + passage + after)])))
+            symbol = int(recompression.largest_symbols(wa.words(texts), 20)[len(before)])
+            assert seen.setdefault(tuple(passage), symbol) == symbol
+    assert sum(s > 0 for s in seen.values()) >= 30
+
+
+def test_other_text_under_the_same_id(spark):
+    text = " ".join(map(str, range(60)))
+    docs = spark.createDataFrame([(1, text, None, None), (2, text, None, None), (2, "short text", None, None),
+                                  (3, "another one", None, None)], SCHEMA).coalesce(1)
+    got = recompression.remove_repeats(docs).collect()
+    assert sorted((r.doc_id, r.n_words, r.kept_text) for r in got if r.n_words < 60)[-1] == (3, 2, "another one")
+    assert sorted((r.doc_id, r.n_removed) for r in got if r.n_words == 60) == [(1, 0), (2, 60)]
