@@ -103,14 +103,19 @@ def _first_in_text(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
     return out
 
 
-def _groups(keys: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """An order by key and place; along it, whether a row's place is later than its key's first, and each row's group."""
+def _later(keys: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each row's key also stands at an earlier place, and whether it stands at more places than one.
+
+    Rows stay in the order of the texts, in which neighbours have much in common and shuffle files stay small.
+    """
     order = np.lexsort((place, keys))
-    keys, place = keys[order], place[order]
     heads = np.ones(len(keys), bool)
-    heads[1:] = keys[1:] != keys[:-1]
+    heads[1:] = keys[order[1:]] != keys[order[:-1]]
     group = np.cumsum(heads) - 1
-    return order, place > place[np.flatnonzero(heads)[group]], group
+    later, several = np.empty((2, len(keys)), bool)
+    later[order] = found = place[order] > place[order[heads]][group]
+    several[order] = (np.bincount(group, found) > 0)[group] if len(group) else found
+    return later, several
 
 
 def _file(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -135,11 +140,9 @@ def _file(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
         if not parts:
             continue
         symbol, place, start, count = (np.concatenate(x) for x in zip(*parts))
-        order, later, group = _groups(symbol, place)
-        symbol, place = symbol[order].view(np.int64), place[order]
-        shared = np.bincount(group, later)[group] > 0 if len(group) else later
-        yield pa.record_batch({"symbol": np.where(later, place, symbol), "place": place, "shared": shared,
-                               "start": start[order].astype(np.int32), "count": count[order].astype(np.int32)})
+        later, shared = _later(symbol, place)
+        yield pa.record_batch({"symbol": np.where(later, place, symbol.view(np.int64)), "place": place, "shared": shared,
+                               "start": start.astype(np.int32), "count": count.astype(np.int32)})
 
 
 def _covered(words: wa.Words, starts: pa.Array, counts: np.ndarray | int) -> np.ndarray:
@@ -169,10 +172,9 @@ def _compare(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Record
         if not parts:
             continue
         hashes, place, start = (np.concatenate(x) for x in zip(*parts))
-        order, later, _ = _groups(hashes, place)
-        place = place[order]
-        yield pa.record_batch({"hash": np.where(later, place, hashes[order].view(np.int64)), "place": place,
-                               "known": later, "start": start[order].astype(np.int32)})
+        later, _ = _later(hashes, place)
+        yield pa.record_batch({"hash": np.where(later, place, hashes.view(np.int64)), "place": place,
+                               "known": later, "start": start.astype(np.int32)})
 
 
 def remove_repeats(docs: DataFrame, size: int = 20, out: str = "kept_text") -> DataFrame:
