@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import safe_ratio
+from quarry.operators.relational import range_number
 
 CATEGORICAL = ("gender", "partner", "dependents", "phone_service", "multiple_lines",
                "internet_service", "online_security", "online_backup", "device_protection",
@@ -244,30 +245,22 @@ def classification_report(scored: DataFrame, label: str = "label",
     return t.select(F.inline(rows)).withColumn("support", F.col("support").cast("bigint"))
 
 
-def score_counts_desc(scored: DataFrame, label: str = "label", score: str = "score",
-                      buckets: int = 64) -> DataFrame:
+def score_counts_desc(scored: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
     """Per distinct score: positives, negatives and positives/negatives above it.
 
     The running totals from the highest score down are computed without a
-    global window: scores are grouped first, split into ``buckets`` ranges by
-    approximate quantiles, the bucket totals give each bucket's offset, and
-    only rows inside a bucket are ordered together.
+    global window: scores are grouped first and split into ranges, the totals of
+    the ranges give each one's offset, and only rows inside a range are ordered
+    together.
     """
     g = (scored.groupBy(F.col(score).alias("s"))
          .agg(F.sum(F.when(F.col(label) == 1.0, 1).otherwise(0)).alias("pos"),
               F.sum(F.when(F.col(label) == 0.0, 1).otherwise(0)).alias("neg")))
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = g.agg(F.percentile_approx("s", probs, 10000).alias("b")).collect()[0]["b"] or []
-    cuts = sorted(set(bounds))
-    # Bucket index = number of cut points strictly below the score (high scores last).
-    b = F.lit(0)
-    for cut in cuts:
-        b = b + F.when(F.col("s") > F.lit(cut), 1).otherwise(0)
-    g = g.withColumn("_b", b)
+    g = g.withColumn("_b", range_number(g, "s"))
     tot = g.groupBy("_b").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
     above = (Window.orderBy(F.col("_b").desc())
              .rowsBetween(Window.unboundedPreceding, -1))
-    # At most ``buckets`` rows: a global window and a broadcast are bounded.
+    # One row per range: a global window and a broadcast are bounded.
     everything = Window.partitionBy()
     off = tot.select("_b", F.coalesce(F.sum("_bp").over(above), F.lit(0)).alias("_op"),
                      F.coalesce(F.sum("_bn").over(above), F.lit(0)).alias("_on"),

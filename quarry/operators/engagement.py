@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.relational import top_k
+from quarry.operators.relational import range_number, top_k
 
 
 def users_from_api(users: DataFrame) -> DataFrame:
@@ -69,22 +69,16 @@ def top_cities(joined: DataFrame, k: int = 3) -> DataFrame:
     return top_k(totals, [F.col("total_likes").desc_nulls_last(), F.col("city").asc_nulls_last()], k)
 
 
-def exact_quantiles(df: DataFrame, col: str, probs: list[float], buckets: int = 64) -> list[float | None]:
+def exact_quantiles(df: DataFrame, col: str, probs: list[float]) -> list[float | None]:
     """Exact lower quantiles: the smallest value v with share(x <= v) >= p.
 
-    Values are counted per distinct value, cut into ``buckets`` ranges by
-    approximate quantiles, and running counts are taken inside each range
-    plus the (small) per-range offsets, so no task ever sorts all values.
+    Values are counted per distinct value and split into ranges, and running
+    counts are taken inside each range plus the (small) per-range offsets, so no task ever sorts all values.
     """
     g = df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("v")).agg(F.count(F.lit(1)).alias("c"))
-    cuts = g.agg(F.percentile_approx("v", [i / buckets for i in range(1, buckets)], 10000)
-                 .alias("q")).first()["q"] or []
-    b = F.lit(0)
-    for cut in sorted(set(cuts)):
-        b = b + F.when(F.col("v") > F.lit(cut), 1).otherwise(0)
-    g = g.withColumn("_b", b)
+    g = g.withColumn("_b", range_number(g, "v"))
     tot = g.groupBy("_b").agg(F.sum("c").alias("_bc"))
-    # At most ``buckets`` rows: the global window and the broadcast are bounded.
+    # One row per range: the global window and the broadcast are bounded.
     off = tot.select("_b", F.coalesce(F.sum("_bc").over(
         Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
         F.sum("_bc").over(Window.partitionBy()).alias("_n"))

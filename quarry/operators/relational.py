@@ -169,3 +169,22 @@ def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[Column], su
     within = Window.partitionBy(*keys, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return rows.join(starts, [*keys, "_part"]).select(
         *df.columns, *[(F.col(f"_start_{name}") + F.sum(f"_add_{name}").over(within)).alias(name) for name in sums])
+
+
+def range_number(df: DataFrame, col: str) -> Column:
+    """Which of several ranges of about equally many rows a value lies in, lowest first.
+
+    There are as many ranges as the session has shuffle partitions, so that work
+    done range by range is spread over the cluster.  Equal values share a range; null lies in the first.
+    """
+    count = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = df.agg(F.percentile_approx(col, [i / count for i in range(1, count)] or [0.5], 100 * count)).first()[0]
+    cuts = sorted(set(found or []))
+
+    def between(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        return F.when(F.col(col) > cuts[middle], between(middle + 1, high)).otherwise(between(low, middle))
+
+    return between(0, len(cuts))

@@ -68,3 +68,14 @@ def test_pivot_and_latest_version(spark):
     ver = spark.createDataFrame([(1, 1, "a"), (1, 3, "c"), (1, 2, "b"), (2, 1, "z")], "id int, version int, val string")
     got = {r.id: r.val for r in R.latest_version(ver, ["id"], "version").collect()}
     assert got == {1: "c", 2: "z"}
+
+
+def test_ranges_hold_about_equally_many_rows(spark):
+    df = spark.range(4000).select((F.col("id") * F.col("id")).cast("double").alias("v"))
+    df = df.union(spark.createDataFrame([(None,), (float("nan"),)], "v double"))
+    got = df.withColumn("r", R.range_number(df, "v")).groupBy("r").agg(
+        F.count("v").alias("n"), F.min("v").alias("low"), F.max("v").alias("high")).orderBy("r").collect()
+    assert [g.r for g in got] == list(range(int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    assert all(450 <= g.n <= 550 for g in got) and all(a.high < b.low for a, b in zip(got, got[1:]))
+    empty = df.limit(0)
+    assert empty.withColumn("r", R.range_number(empty, "v")).count() == 0
