@@ -14,9 +14,14 @@ from quarry.sources.tables import SCHEMAS, table_path
 from quarry.streaming.keyed_table import KeyedTable, stream_path
 
 
-def _source(spark: SparkSession, path: str, table: str, max_files: int) -> DataFrame:
-    return (spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", max_files)
-            .parquet(stream_path(path)))
+# Every micro-batch commits all partitions of the state, so batches are cut by size and not by number of files.
+BATCH_BYTES = 1 << 30
+
+
+def _source(spark: SparkSession, path: str, table: str, max_files: int | None) -> DataFrame:
+    """The table's files as a stream; without ``max_files`` a batch takes files up to ``BATCH_BYTES``."""
+    limit = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": BATCH_BYTES}
+    return spark.readStream.schema(SCHEMAS[table]).options(**limit).parquet(stream_path(path))
 
 
 def _run(df: DataFrame, table: KeyedTable, checkpoint: str, mode: str = "update",
@@ -87,7 +92,7 @@ def subscriber_state_stream(spark: SparkSession, source: str, table: str, checkp
 
 
 def first_repeat_orders_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
-                               max_files: int = 1) -> DataFrame:
+                               max_files: int | None = None) -> DataFrame:
     """Daily first and repeat order counts, kept current from an order stream.
 
     Two stateful aggregates run side by side: valid orders per day, and each

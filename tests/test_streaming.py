@@ -58,6 +58,25 @@ def test_first_repeat_stream_with_late_rows(spark, tables_dir):
     assert_rows_equal(spark_rows(got), spark_rows(commerce.first_repeat_orders(orders)))
 
 
+def _orders_in_files(spark, count):
+    """A landing folder of ``count`` files with one order each, all of one user, newest first."""
+    landing = tempfile.mkdtemp(prefix="many-")
+    for i in range(count):
+        order = (i, 7, "Complete", dt.datetime(2025, 1, count - i), 1)
+        spark.createDataFrame([order], SCHEMAS["shop_orders"]).coalesce(1).write.parquet(f"{landing}/{i:03d}")
+    return f"{landing}/*"
+
+
+def test_small_order_files_share_a_batch(spark):
+    source, out = _orders_in_files(spark, 5), tempfile.mkdtemp(prefix="many-out-")
+    got = jobs.first_repeat_orders_stream(spark, source, f"{out}/t", f"{out}/ck").collect()
+    assert {r.order_date.day: r.first_orders_count for r in got} == {1: 1, 2: 0, 3: 0, 4: 0, 5: 0}
+    assert len(os.listdir(f"{out}/t/first_orders/batches")) == len(os.listdir(f"{out}/t/daily/batches")) == 1
+    one_by_one = jobs.first_repeat_orders_stream(spark, source, f"{out}/t1", f"{out}/ck1", max_files=1)
+    assert sorted(one_by_one.collect()) == sorted(got)
+    assert len([b for b in os.listdir(f"{out}/t1/daily/batches") if b.startswith("_batch=")]) == 5
+
+
 def test_late_order_moves_first_order(spark):
     schema = SCHEMAS["shop_orders"]
     first = spark.createDataFrame([(1, 7, "Complete", dt.datetime(2025, 1, 5), 1)], schema)
