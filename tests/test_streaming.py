@@ -77,6 +77,13 @@ def test_small_order_files_share_a_batch(spark):
     assert len([b for b in os.listdir(f"{out}/t1/daily/batches") if b.startswith("_batch=")]) == 5
 
 
+def test_small_push_files_share_a_batch(spark):
+    source, out = tempfile.mkdtemp(prefix="pushes-"), tempfile.mkdtemp(prefix="pushes-out-")
+    spark.createDataFrame([(1, dt.datetime(2025, 5, 23), 7, 1)] * 3, SCHEMAS["push_events"]).repartition(3).write.parquet(f"{source}/a")
+    got = jobs.exposure_counts_stream(spark, f"{source}/a", f"{out}/t", f"{out}/ck").collect()
+    assert [tuple(r) for r in got] == [(1, 3)] and os.listdir(f"{out}/t/batches") == ["_batch=0"]
+
+
 def test_late_order_moves_first_order(spark):
     schema = SCHEMAS["shop_orders"]
     first = spark.createDataFrame([(1, 7, "Complete", dt.datetime(2025, 1, 5), 1)], schema)
