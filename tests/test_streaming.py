@@ -84,6 +84,14 @@ def test_small_push_files_share_a_batch(spark):
     assert [tuple(r) for r in got] == [(1, 3)] and os.listdir(f"{out}/t/batches") == ["_batch=0"]
 
 
+def test_small_subscription_files_share_a_batch(spark):
+    source, out = tempfile.mkdtemp(prefix="subs-"), tempfile.mkdtemp(prefix="subs-out-")
+    event = (1, "u", dt.datetime(2025, 5, 23), "purchase", "p", False, 30, None, None, "t", None)
+    spark.createDataFrame([event] * 3, SCHEMAS["subscription_events"]).repartition(3).write.parquet(f"{source}/a")
+    got = jobs.subscriber_state_stream(spark, f"{source}/a", f"{out}/t", f"{out}/ck").collect()
+    assert [(r.uuid, r.total_purchases) for r in got] == [("u", 3)] and os.listdir(f"{out}/t/batches") == ["_batch=0"]
+
+
 def test_late_order_moves_first_order(spark):
     schema = SCHEMAS["shop_orders"]
     first = spark.createDataFrame([(1, 7, "Complete", dt.datetime(2025, 1, 5), 1)], schema)
