@@ -67,6 +67,8 @@ def shortlist_candidates(cands: DataFrame, quotas: dict[str, int] = QUOTAS) -> D
     keyed = cands.where(F.col("role").isin(*quotas)).withColumns({
         "_nk": F.coalesce(F.col("nation"), F.concat(F.lit("\u0000p"), F.col("player_id").cast("string"))),
         "_ck": F.coalesce(F.col("club"), F.concat(F.lit("\u0000p"), F.col("player_id").cast("string")))})
+    # Each filter sorts its task's rows, and a large file may arrive as one partition: deal the rows out first.
+    keyed = keyed.repartition("player_id", "role")
     step = _keep_top(keyed, ["role", "_nk", "_ck"], 1)
     step = _keep_top(step, ["role", "_nk"], k)
     step = _keep_top(step, ["role", "_ck"], k)

@@ -65,6 +65,14 @@ def test_shortlist_keeps_an_optimum(spark):
         assert sel.solve_lineup(short, quotas)[0] == sel.solve_lineup(rows, quotas)[0]
 
 
+def test_a_large_partition_is_dealt_out_before_sorting(spark, capsys):
+    df = spark.range(0, 100, 1, 1).selectExpr("id AS player_id", "'GK' AS role", "CAST(id % 9 AS INT) AS rating",
+                                              "CAST(id % 5 AS STRING) AS nation", "CAST(NULL AS STRING) AS club")
+    sel.shortlist_candidates(df).explain()
+    steps = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line or "Sort [" in line]
+    assert "Exchange" in steps[-1]   # plans are printed from the last step to the first
+
+
 def test_infeasible_and_role_parsing(spark):
     players = spark.createDataFrame(
         [(1, "Brand#1 x", "-", *(["90%"] * 11), "80%", None),
