@@ -79,7 +79,7 @@ def test_small_order_files_share_a_batch(spark):
 
 def test_small_push_files_share_a_batch(spark):
     source, out = tempfile.mkdtemp(prefix="pushes-"), tempfile.mkdtemp(prefix="pushes-out-")
-    spark.createDataFrame([(1, dt.datetime(2025, 5, 23), 7, 1)] * 3, SCHEMAS["push_events"]).repartition(3).write.parquet(f"{source}/a")
+    spark.createDataFrame([(1, dt.datetime(2025, 5, 23), 7, 1)] * 3, SCHEMAS["push_events"]).coalesce(1).write.option("maxRecordsPerFile", 1).parquet(f"{source}/a")
     got = jobs.exposure_counts_stream(spark, f"{source}/a", f"{out}/t", f"{out}/ck").collect()
     assert [tuple(r) for r in got] == [(1, 3)] and os.listdir(f"{out}/t/batches") == ["_batch=0"]
 
@@ -87,7 +87,7 @@ def test_small_push_files_share_a_batch(spark):
 def test_small_subscription_files_share_a_batch(spark):
     source, out = tempfile.mkdtemp(prefix="subs-"), tempfile.mkdtemp(prefix="subs-out-")
     event = (1, "u", dt.datetime(2025, 5, 23), "purchase", "p", False, 30, None, None, "t", None)
-    spark.createDataFrame([event] * 3, SCHEMAS["subscription_events"]).repartition(3).write.parquet(f"{source}/a")
+    spark.createDataFrame([event] * 3, SCHEMAS["subscription_events"]).coalesce(1).write.option("maxRecordsPerFile", 1).parquet(f"{source}/a")
     got = jobs.subscriber_state_stream(spark, f"{source}/a", f"{out}/t", f"{out}/ck").collect()
     assert [(r.uuid, r.total_purchases) for r in got] == [("u", 3)] and os.listdir(f"{out}/t/batches") == ["_batch=0"]
 
