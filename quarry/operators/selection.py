@@ -25,6 +25,8 @@ from quarry.functions.columns import first_token, parse_percent
 
 # Role quotas of an eleven-player team.
 QUOTAS = {"GK": 1, "DL": 1, "DC": 2, "DR": 1, "MC": 2, "AML": 1, "AMR": 1, "AMC": 1, "ST": 1}
+#: Up to so many partitions, Spark writes shuffled rows straight to files (spark.shuffle.sort.bypassMergeThreshold).
+STREAMED_PARTITIONS = 200
 RATED_ROLES = ("GK", "DL", "DC", "DR", "DM", "ML", "MC", "MR", "AML", "AMC", "AMR", "FS", "TS")
 
 
@@ -68,7 +70,9 @@ def shortlist_candidates(cands: DataFrame, quotas: dict[str, int] = QUOTAS) -> D
         "_nk": F.coalesce(F.col("nation"), F.concat(F.lit("\u0000p"), F.col("player_id").cast("string"))),
         "_ck": F.coalesce(F.col("club"), F.concat(F.lit("\u0000p"), F.col("player_id").cast("string")))})
     # Each filter sorts its task's rows, and a large file may arrive as one partition: deal the rows out first.
-    keyed = keyed.repartition("player_id", "role")
+    # With more partitions than this, the task that deals them out would hold all its rows in memory.
+    parts = min(int(cands.sparkSession.conf.get("spark.sql.shuffle.partitions")), STREAMED_PARTITIONS)
+    keyed = keyed.repartition(parts, "player_id", "role")
     step = _keep_top(keyed, ["role", "_nk", "_ck"], 1)
     step = _keep_top(step, ["role", "_nk"], k)
     step = _keep_top(step, ["role", "_ck"], k)
