@@ -30,7 +30,8 @@ def bit_table(slots: DataFrame, bits: int) -> bytes:
             yield pa.record_batch({"segment": pa.array([k], pa.int32()), "bits": pa.array([np.packbits(part).tobytes()])})
 
     table, width = np.zeros(1 << bits >> 3, np.uint8), 1 << _SEGMENT_BITS >> 3
-    for row in slots.select("slot").mapInArrow(fill, "segment int, bits binary").toLocalIterator():
+    # The segments are no larger than the table, and fetching them partition by partition would take a job for each.
+    for row in slots.select("slot").mapInArrow(fill, "segment int, bits binary").collect():
         table[row.segment * width:(row.segment + 1) * width] |= np.frombuffer(row.bits, np.uint8)
     return table.tobytes()
 

@@ -3,7 +3,10 @@
 import random
 from itertools import combinations
 
+import numpy as np
+
 from quarry.llm import lsh_forest
+from quarry.llm.bit_tables import bit_table, marked
 from quarry.llm.components import components
 
 SCHEMA = "doc_id long, text string, component long, n string"
@@ -59,6 +62,17 @@ def test_neighbours_in_different_partitions(spark):
             spark.conf.set(name, value)
 
 
+def test_a_table_of_bits_takes_few_jobs(spark):
+    slots = spark.range(0, 1 << 22, 100_000).selectExpr("CAST(id AS INT) AS slot").repartition(40, "slot")
+    spark.sparkContext.setJobGroup("bits", "a table of bits")
+    try:
+        table = bit_table(slots, 22)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert np.flatnonzero(marked(table, np.arange(1 << 22))).tolist() == list(range(0, 1 << 22, 100_000))
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("bits")) < 5
+
+
 def test_repeated_and_empty_rows(spark):
     docs = spark.createDataFrame([(None, "a b", None, None), (4, "a b", None, None), (4, "a b", None, None)], SCHEMA)
     got = sorted(((r.doc_id or 0, r.component_id, r.kept) for r in lsh_forest.near_duplicates(docs).collect()))
