@@ -69,10 +69,9 @@ def shortlist_candidates(cands: DataFrame, quotas: dict[str, int] = QUOTAS) -> D
     keyed = cands.where(F.col("role").isin(*quotas)).withColumns({
         "_nk": F.coalesce(F.col("nation"), F.concat(F.lit("\u0000p"), F.col("player_id").cast("string"))),
         "_ck": F.coalesce(F.col("club"), F.concat(F.lit("\u0000p"), F.col("player_id").cast("string")))})
-    # Each filter sorts its task's rows, and a large file may arrive as one partition: deal the rows out first.
-    # With more partitions than this, the task that deals them out would hold all its rows in memory.
-    parts = min(int(cands.sparkSession.conf.get("spark.sql.shuffle.partitions")), STREAMED_PARTITIONS)
-    keyed = keyed.repartition(parts, "player_id", "role")
+    # Each filter sorts its task's rows in memory, and a large file may arrive as one partition: deal the rows out first,
+    # whatever the usual number of partitions is.  With more than these, the task that deals them out would hold all its rows.
+    keyed = keyed.repartition(STREAMED_PARTITIONS, "player_id", "role")
     step = _keep_top(keyed, ["role", "_nk", "_ck"], 1)
     step = _keep_top(step, ["role", "_nk"], k)
     step = _keep_top(step, ["role", "_ck"], k)

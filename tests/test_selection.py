@@ -73,6 +73,14 @@ def test_a_large_partition_is_dealt_out_before_sorting(spark, capsys):
     assert "Exchange" in steps[-1]   # plans are printed from the last step to the first
 
 
+def test_few_shuffle_partitions_do_not_make_large_sorts(spark, capsys):
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) < sel.STREAMED_PARTITIONS
+    df = spark.createDataFrame([(1, "GK", 9, "X", None)], "player_id long, role string, rating int, nation string, club string")
+    sel.shortlist_candidates(df).explain()
+    dealt = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line][-1]
+    assert f", {sel.STREAMED_PARTITIONS})" in dealt
+
+
 def test_infeasible_and_role_parsing(spark):
     players = spark.createDataFrame(
         [(1, "Brand#1 x", "-", *(["90%"] * 11), "80%", None),
