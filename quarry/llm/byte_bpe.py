@@ -1,14 +1,16 @@
 """Byte-level BPE: text to token ids and back, for any vocabulary of byte ranks.
 
-The tokenizers library works on characters.  Each byte is therefore written as
-one printable character before merging, and decoding maps those characters
-back to bytes.
+Whole texts are encoded by tiktoken.  Where offsets or special tokens matter,
+the tokenizers library does it.  That one works on characters: each byte is
+written as one printable character before merging, and decoding maps those
+characters back to bytes.
 """
 
 from __future__ import annotations
 
 import base64
 import functools
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -84,7 +86,8 @@ def load(stored: str, special: bool = True):
 def token_bytes(stored: str) -> tuple[np.ndarray, np.ndarray]:
     """All tokens' bytes in order of id, and where each one starts."""
     byte_of = {c: b for b, c in enumerate(byte_characters())}
-    vocabulary = load(stored).get_vocab()
+    content = json.loads(stored)
+    vocabulary = content["model"]["vocab"] | {token["content"]: token["id"] for token in content["added_tokens"]}
     tokens = [b""] * (max(vocabulary.values(), default=-1) + 1)
     for token, i in vocabulary.items():
         tokens[i] = bytes(byte_of[c] for c in token)
@@ -163,6 +166,31 @@ class Encoder:
                 for head, parts in zip(heads, split)]
 
 
+#: How a text is cut into pieces: the pattern of the tokenizers library's byte level, written so that long runs
+#: of letters, digits or signs need no memory for ways back.
+_PIECES = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+
+
+@functools.lru_cache(1)
+def _by_rank(stored: str):
+    """The vocabulary as a tiktoken encoding."""
+    import tiktoken
+
+    data, starts = token_bytes(stored)
+    tokens = (data[a:b].tobytes() for a, b in zip(starts, starts[1:]))
+    return tiktoken.Encoding("ranks", pat_str=_PIECES, mergeable_ranks={t: i for i, t in enumerate(tokens) if t},
+                             special_tokens={})
+
+
+def encode(text: str, stored: str) -> bytes:
+    """The ids of a text as little-endian unsigned 32-bit integers, for a vocabulary from a rank file."""
+    try:
+        ids = _by_rank(stored).encode_to_numpy(text, disallowed_special=())
+    except ValueError:  # more white space in a row than tiktoken's pattern can hold
+        ids = np.array(load(stored, False).encode(text, add_special_tokens=False).ids)
+    return ids.astype("<u4").tobytes()
+
+
 def encode_text(docs: DataFrame, vocabulary: str, text: str = "text", out: str = "tokens",
                 offsets: bool = False) -> DataFrame:
     """Add a struct ``out`` with ``ids``, the whole text as little-endian unsigned 32-bit token ids.
@@ -177,8 +205,7 @@ def encode_text(docs: DataFrame, vocabulary: str, text: str = "text", out: str =
     fields = ["ids", "starts", "ends"] if offsets else ["ids"]
 
     @F.arrow_udf("struct<ids: binary" + ", starts: array<int>, ends: array<int>" * offsets + ">")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(stored.value)
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in batches:
             # Ids go out with each portion: those of a whole batch would take several times its memory.
             for part in wa.chunks(column, size=wa.CHUNK_BYTES // 4):
@@ -189,13 +216,13 @@ def encode_text(docs: DataFrame, vocabulary: str, text: str = "text", out: str =
                     ids = [np.array(x.ids, "<u4").tobytes() for x in found]
                     spans = [x.offsets for x in found]
                 else:
-                    ids = encoder(texts)
+                    ids = [encode(text, stored.value) for text in texts]
                 arrays = [pa.array(ids, pa.binary())]
                 arrays += [pa.array([[s[k] for s in x] for x in spans], pa.list_(pa.int32()))
                            for k in range(2) if offsets]
                 yield pa.StructArray.from_arrays(arrays, names=fields)
 
-    return docs.withColumn(out, encode(F.col(text)))
+    return docs.withColumn(out, encoded(F.col(text)))
 
 
 def decode_ids(encoded: DataFrame, vocabulary: str, ids: str = "tokens.ids",

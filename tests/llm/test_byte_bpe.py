@@ -2,6 +2,8 @@
 
 import os
 import random
+import subprocess
+import sys
 
 import numpy as np
 import pytest
@@ -53,6 +55,30 @@ def test_cut_inside_a_character_joins_again(ranks, vocabulary):
     assert b"".join(pieces).decode() == "😀é"
 
 
+def test_white_space_without_end(vocabulary):
+    text = "a" + "\n" * 1_500_000 + "b"
+    assert byte_bpe.decode(np.frombuffer(byte_bpe.encode(text, vocabulary), "<u4"), vocabulary).decode() == text
+
+
+def test_memory_stays_level_over_new_words(vocabulary):
+    """Made-up words that never repeat: a worker must not grow with them."""
+    code = """
+import random, re, sys
+from quarry.llm import byte_bpe
+vocabulary = sys.stdin.read()
+pick = random.Random(1)
+peak = lambda: int(re.search(r'VmHWM:\\s+(\\d+)', open('/proc/self/status').read())[1]) / 1024
+byte_bpe.encode("start", vocabulary)
+before = peak()
+for _ in range(200):
+    byte_bpe.encode(" ".join("%x" % pick.getrandbits(40) for _ in range(1000)), vocabulary)
+print(peak() - before)
+"""
+    done = subprocess.run([sys.executable, "-c", code], input=vocabulary, capture_output=True, text=True, check=True,
+                          env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)})
+    assert float(done.stdout) < 20
+
+
 def test_empty_table(spark, vocabulary):
     docs = spark.createDataFrame([], "text string")
     assert byte_bpe.decode_ids(byte_bpe.encode_text(docs, vocabulary), vocabulary).count() == 0
