@@ -114,7 +114,7 @@ def decode(ids: np.ndarray, stored: str) -> bytes:
 
 #: A blank before anything but white space always opens a new piece, whatever
 #: surrounds it, so the parts between such blanks can be encoded on their own.
-_CUT = re.compile(r" (?=\S)")
+CUT = re.compile(r" (?=\S)")
 _OTHER_BLANK = re.compile(r" (?!\S)")
 _KNOWN_BYTES = 16 << 20
 _ENTRY_BYTES = 200
@@ -127,15 +127,24 @@ _ROWS = 256
 class Encoder:
     """Encodes texts part by part, remembering the parts that follow a blank.
 
-    One encoder serves one task and holds about ``_KNOWN_BYTES``; beyond that
-    it forgets every part that the latest texts did not have.
+    One encoder serves one task and holds about ``room`` bytes.  When half of
+    it is full, it forgets every part that was not met since the last time.
+    With ``count`` it gives and remembers numbers of tokens instead of ids.
     """
 
-    def __init__(self, stored: str, special: bool = True):
+    def __init__(self, stored: str, special: bool = True, count: bool = False, room: int = _KNOWN_BYTES):
         self.stored, self.tokenizer = stored, load(stored, special)
-        self.known: dict[str, bytes] = {}
+        self.count, self.room = count, room
+        self.known: dict[str, bytes | int] = {}
+        self.older: dict[str, bytes | int] = {}
         self.held = 0
 
+    def _keep(self, found: dict[str, bytes | int]) -> None:
+        self.known.update(found)
+        self.held += sum(map(len, found)) + _ENTRY_BYTES * len(found)
+        if not self.count:
+            self.held += sum(map(len, found.values()))
+
     def _learn(self, parts: list[str]) -> None:
         """Encode new parts some at a time, in one go each, and tell them apart by their sizes in bytes."""
         sizes = np.array([len(part.encode()) + 1 for part in parts])
@@ -146,22 +155,26 @@ class Encoder:
             ids = np.array(self.tokenizer.encode_batch_fast(
                 ["".join(" " + part for part in own)], add_special_tokens=False)[0].ids, "<u4")
             passed = np.cumsum((starts[1:] - starts[:-1])[ids])
-            ends = 4 * (np.searchsorted(passed, np.cumsum(sizes[lo:hi])) + 1)
-            packed = ids.tobytes()
-            self.known.update(zip(own, (packed[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist()))))
-            self.held += len(packed) + sum(map(len, own)) + _ENTRY_BYTES * len(own)
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """Per text, its ids as little-endian unsigned 32-bit integers."""
-        split = [_CUT.split(text) if _OTHER_BLANK.search(text) else text.split(" ") for text in texts]
+            ends = np.searchsorted(passed, np.cumsum(sizes[lo:hi])) + 1
+            if self.count:
+                self._keep(dict(zip(own, np.diff(ends, prepend=0).tolist())))
+            else:
+                packed, ends = ids.tobytes(), (4 * ends).tolist()
+                self._keep(dict(zip(own, (packed[a:b] for a, b in zip([0, *ends], ends)))))
+
+    def __call__(self, texts: list[str]) -> list[bytes] | list[int]:
+        """Per text, its ids as little-endian unsigned 32-bit integers, or their number."""
+        split = [CUT.split(text) if _OTHER_BLANK.search(text) else text.split(" ") for text in texts]
         heads = self.tokenizer.encode_batch_fast([parts.pop(0) for parts in split], add_special_tokens=False)
-        used = set().union(*split)
-        new = list(used.difference(self.known))
-        if self.held > _KNOWN_BYTES:
-            self.known = {part: self.known[part] for part in used if part in self.known}
-            self.held = sum(len(part) + len(ids) for part, ids in self.known.items()) + _ENTRY_BYTES * len(self.known)
+        if self.held > self.room // 2:
+            self.known, self.older, self.held = {}, self.known, 0
+        missing = set().union(*split).difference(self.known)
+        self._keep({part: self.older[part] for part in missing if part in self.older})
+        new = list(missing.difference(self.known))
         if new:
             self._learn(new)
+        if self.count:
+            return [len(head.ids) + sum(map(self.known.__getitem__, parts)) for head, parts in zip(heads, split)]
         return [np.array(head.ids, "<u4").tobytes() + b"".join(map(self.known.__getitem__, parts))
                 for head, parts in zip(heads, split)]
 

@@ -8,7 +8,9 @@ have been cut inside one.  But cutting into pieces looks ahead only: where two
 neighbouring chunks both begin a piece at the same character, and the earlier
 one can see far enough ahead, both agree on everything after it.  The counts
 are joined there.  If two chunks never agree, as inside a word longer than the
-overlap, the text is encoded again with larger chunks and overlaps.
+overlap, the text is encoded again with larger chunks and overlaps.  Offsets
+are needed only where chunks overlap: the rest of a chunk, from one blank that
+opens a piece to another, is only counted.
 
 Null and empty texts have no tokens.  Repeated rows are counted alike, equal
 long texts only once.
@@ -32,6 +34,8 @@ CHUNK_OVERLAPS = 32
 WIDER = 8
 #: How far the pattern that cuts pieces looks ahead: a contraction such as 'll.
 _LOOKAHEAD = 3
+#: Bytes of words whose counts a task remembers.
+_ROOM = 48 << 20
 
 _CHUNK = "text_id string, seam int, is_last boolean, chunk string"
 _SIDE = "text_id string, seam int, is_left boolean, tokens long, starts array<int>, passed array<int>"
@@ -56,6 +60,16 @@ def _chunks(texts: DataFrame, overlap: int) -> DataFrame:
         F.first("chunk").alias("chunk"))
 
 
+def _inner(chunk: str, overlap: int, is_first: bool, is_last: bool) -> tuple[int, int]:
+    """The part of a chunk that no neighbour shares, between blanks that open a piece; empty if there are none."""
+    step = overlap * CHUNK_OVERLAPS
+    lo = None if is_first else byte_bpe.CUT.search(chunk, overlap + 1)
+    hi = None if is_last else byte_bpe.CUT.search(chunk, step - overlap // 4)
+    start, end = lo.start() if lo else 0, hi.start() if hi else len(chunk)
+    found = (lo or is_first) and (hi and end <= step or is_last)
+    return (start, end) if found and start < end else (0, 0)
+
+
 def _sides(chunks: DataFrame, tokenizer: str, overlap: int) -> DataFrame:
     """Per chunk, where pieces begin in what it shares with the chunk before (right side) and after it (left side).
 
@@ -67,16 +81,23 @@ def _sides(chunks: DataFrame, tokenizer: str, overlap: int) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = byte_bpe.load(stored_text.value)
+        counter = byte_bpe.Encoder(stored_text.value, count=True, room=_ROOM)
         added = encoder.get_added_tokens_decoder().values()
         unseen = max([_LOOKAHEAD, *(len(token.content) for token in added)])
         for batch in batches:
             for row in (batch.slice(k, 1).to_pylist()[0] for k in range(batch.num_rows)):
-                found = encoder.encode(row["chunk"], add_special_tokens=False)
-                pieces, offsets = found.word_ids, found.offsets
-                begins = [(offsets[k][0], k) for k in range(len(pieces)) if not k or pieces[k] != pieces[k - 1]]
+                chunk = row["chunk"]
+                lo, hi = _inner(chunk, overlap, not row["seam"], row["is_last"])
+                total, begins = 0, []
+                for start, shared, inner in ((0, chunk[:lo], chunk[lo:hi]), (hi, chunk[hi:], "")):
+                    found = encoder.encode(shared, add_special_tokens=False)
+                    pieces, offsets = found.word_ids, found.offsets
+                    begins += [(start + offsets[k][0], total + k) for k in range(len(pieces))
+                               if not k or pieces[k] != pieces[k - 1]]
+                    total += len(pieces) + (counter([inner])[0] if inner else 0)
                 right = [(at, k) for at, k in begins if at <= overlap] if row["seam"] else []
                 left = [(at - step, k) for at, k in begins if step <= at <= step + overlap - unseen]
-                sides = [(row["seam"], False, len(pieces) if row["is_last"] else 0, right)]
+                sides = [(row["seam"], False, total if row["is_last"] else 0, right)]
                 sides += [] if row["is_last"] else [(row["seam"] + 1, True, 0, left)]
                 yield pa.RecordBatch.from_pylist([
                     {"text_id": row["text_id"], "seam": seam, "is_left": is_left, "tokens": tokens,
@@ -131,11 +152,11 @@ def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text", out: str =
 
     @F.arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = byte_bpe.Encoder(stored_text.value)
+        counter = byte_bpe.Encoder(stored_text.value, count=True, room=_ROOM)
         for column in batches:
             sizes = []
             for part in wa.chunks(column, size=wa.CHUNK_BYTES // 2):
-                sizes += [len(ids) // 4 for ids in encoder([x or "" for x in column[part.lo:part.hi].to_pylist()])]
+                sizes += counter([x or "" for x in column[part.lo:part.hi].to_pylist()])
             yield pa.array(sizes, pa.int64())
 
     is_long = F.coalesce(F.char_length(text) > overlap * (CHUNK_OVERLAPS + 1), F.lit(False))

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from quarry.llm import token_counts
+from quarry.llm import byte_bpe, token_counts
 
 
 @pytest.fixture(scope="module")
@@ -41,3 +41,27 @@ def test_repeated_rows_and_empty_table(spark, tokenizer):
     got = sorted(r.n_tokens for r in token_counts.count_tokens(docs, tokenizer, overlap=16).collect())
     assert got == sorted(counts(tokenizer, [text, text, text, "one"]))
     assert token_counts.count_tokens(docs.limit(0), tokenizer).count() == 0
+
+
+def test_only_shared_ends_need_offsets():
+    chunk = "word and " * 2000
+    overlap = 32
+    step = overlap * token_counts.CHUNK_OVERLAPS
+    chunk = chunk[:step + overlap]
+    for is_first in (True, False):
+        for is_last in (True, False):
+            lo, hi = token_counts._inner(chunk, overlap, is_first, is_last)
+            assert hi - lo > 0.9 * step
+            assert lo == 0 if is_first else lo > overlap
+            assert hi == len(chunk) if is_last else hi <= step
+    assert token_counts._inner("x" * (step + overlap), overlap, False, False) == (0, 0)
+
+
+def test_counter_forgets_old_words_only(tokenizer):
+    """Made-up words: one that comes with every text is encoded once, and what is held stays bounded."""
+    counter = byte_bpe.Encoder(tokenizer, count=True, room=100_000)
+    learned, learn = [], counter._learn
+    counter._learn = lambda parts: (learned.extend(parts), learn(parts))
+    texts = [" ".join(["often", *(f"w{i}x{k}" for k in range(50)), "often"]) for i in range(100)]
+    assert [counter([text])[0] for text in texts] == counts(tokenizer, texts)
+    assert learned.count("often") == 1 and len(counter.known) + len(counter.older) < 600
